@@ -17,8 +17,11 @@ for and can be changed per session:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .plans import kpis
+from .plans import kpis, marts, rollups
+from .session import job_dir
+from .sources import files
 from .sources.tables import Tables
 
 DEFAULT_AS_OF = "2026-03-28 23:59:59"
@@ -92,3 +95,166 @@ def reconciliation_daily(spark: SparkSession, root: str) -> DataFrame:
 def freshness(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return kpis.freshness(t.user_events, t.txns, t.payments, as_of(spark))
+
+
+# ------------------------------------------------------------ dashboard roll-ups
+
+
+def headline_metrics(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return rollups.headline_metrics(t.user_events, t.payments, t.txns, as_of(spark))
+
+
+def recent_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.recent_transactions(Tables(spark, root).txns, n=25)
+
+
+def failure_totals(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.failure_totals(Tables(spark, root).payments)
+
+
+def failures_by_reason_and_method(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.failures_by_reason_and_method(Tables(spark, root).payments)
+
+
+def latest_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.latest_funnel(Tables(spark, root).user_events)
+
+
+def active_users_by_city(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return rollups.active_users_by_city(t.user_events, t.customers, t.regions)
+
+
+def city_payment_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.city_payment_ranking(geo_segmentation(spark, root))
+
+
+def geo_summary(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.geo_summary(geo_all_events(spark, root))
+
+
+def device_summary(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.device_summary(device_conversion(spark, root))
+
+
+def aggregate_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Daily payment volume and latency by method, as a dashboard visual would chart it."""
+    pay = Tables(spark, root).payments.withColumn("attempts", F.lit(1))
+    return rollups.aggregate_dataset(
+        pay,
+        dimensions=["payment_method"],
+        measures={"attempts": "sum", "processor_latency_ms": ["avg", "min", "max"]},
+        grain="day",
+    )
+
+
+# ------------------------------------------------------------------------ marts
+
+
+def build_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the four dimension tables; returns one row per table with its row count."""
+    t = Tables(spark, root)
+    dims = marts.build_dimensions(t.customers, t.devices, t.regions, t.merchants)
+    out = job_dir(spark, "dimensions")
+    counts = []
+    for name, df in dims.items():
+        written = files.write_table(df, f"{out}/{name}")
+        counts.append(written.agg(F.count(F.lit(1)).alias("rows_written")).select(
+            F.lit(name).alias("table_name"), "rows_written"))
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
+
+
+def build_fact_payments(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    fact = marts.build_fact_payments(t.payments, t.txns, t.user_events, t.customers)
+    return files.write_table(fact, job_dir(spark, "fact_payments"), ["payment_date"])
+
+
+def build_fact_user_events(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    fact = marts.build_fact_user_events(t.user_events, t.devices, t.customers)
+    return files.write_table(fact, job_dir(spark, "fact_user_events"), ["event_date"])
+
+
+def kpi_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    daily = marts.kpi_daily_metrics(t.user_events, t.payments, t.txns)
+    return files.write_table(daily, job_dir(spark, "kpi_daily_metrics"))
+
+
+def day_over_day(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return marts.day_over_day(marts.kpi_daily_metrics(t.user_events, t.payments, t.txns))
+
+
+def trailing_metrics(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return marts.trailing_metrics(t.user_events, t.payments, t.txns, windows=(7, 30))
+
+
+def active_users_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return marts.active_users_by_segment(t.user_events, t.customers, t.regions)
+
+
+def conversion_by_merchant_category(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return marts.conversion_by_merchant_category(t.user_events, t.merchants)
+
+
+def payment_reliability(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return marts.payment_reliability(t.payments, t.customers, t.regions)
+
+
+def failure_reasons_by_app_version(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return marts.failure_reasons_by_app_version(t.payments, t.user_events, t.devices)
+
+
+def transaction_value_by_region(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return marts.transaction_value_by_region(t.txns, t.customers, t.regions)
+
+
+def top_cities_by_value(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return marts.top_cities_by_value(t.txns, t.customers, t.regions, k=10)
+
+
+def funnel_dropoff(spark: SparkSession, root: str) -> DataFrame:
+    return marts.funnel_dropoff(Tables(spark, root).user_events)
+
+
+def weakest_segments(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return marts.weakest_segments(t.payments, t.customers, t.regions, k=5)
+
+
+def filter_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Payment success per day for mobile devices of premium customers in the month's second week."""
+    t = Tables(spark, root)
+    f = marts.FactFilter(
+        date_from="2026-03-08", date_to="2026-03-14", device_types=["mobile"], segments=["premium"]
+    )
+    facts = marts.filter_facts(
+        f, t.user_events, t.payments, t.txns, t.customers, t.devices, t.regions, t.merchants
+    )
+    return kpis.payment_success_rate(facts["payments"])
+
+
+def geo_device_segments(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return marts.geo_device_segments(t.user_events, t.payments, t.customers, t.regions, t.devices)
+
+
+def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return marts.approx_daily_active_users(Tables(spark, root).user_events)
+
+
+def processor_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return marts.processor_latency_quantiles(Tables(spark, root).payments)
