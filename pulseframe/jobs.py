@@ -19,9 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import kpis, marts, rollups
+from .operators import cdc, quality
+from .plans import health, kpis, marts, replication, rollups
 from .session import job_dir
 from .sources import files
+from .sources.specs import SOURCE_NAMES, SOURCE_TABLES, SPECS
 from .sources.tables import Tables
 
 DEFAULT_AS_OF = "2026-03-28 23:59:59"
@@ -258,3 +260,224 @@ def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
 
 def processor_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return marts.processor_latency_quantiles(Tables(spark, root).payments)
+
+
+# ----------------------------------------------------------------- replication
+
+
+def load_replica_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Full load: validate each source table against its declaration and copy it as a replica.
+
+    A table whose files lack a declared column or hold it in another type is
+    reported failed and not written; the rest still load. Each replica is
+    dropped and recreated (overwrite) with every row read. The load start
+    position is recorded beside the replicas for the change-apply jobs.
+    """
+    t = Tables(spark, root)
+    out = job_dir(spark, "replica")
+    results = []
+    for name in SOURCE_TABLES:
+        declared = {f.name.lower(): f.dataType for f in SPECS[name].schema.fields}
+        found = {f.name.lower(): f.dataType for f in spark.read.parquet(t.path(name)).schema.fields}
+        ok = all(c in found and found[c] == dt for c, dt in declared.items())
+        if ok:
+            written = files.write_table(t.get(name), f"{out}/{name}")
+            results.append(written.agg(F.count(F.lit(1)).alias("rows_loaded")).select(
+                F.lit(name).alias("table_name"), "rows_loaded", F.lit("loaded").alias("status")))
+        else:
+            results.append(spark.createDataFrame(
+                [(name, 0, "failed")], "table_name string, rows_loaded long, status string"))
+    spark.createDataFrame([(load_start_seq(spark),)], "load_start_seq long").write.mode(
+        "overwrite").json(f"{out}/_load_start")
+    result = results[0]
+    for r in results[1:]:
+        result = result.unionByName(r)
+    return result
+
+
+def replicate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    rep = replication.replicate_accounts(t.accounts, t.account_changes, load_start_seq(spark))
+    return files.write_table(rep, job_dir(spark, "replica_accounts"))
+
+
+def replicate_orders(spark: SparkSession, root: str) -> DataFrame:
+    rep = replication.replicate_orders(Tables(spark, root).order_changes)
+    return files.write_table(rep, job_dir(spark, "replica_orders"))
+
+
+def replicate_atomic(spark: SparkSession, root: str) -> DataFrame:
+    """Writes both replicas from the same transaction cut; returns them in one table."""
+    t = Tables(spark, root)
+    acc, orders = replication.atomic_replicas(
+        t.accounts, t.account_changes, t.order_changes, load_start_seq(spark))
+    out = job_dir(spark, "replica_atomic", fresh=True)
+    acc = files.write_table(acc, f"{out}/accounts")
+    orders = files.write_table(orders, f"{out}/orders")
+    return cdc.replica_rows(acc, "accounts", "account_id", "balance").unionByName(
+        cdc.replica_rows(orders, "orders", "id", "amount"))
+
+
+ACCOUNTS_AS_OF_SEQ = 712800000000000000
+
+
+def accounts_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts at log position 712800000000000000 (commit time 2026-03-24 12:00:00)."""
+    t = Tables(spark, root)
+    up_to = int(spark.conf.get("pulseframe.up_to_seq", str(ACCOUNTS_AS_OF_SEQ)))
+    return replication.accounts_as_of(
+        t.accounts, t.account_changes, t.order_changes, load_start_seq(spark), up_to)
+
+
+def compact_changes(spark: SparkSession, root: str) -> DataFrame:
+    return cdc.compact_changes(Tables(spark, root).account_changes, "account_id")
+
+
+def post_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Appends TXN orders to the orders table and writes the debited accounts."""
+    t = Tables(spark, root)
+    orders = replication.txn_orders(t.order_changes)
+    out = job_dir(spark, "post_orders", fresh=True)
+    orders.drop("seq").write.mode("append").parquet(f"{out}/orders")
+    posted = replication.post_orders(t.accounts, spark.read.parquet(f"{out}/orders"))
+    return files.write_table(posted, f"{out}/accounts_debited")
+
+
+def verify_posting(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    acc, orders = replication.atomic_replicas(
+        t.accounts, t.account_changes, t.order_changes, load_start_seq(spark))
+    return replication.verify_posting(orders, acc)
+
+
+def land_raw_changes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    raw = job_dir(spark, "raw")
+    return files.land_raw(t.account_changes, raw, "accounts").unionByName(
+        files.land_raw(t.order_changes, raw, "orders"))
+
+
+def live_order_lag(spark: SparkSession, root: str) -> DataFrame:
+    orders = replication.replicate_orders(Tables(spark, root).order_changes)
+    return replication.live_order_lag(orders, as_of(spark), n=10)
+
+
+def live_order_lag_summary(spark: SparkSession, root: str) -> DataFrame:
+    orders = replication.replicate_orders(Tables(spark, root).order_changes)
+    return replication.live_order_lag_summary(orders, as_of(spark), lookback_sec=60)
+
+
+# ---------------------------------------------------------------------- health
+
+
+def _change_clocks(t: Tables) -> DataFrame:
+    cols = ["seq", "op", "commit_ts", "capture_ts", "apply_ts"]
+    return t.account_changes.select(*cols).unionByName(t.order_changes.select(*cols))
+
+
+def row_lag(spark: SparkSession, root: str) -> DataFrame:
+    return health.row_lag(Tables(spark, root).txns, as_of(spark), lookback_sec=120, n=10)
+
+
+def lag_summary(spark: SparkSession, root: str) -> DataFrame:
+    return health.lag_summary(Tables(spark, root).txns, as_of(spark), lookback_sec=120)
+
+
+def cdc_latency(spark: SparkSession, root: str) -> DataFrame:
+    return health.cdc_latency(_change_clocks(Tables(spark, root)), as_of(spark), 10, 300)
+
+
+REPLICATED_TABLES = (
+    "regions", "customers", "merchants", "devices", "accounts", "txns", "payments",
+    "user_events", "account_changes", "order_changes",
+)
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return health.table_row_counts({n: t.get(n) for n in REPLICATED_TABLES})
+
+
+def replication_stats(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return health.replication_stats(
+        {"accounts": t.account_changes, "orders": t.order_changes}, load_start_seq(spark))
+
+
+def schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    expected = quality.columns_table(spark, {n: s.schema for n, s in SPECS.items()})
+    actual = quality.columns_table(
+        spark, {n: spark.read.parquet(t.path(n)).schema for n in SPECS})
+    return quality.schema_drift(expected, actual)
+
+
+def freshness_sla(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return health.freshness_sla(t.user_events, t.txns, t.payments, as_of(spark))
+
+
+def reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Loads txns and payments as replicas, then compares each replica with its source."""
+    t = Tables(spark, root)
+    out = job_dir(spark, "reconcile", fresh=True)
+    results = None
+    for name, amount, status in (("txns", "amount", "transaction_status"),
+                                 ("payments", None, "payment_status")):
+        replica = files.write_table(t.get(name), f"{out}/{name}")
+        r = health.reconcile(t.get(name), replica, SOURCE_NAMES.get(name, name), amount, status)
+        results = r if results is None else results.unionByName(r)
+    return results
+
+
+def evaluate_alerts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    fresh = kpis.freshness(t.user_events, t.txns, t.payments, as_of(spark))
+    _, rejected_events = quality.split_events(t.user_events)
+    _, rejected_payments = quality.split_payments(t.payments)
+    rejected = rejected_events.select("reasons").unionByName(rejected_payments.select("reasons"))
+    mismatches = health.reconcile(t.txns, t.txns, "transactions", "amount", "transaction_status")
+    return health.evaluate_alerts(_change_clocks(t), fresh, mismatches, rejected, as_of(spark))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def ingest_user_events(spark: SparkSession, root: str) -> DataFrame:
+    """Writes cleaned events by event date and rejects with reasons; returns the accepted events."""
+    accepted, rejected = quality.split_events(Tables(spark, root).user_events)
+    out = job_dir(spark, "ingest_user_events", fresh=True)
+    clean = files.write_table(accepted, f"{out}/events", ["event_date"])
+    files.write_table(rejected, f"{out}/quarantine")
+    spark.read.parquet(f"{out}/quarantine").select(F.explode("reasons").alias("reason")).groupBy(
+        "reason").count().write.mode("overwrite").parquet(f"{out}/rejected_counts")
+    return clean
+
+
+def ingest_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Writes cleaned payments by payment date and rejects with reasons; returns the accepted."""
+    accepted, rejected = quality.split_payments(Tables(spark, root).payments)
+    out = job_dir(spark, "ingest_payments", fresh=True)
+    clean = files.write_table(accepted, f"{out}/payments", ["payment_date"])
+    files.write_table(rejected, f"{out}/quarantine")
+    return clean
+
+
+def quarantine_records(spark: SparkSession, root: str) -> DataFrame:
+    """Writes valid and rejected event rows separately; returns rejects per reason."""
+    accepted, rejected = quality.split_events(Tables(spark, root).user_events)
+    out = job_dir(spark, "quarantine_records", fresh=True)
+    files.write_table(accepted, f"{out}/valid")
+    rejected = files.write_table(rejected, f"{out}/rejected")
+    return quality.rejection_summary(rejected, "event_id")
+
+
+# ------------------------------------------------------------------ sources and sinks
+
+
+def export_kpi_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Exports the daily payment success rate as CSV and returns the export read back."""
+    result = kpis.payment_success_rate(Tables(spark, root).payments)
+    path = job_dir(spark, "exports") + "/payment_success_rate_csv"
+    files.export_csv(result, path)
+    return files.read_csv(spark, path, result.schema)
