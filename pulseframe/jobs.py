@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import cdc, quality
-from .plans import health, kpis, marts, replication, rollups
+from .plans import generate, health, kpis, marts, questions, replication, rollups
 from .session import job_dir
 from .sources import files
 from .sources.specs import SOURCE_NAMES, SOURCE_TABLES, SPECS
@@ -481,3 +481,75 @@ def export_kpi_csv(spark: SparkSession, root: str) -> DataFrame:
     path = job_dir(spark, "exports") + "/payment_success_rate_csv"
     files.export_csv(result, path)
     return files.read_csv(spark, path, result.schema)
+
+
+# ------------------------------------------------------------------- questions
+
+
+def question_terms(spark: SparkSession, root: str) -> DataFrame:
+    return questions.question_terms(Tables(spark, root).questions)
+
+
+def route_questions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return questions.route_questions(t.questions, t.query_catalog)
+
+
+def kpi_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return questions.kpi_snapshot(
+        t.user_events, t.payments, t.txns, t.customers, t.regions, t.devices, as_of(spark), limit=5)
+
+
+def answer_questions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    routed = questions.route_questions(t.questions, t.query_catalog)
+    snapshot = questions.kpi_snapshot(
+        t.user_events, t.payments, t.txns, t.customers, t.regions, t.devices, as_of(spark), limit=20)
+    return questions.answer_questions(routed, snapshot)
+
+
+def tag_questions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    vocab = questions.vocabulary(t.regions, t.devices, t.payments)
+    return questions.tag_questions(t.questions, vocab)
+
+
+def flag_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return questions.flag_metrics(Tables(spark, root).payments, as_of(spark), 30, 300)
+
+
+# -------------------------------------------------------------- seed generation
+
+
+def generate_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Generates seed tables as large as the given ones and writes them; returns row counts.
+
+    Sizes come from the row counts of the folder's customers, merchants,
+    devices and txns, so the generated seed grows with the data it mirrors.
+    """
+    t = Tables(spark, root)
+    sizes = t.customers.agg(F.count(F.lit(1))).first()[0], t.merchants.agg(
+        F.count(F.lit(1))).first()[0], t.devices.agg(F.count(F.lit(1))).first()[0], t.txns.agg(
+        F.count(F.lit(1))).first()[0]
+    tables = generate.generate_tables(
+        spark, as_of(spark), customers=max(sizes[0], 1), merchants=max(sizes[1], 1),
+        devices=sizes[2], transactions=sizes[3])
+    tables.update(generate.generate_ledger(spark, as_of(spark), customers=max(sizes[0], 1),
+                                           orders=sizes[3]))
+    out = job_dir(spark, "generated", fresh=True)
+    result = None
+    for name, df in tables.items():
+        written = files.write_table(df, f"{out}/{name}")
+        c = written.agg(F.count(F.lit(1)).alias("rows_written")).select(
+            F.lit(name).alias("table_name"), "rows_written")
+        result = c if result is None else result.unionByName(c)
+    return result
+
+
+def derive_payments(spark: SparkSession, root: str) -> DataFrame:
+    return generate.derive_payments(Tables(spark, root).txns)
+
+
+def expand_funnel_events(spark: SparkSession, root: str) -> DataFrame:
+    return generate.expand_funnel_events(Tables(spark, root).txns)
