@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from .operators import cdc, quality
 from .plans import generate, health, kpis, marts, questions, replication, rollups
 from .session import job_dir
+from .streaming import aggregates, ingest, monitor, replicate
 from .sources import files
 from .sources.specs import SOURCE_NAMES, SOURCE_TABLES, SPECS
-from .sources.tables import Tables
+from .sources.tables import Tables, stream_table
 
 DEFAULT_AS_OF = "2026-03-28 23:59:59"
 DEFAULT_LOAD_START_SEQ = 673920000000000000
@@ -553,3 +554,78 @@ def derive_payments(spark: SparkSession, root: str) -> DataFrame:
 
 def expand_funnel_events(spark: SparkSession, root: str) -> DataFrame:
     return generate.expand_funnel_events(Tables(spark, root).txns)
+
+
+# ------------------------------------------------------------------- streaming
+#
+# Each streaming job reads its tables as streams, runs until everything
+# present is processed (trigger availableNow) with a fresh checkpoint under
+# the shared folder, and returns the result table it maintains.
+
+
+def _stream_root(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = job_dir(spark, name, fresh=True)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_replicate(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out, ckpt = _stream_root(spark, "stream_replicate")
+    query, state = replicate.start_replication(
+        spark,
+        t.accounts,
+        stream_table(spark, t.path("account_changes"), "account_changes"),
+        stream_table(spark, t.path("order_changes"), "order_changes"),
+        load_start_seq(spark),
+        out,
+        ckpt,
+    )
+    query.awaitTermination()
+    return state.result()
+
+
+def stream_activity_trend(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out, ckpt = _stream_root(spark, "stream_activity_trend")
+    rows = aggregates.activity_trend_stream(stream_table(spark, t.path("user_events"), "user_events"))
+    aggregates.run_to_table(spark, rows, out, ["metric_minute"], ckpt).awaitTermination()
+    return aggregates.read_result(spark, out, rows.columns)
+
+
+def stream_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out, ckpt = _stream_root(spark, "stream_daily_active_users")
+    rows = aggregates.daily_active_users_stream(stream_table(spark, t.path("user_events"), "user_events"))
+    aggregates.run_to_table(spark, rows, out, ["metric_date"], ckpt).awaitTermination()
+    return aggregates.read_result(spark, out, rows.columns)
+
+
+def stream_ingest_user_events(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out, ckpt = _stream_root(spark, "stream_ingest_user_events")
+    events = stream_table(spark, t.path("user_events"), "user_events")
+    ingest.ingest_events_stream(spark, events, out, ckpt).awaitTermination()
+    return ingest.read_events(spark, out)
+
+
+def stream_lag_monitor(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out, ckpt = _stream_root(spark, "stream_lag_monitor")
+    cols = ["seq", "commit_ts", "apply_ts"]
+    changes = stream_table(spark, t.path("account_changes"), "account_changes").select(
+        F.lit("accounts").alias("table_name"), *cols
+    ).unionByName(
+        stream_table(spark, t.path("order_changes"), "order_changes").select(
+            F.lit("orders").alias("table_name"), *cols)
+    )
+    facts = {"user_events": t.user_events, "txns": t.txns, "payments": t.payments}
+    monitor.start_lag_monitor(spark, changes, facts, as_of(spark), out, ckpt).awaitTermination()
+    return spark.read.parquet(out).select(*monitor.MONITOR_COLUMNS)
+
+
+def stream_refresh_kpis(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out, ckpt = _stream_root(spark, "stream_refresh_kpis")
+    events = stream_table(spark, t.path("user_events"), "user_events")
+    monitor.start_kpi_refresh(spark, events, out, ckpt).awaitTermination()
+    return monitor.read_daily_event_kpis(spark, out)

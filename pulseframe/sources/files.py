@@ -43,10 +43,41 @@ def publish_version(df: DataFrame, table_dir: str, version: str | None = None) -
     return version
 
 
+def latest_version(spark: SparkSession, table_dir: str, before: str | None = None) -> str | None:
+    """Newest published version id (optionally only those before `before`), or None."""
+    try:
+        published = spark.read.text(os.path.join(table_dir, "_published"))
+    except Exception:
+        return None  # nothing published yet
+    if before is not None:
+        published = published.where(F.col("value") < F.lit(before))
+    return published.agg(F.max("value")).first()[0]
+
+
+def read_version(spark: SparkSession, table_dir: str, version: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(table_dir, f"v={version}"))
+
+
 def read_published(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest published version of a table written with `publish_version`."""
-    latest = spark.read.text(os.path.join(table_dir, "_published")).agg(F.max("value")).first()[0]
-    return spark.read.parquet(os.path.join(table_dir, f"v={latest}"))
+    return read_version(spark, table_dir, latest_version(spark, table_dir))
+
+
+def upsert_version(
+    updates: DataFrame, table_dir: str, keys: list[str], version: str
+) -> None:
+    """Publish a new version: the previous one with `updates` replacing rows of equal keys.
+
+    Used by streaming sinks in update mode; `version` is the zero-padded batch
+    id, so a replayed batch rewrites the same version from the same input.
+    """
+    spark = updates.sparkSession
+    prev = latest_version(spark, table_dir, before=version)
+    merged = updates
+    if prev is not None:
+        old = read_version(spark, table_dir, prev).select(*updates.columns)
+        merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+    publish_version(merged, table_dir, version)
 
 
 def export_csv(df: DataFrame, path: str, date_format: str = "yyyy-MM-dd") -> None:

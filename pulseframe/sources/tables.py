@@ -48,3 +48,22 @@ class Tables:
         if name in SPECS:
             return self.get(name)
         raise AttributeError(name)
+
+
+def stream_table(
+    spark: SparkSession, path: str, spec: TableSpec | str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Read a table as a stream of its files, with its declared schema.
+
+    `path` is a folder of Parquet files, or one Parquet file, which is then
+    picked out of its folder by name (the file source only watches folders).
+    """
+    if isinstance(spec, str):
+        spec = SPECS[spec]
+    reader = spark.readStream.schema(spec.schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if "://" not in path and os.path.isfile(path):
+        folder, name = os.path.split(path)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
