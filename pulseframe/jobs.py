@@ -23,7 +23,7 @@ from .operators import cdc, quality
 from .plans import generate, health, kpis, marts, questions, replication, rollups
 from .session import job_dir
 from .streaming import aggregates, ingest, monitor, replicate
-from .sources import files
+from .sources import files, jdbc
 from .sources.specs import SOURCE_NAMES, SOURCE_TABLES, SPECS
 from .sources.tables import Tables, stream_table
 
@@ -629,3 +629,86 @@ def stream_refresh_kpis(spark: SparkSession, root: str) -> DataFrame:
     events = stream_table(spark, t.path("user_events"), "user_events")
     monitor.start_kpi_refresh(spark, events, out, ckpt).awaitTermination()
     return monitor.read_daily_event_kpis(spark, out)
+
+
+# ------------------------------------------------------------ relational targets
+#
+# The JDBC URL comes from `pulseframe.jdbc.url`. Unset, an in-memory Derby
+# database inside the Spark JVM stands in: it needs no server, but only this
+# process (local mode) can see it.
+
+EMBEDDED_JDBC_URL = "jdbc:derby:memory:pulseframe;create=true"
+JDBC_PROPS = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def _jdbc(spark: SparkSession) -> tuple[str, dict]:
+    url = spark.conf.get("pulseframe.jdbc.url", None)
+    if url:
+        driver = spark.conf.get("pulseframe.jdbc.driver", None)
+        return url, ({"driver": driver} if driver else {})
+    return EMBEDDED_JDBC_URL, dict(JDBC_PROPS)
+
+
+def jdbc_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the daily reconciliation totals to a relational table; returns them read back."""
+    url, props = _jdbc(spark)
+    kpi = kpis.reconciliation_daily(Tables(spark, root).txns)
+    jdbc.jdbc_sink(kpi, url, "RECONCILIATION_DAILY", mode="overwrite", props=props, batch_size=10_000)
+    return spark.read.jdbc(url, "RECONCILIATION_DAILY", properties=props).toDF(*kpi.columns)
+
+
+def jdbc_source(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the transactions into the relational source, then reads them back in key ranges."""
+    url, props = _jdbc(spark)
+    txns = Tables(spark, root).txns
+    jdbc.jdbc_sink(txns, url, "TRANSACTIONS", mode="overwrite", props=props, batch_size=10_000)
+    read = jdbc.jdbc_source(spark, url, "TRANSACTIONS", "transaction_id", partitions=8, props=props)
+    return read.toDF(*txns.columns)
+
+
+# ------------------------------------------------------------------ KPI refresh
+
+REFRESHED_KPIS = (
+    "daily_active_users", "conversion_rate", "payment_success_rate", "failed_payments_by_reason",
+    "funnel_daily", "geo_segmentation", "device_segmentation", "reconciliation_daily", "freshness",
+)
+
+
+def refresh_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Computes the nine KPIs from one read of the facts and publishes each as a new version.
+
+    The inputs are resolved once (one file listing each) and kept in memory
+    and on disk for all nine plans, so every KPI sees the same snapshot.
+    Each KPI table is written to a new version folder and published only
+    when complete; readers never see a half-written table.
+    """
+    from pyspark import StorageLevel
+
+    t = Tables(spark, root)
+    ev = t.user_events.select("event_id", "customer_id", "session_id", "device_id", "event_type",
+                              "transaction_id", "event_ts").persist(StorageLevel.MEMORY_AND_DISK)
+    pay = t.payments.persist(StorageLevel.MEMORY_AND_DISK)
+    tx = t.txns.select("transaction_status", "amount", "event_ts").persist(StorageLevel.MEMORY_AND_DISK)
+    cust, reg, dev = t.customers, t.regions, t.devices
+    results = {
+        "daily_active_users": kpis.daily_active_users(ev),
+        "conversion_rate": kpis.conversion_rate(ev),
+        "payment_success_rate": kpis.payment_success_rate(pay),
+        "failed_payments_by_reason": kpis.failed_payments_by_reason(pay),
+        "funnel_daily": kpis.funnel_daily(ev),
+        "geo_segmentation": kpis.geo_segmentation(ev, cust, reg, pay),
+        "device_segmentation": kpis.device_segmentation(ev, dev, pay),
+        "reconciliation_daily": kpis.reconciliation_daily(tx),
+        "freshness": kpis.freshness(ev, tx, pay, as_of(spark)),
+    }
+    base = job_dir(spark, "kpis")
+    counts = []
+    try:
+        for name in REFRESHED_KPIS:
+            version = files.publish_version(results[name], f"{base}/{name}")
+            rows = files.read_version(spark, f"{base}/{name}", version).count()
+            counts.append((name, rows))
+    finally:
+        for df in (ev, pay, tx):
+            df.unpersist()
+    return spark.createDataFrame(counts, "kpi_name string, rows_written long")

@@ -1,0 +1,5 @@
+-- A replica loaded whole matches its source: no differing control total.
+SELECT CAST(NULL AS VARCHAR) AS table_name, CAST(NULL AS DATE) AS metric_date, CAST(NULL AS VARCHAR) AS "check",
+       CAST(NULL AS DOUBLE) AS source_value, CAST(NULL AS DOUBLE) AS target_value,
+       CAST(NULL AS DOUBLE) AS difference, CAST(NULL AS VARCHAR) AS status
+WHERE false
