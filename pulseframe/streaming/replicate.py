@@ -199,7 +199,11 @@ class ReplicaStream:
 
     def result(self) -> DataFrame:
         """Present rows of both replicas: table_name, row_key, customer_id, amount, status, last_seq."""
-        rep = files.read_published(self.spark, self.replica_dir)
+        version = files.latest_version(self.spark, self.replica_dir)
+        if version is None:  # no batch yet: the replica is the snapshot
+            rep = snapshot_replica(self.accounts)
+        else:
+            rep = files.read_version(self.spark, self.replica_dir, version)
         return rep.where(~F.col("deleted")).select(
             "table_name", "row_key", "customer_id", "amount", "status", "last_seq"
         )

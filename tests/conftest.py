@@ -16,7 +16,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="pulseframe-tests-")
     s = build_session("local[4]", shuffle_partitions=4)
     if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
-        s.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+        s.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     s.conf.set("pulseframe.warehouse", os.path.join(scratch, "warehouse"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
@@ -30,3 +30,9 @@ def sf001():
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture()
+def scratch():
+    """A new folder for each test that writes files."""
+    return tempfile.mkdtemp(prefix="pulseframe-test-")
