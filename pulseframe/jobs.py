@@ -16,6 +16,8 @@ for and can be changed per session:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -276,24 +278,20 @@ def load_replica_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     out = job_dir(spark, "replica")
-    results = []
-    for name in SOURCE_TABLES:
+
+    def load(name: str) -> tuple[str, int, str]:
         declared = {f.name.lower(): f.dataType for f in SPECS[name].schema.fields}
         found = {f.name.lower(): f.dataType for f in spark.read.parquet(t.path(name)).schema.fields}
-        ok = all(c in found and found[c] == dt for c, dt in declared.items())
-        if ok:
-            written = files.write_table(t.get(name), f"{out}/{name}")
-            results.append(written.agg(F.count(F.lit(1)).alias("rows_loaded")).select(
-                F.lit(name).alias("table_name"), "rows_loaded", F.lit("loaded").alias("status")))
-        else:
-            results.append(spark.createDataFrame(
-                [(name, 0, "failed")], "table_name string, rows_loaded long, status string"))
+        if not all(c in found and found[c] == dt for c, dt in declared.items()):
+            return name, 0, "failed"
+        return name, files.write_counted(t.get(name), f"{out}/{name}"), "loaded"
+
+    # Tables load independently; running them together keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = list(pool.map(load, SOURCE_TABLES))
     spark.createDataFrame([(load_start_seq(spark),)], "load_start_seq long").write.mode(
         "overwrite").json(f"{out}/_load_start")
-    result = results[0]
-    for r in results[1:]:
-        result = result.unionByName(r)
-    return result
+    return spark.createDataFrame(results, "table_name string, rows_loaded long, status string")
 
 
 def replicate_accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -702,12 +700,15 @@ def refresh_kpis(spark: SparkSession, root: str) -> DataFrame:
         "freshness": kpis.freshness(ev, tx, pay, as_of(spark)),
     }
     base = job_dir(spark, "kpis")
-    counts = []
+
+    def publish(name: str) -> tuple[str, int]:
+        return name, files.publish_counted(results[name], f"{base}/{name}")[1]
+
+    # The nine writes are independent Spark jobs; submitting them together lets
+    # the scheduler overlap their stages instead of leaving cores idle between them.
     try:
-        for name in REFRESHED_KPIS:
-            version = files.publish_version(results[name], f"{base}/{name}")
-            rows = files.read_version(spark, f"{base}/{name}", version).count()
-            counts.append((name, rows))
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            counts = list(pool.map(publish, REFRESHED_KPIS))
     finally:
         for df in (ev, pay, tx):
             df.unpersist()

@@ -6,7 +6,7 @@ import os
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,13 @@ def write_table(
     return out.select(*df.columns)
 
 
+def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
+    """Write `df` as Parquet at `path` and return the rows written, counted during the write."""
+    observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    return observed.get["rows"]
+
+
 def publish_version(df: DataFrame, table_dir: str, version: str | None = None) -> str:
     """Write a new version of a table and publish it only once it is complete.
 
@@ -34,13 +41,27 @@ def publish_version(df: DataFrame, table_dir: str, version: str | None = None) -
     newest published version, so they never see a half-written table, and a
     rerun simply publishes another complete version.
     """
+    version, _ = publish_counted(df, table_dir, version, count=False)
+    return version
+
+
+def publish_counted(
+    df: DataFrame, table_dir: str, version: str | None = None, count: bool = True
+) -> tuple[str, int | None]:
+    """`publish_version` that also returns the rows written, counted during the write itself."""
     version = version or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + uuid.uuid4().hex[:6]
+    rows = None
+    if count:
+        observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        df = df.observe(observed, F.count(F.lit(1)).alias("rows"))
     df.write.mode("overwrite").parquet(os.path.join(table_dir, f"v={version}"))
+    if count:
+        rows = observed.get["rows"]
     spark = df.sparkSession
     spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("append").text(
         os.path.join(table_dir, "_published")
     )
-    return version
+    return version, rows
 
 
 def latest_version(spark: SparkSession, table_dir: str, before: str | None = None) -> str | None:
