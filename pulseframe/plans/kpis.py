@@ -259,17 +259,19 @@ def device_segmentation(user_events: DataFrame, devices: DataFrame, payments: Da
         .groupBy("transaction_id", "device_type", "os")
         .agg(F.sum("n_events").alias("n_events"))
     )
+    # Payments are reduced to (transaction, day) counts first, so a transaction
+    # with many attempts is one row on each side of the join.
     pay = (
-        payments.select(
-            "transaction_id",
-            day("event_ts").alias("metric_date"),
-            (clean_status("payment_status") == "SUCCESS").cast("long").alias("ok"),
+        payments.groupBy("transaction_id", day("event_ts").alias("metric_date"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            count_if(clean_status("payment_status") == "SUCCESS").alias("ok"),
         )
         .join(txn_devices, "transaction_id", "left")
         .withColumn("w", F.coalesce("n_events", F.lit(1)))
         .groupBy("metric_date", "device_type", "os")
         .agg(
-            F.sum("w").alias("payment_attempts"),
+            F.sum(F.col("w") * F.col("n")).alias("payment_attempts"),
             F.sum(F.col("w") * F.col("ok")).alias("successful_payments"),
         )
         .withColumn("payment_success_rate_pct", pct("successful_payments", "payment_attempts"))
