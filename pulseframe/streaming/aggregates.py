@@ -17,13 +17,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.expr import ACTIVE_EVENT_TYPES, count_if, event_kind, pct
+from ..functions.expr import ACTIVE_EVENT_TYPES, count_if, event_kind, minute, pct, ts_literal
 from ..sources import files
 
 
+def event_time(ntz) -> F.Column:
+    """A wall-clock (NTZ) time as the instant with the same UTC wall clock.
+
+    Watermarks need zoned timestamps. Casting would read the wall clock in the
+    session zone and shift day windows off calendar days; counting
+    microseconds from the NTZ epoch does not depend on the session zone.
+    """
+    micros = F.timestamp_diff("MICROSECOND", ts_literal("1970-01-01 00:00:00"), ntz)
+    return F.timestamp_micros(micros)
+
+
 def _event_time(events: DataFrame) -> DataFrame:
-    # Watermarks need a zoned timestamp; under a UTC session the cast keeps the wall clock.
-    return events.withColumn("ts", F.col("event_ts").cast("timestamp"))
+    return events.withColumn("ts", event_time(F.col("event_ts")))
 
 
 def activity_trend_stream(events: DataFrame, late: str = "48 hours") -> DataFrame:
@@ -41,10 +51,11 @@ def activity_trend_stream(events: DataFrame, late: str = "48 hours") -> DataFram
     )
     counted = (
         _event_time(events)
-        .select("ts", F.window("ts", "1 minute").start.alias("minute"), F.inline(keys))
+        .select("ts", minute("event_ts").alias("metric_minute"), F.inline(keys))
         .withWatermark("ts", late)
-        .dropDuplicatesWithinWatermark(["minute", "kind", "value"])
-        .groupBy(F.window("ts", "1 minute").alias("w"))
+        .dropDuplicatesWithinWatermark(["metric_minute", "kind", "value"])
+        # The event-time window lets state expire; it maps one to one onto the wall-clock minute.
+        .groupBy(F.window("ts", "1 minute"), "metric_minute")
         .agg(
             count_if(F.col("kind") == "user").alias("active_users"),
             count_if(F.col("kind") == "login").alias("login_sessions"),
@@ -52,7 +63,7 @@ def activity_trend_stream(events: DataFrame, late: str = "48 hours") -> DataFram
         )
     )
     return counted.select(
-        F.col("w.start").cast("timestamp_ntz").alias("metric_minute"),
+        "metric_minute",
         "active_users",
         "login_sessions",
         "purchase_sessions",
@@ -70,10 +81,10 @@ def daily_active_users_stream(events: DataFrame, late: str = "48 hours") -> Data
     counted = (
         active.withWatermark("ts", late)
         .dropDuplicatesWithinWatermark(["metric_date", "customer_id"])
-        .groupBy(F.window("ts", "1 day").alias("w"))
+        .groupBy(F.window("ts", "1 day"), "metric_date")
         .agg(F.count(F.lit(1)).alias("daily_active_users"))
     )
-    return counted.select(F.to_date(F.col("w.start")).alias("metric_date"), "daily_active_users")
+    return counted.select("metric_date", "daily_active_users")
 
 
 def run_to_table(

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import files
+from .aggregates import event_time
 
 ENVELOPE_COLUMNS = [
     "table_name", "seq", "op", "txn_id", "txn_size", "commit_ts",
@@ -230,7 +231,7 @@ def start_replication(
         change_envelope(account_changes, "accounts", "account_id", "balance")
         .unionByName(change_envelope(order_changes, "orders", "id", "amount"))
         .where(F.col("seq") > F.lit(start_seq))
-        .withColumn("_ts", F.col("commit_ts").cast("timestamp"))
+        .withColumn("_ts", event_time(F.col("commit_ts")))
         .withWatermark("_ts", redelivery)
         .dropDuplicatesWithinWatermark(["seq"])
         .drop("_ts")
