@@ -179,6 +179,12 @@ def build_fact_payments(spark: SparkSession, root: str) -> DataFrame:
     return files.write_table(fact, job_dir(spark, "fact_payments"), ["payment_date"])
 
 
+def build_fact_transactions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    fact = marts.build_fact_transactions(t.txns, t.customers, t.merchants)
+    return files.write_table(fact, job_dir(spark, "fact_transactions"), ["transaction_date"])
+
+
 def build_fact_user_events(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     fact = marts.build_fact_user_events(t.user_events, t.devices, t.customers)
@@ -713,3 +719,20 @@ def refresh_kpis(spark: SparkSession, root: str) -> DataFrame:
         for df in (ev, pay, tx):
             df.unpersist()
     return spark.createDataFrame(counts, "kpi_name string, rows_written long")
+
+
+# ------------------------------------------------------------ further analyses
+
+
+def payment_retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return marts.payment_retry_outcomes(Tables(spark, root).payments)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return marts.cohort_retention(t.user_events, t.customers)
+
+
+def merchant_risk_exposure(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return marts.merchant_risk_exposure(t.txns, t.payments, t.merchants)

@@ -134,6 +134,30 @@ def build_fact_user_events(
     )
 
 
+def build_fact_transactions(
+    txns: DataFrame, customers: DataFrame, merchants: DataFrame
+) -> DataFrame:
+    """One row per transaction with its date, normalised status, customer region and merchant category."""
+    return (
+        txns.join(customers.select("customer_id", "region_id"), "customer_id", "left")
+        .join(merchants.select("merchant_id", "merchant_category"), "merchant_id", "left")
+        .select(
+            "transaction_id",
+            day("event_ts").alias("transaction_date"),
+            "customer_id",
+            "merchant_id",
+            "amount",
+            "currency",
+            clean_status("transaction_status").alias("transaction_status"),
+            "channel",
+            "event_ts",
+            "created_ts",
+            "region_id",
+            "merchant_category",
+        )
+    )
+
+
 # ---------------------------------------------------------------- daily trends
 
 
@@ -400,10 +424,23 @@ def top_cities_by_value(
     )
 
 
-def funnel_dropoff(user_events: DataFrame) -> DataFrame:
-    """Per day and funnel step: sessions, sessions lost since the previous step, and drop rate."""
+def funnel_dropoff(user_events: DataFrame, unit: str = "session") -> DataFrame:
+    """Per day and funnel step: units reached, units lost since the previous step, and drop rate.
+
+    `unit` is "session" (distinct session_id, the default) or "customer"
+    (distinct customer_id); the count column is named `sessions` either way.
+    """
     steps = [(no, name, col) for (no, name), (_, col) in zip(FUNNEL_STEPS, kpis.FUNNEL_COLUMNS)]
-    daily = kpis.funnel_daily(user_events)
+    if unit == "session":
+        daily = kpis.funnel_daily(user_events)
+    else:
+        kind = event_kind()
+        daily = (
+            user_events.groupBy(day("event_ts").alias("metric_date"), "customer_id")
+            .agg(*[F.max(kind == name).alias(f"has_{name}") for _, name in FUNNEL_STEPS])
+            .groupBy("metric_date")
+            .agg(*[count_if(F.col(f"has_{name}")).alias(col) for _, name, col in steps])
+        )
     rows = []
     for i, (no, name, c) in enumerate(steps):
         prev = F.col(steps[i - 1][2]) if i else F.lit(None).cast("long")
@@ -650,3 +687,103 @@ def processor_latency_quantiles(payments: DataFrame, accuracy: int = 10000) -> D
             F.col("q")[2].cast("int").alias("p99_ms"),
         )
     )
+
+
+# ------------------------------------------------------------ further analyses
+
+
+def payment_retry_outcomes(payments: DataFrame) -> DataFrame:
+    """Per day of a transaction's first attempt: retries and recoveries after a failed first attempt.
+
+    Attempts of one transaction are ordered by (event_ts, payment_id). A
+    transaction is retried with two or more attempts, and recovered when its
+    first attempt failed and its last one succeeded. Attempts are reduced per
+    transaction with min_by/max_by, which aggregate partially before the shuffle.
+    """
+    status = clean_status("payment_status")
+    order = F.struct("event_ts", "payment_id")
+    per_txn = payments.groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.min("event_ts").alias("first_ts"),
+        F.min_by(status, order).alias("first_status"),
+        F.max_by(status, order).alias("last_status"),
+    )
+    failed_first = F.col("first_status") == "FAILED"
+    return (
+        per_txn.groupBy(day("first_ts").alias("metric_date"))
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.sum("attempts").alias("attempts"),
+            count_if(F.col("attempts") > 1).alias("retried_transactions"),
+            count_if(failed_first).alias("failed_first_transactions"),
+            count_if(failed_first & (F.col("last_status") == "SUCCESS")).alias("recovered_transactions"),
+        )
+        .withColumn("recovery_rate_pct", pct("recovered_transactions", "failed_first_transactions"))
+    )
+
+
+def cohort_retention(user_events: DataFrame, customers: DataFrame) -> DataFrame:
+    """Weekly retention of sign-up cohorts: active customers by weeks since their sign-up week.
+
+    Weeks start on Monday. A customer is active in a week with any login,
+    payment_initiated or purchase_completed event. Activity is reduced to
+    distinct (customer, week) pairs before the customer join.
+    """
+    active_weeks = (
+        user_events.where(event_kind().isin(*ACTIVE_EVENT_TYPES))
+        .select("customer_id", F.trunc(day("event_ts"), "week").alias("activity_week"))
+        .distinct()
+    )
+    cohorts = customers.select(
+        "customer_id", F.trunc(day("signup_ts"), "week").alias("cohort_week")
+    )
+    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return (
+        active_weeks.join(cohorts, "customer_id")
+        .withColumn("weeks_since_signup", (F.datediff("activity_week", "cohort_week") / 7).cast("int"))
+        .where(F.col("weeks_since_signup") >= 0)
+        .groupBy("cohort_week", "weeks_since_signup")
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+        .join(sizes, "cohort_week")
+        .select(
+            "cohort_week",
+            "weeks_since_signup",
+            "cohort_size",
+            "active_customers",
+            pct("active_customers", "cohort_size").alias("retention_pct"),
+        )
+    )
+
+
+def merchant_risk_exposure(txns: DataFrame, payments: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Per day and merchant risk tier (lower-cased): value, transactions and payment failure rate.
+
+    Transactions and payments are reduced per (day, merchant) before the
+    merchant join; payments take the merchant of their transaction, so
+    attempts on unknown transactions fall out of the risk view.
+    """
+    tx = txns.groupBy(day("event_ts").alias("metric_date"), "merchant_id").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.sum("amount").alias("value"),
+    )
+    status = clean_status("payment_status")
+    pay = (
+        payments.groupBy("transaction_id", day("event_ts").alias("metric_date"))
+        .agg(F.count(F.lit(1)).alias("n"), count_if(status == "FAILED").alias("f"))
+        .join(txns.select("transaction_id", "merchant_id"), "transaction_id")
+        .groupBy("metric_date", "merchant_id")
+        .agg(F.sum("n").alias("payment_attempts"), F.sum("f").alias("failed_payments"))
+    )
+    tier = merchants.select("merchant_id", F.lower(F.trim("risk_tier")).alias("risk_tier"))
+    return (
+        tx.join(pay, ["metric_date", "merchant_id"], "full")
+        .join(tier, "merchant_id")
+        .groupBy("metric_date", "risk_tier")
+        .agg(
+            F.coalesce(F.sum("transaction_count"), F.lit(0)).cast("long").alias("transaction_count"),
+            F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(22,2)").alias("gross_transaction_value"),
+            F.coalesce(F.sum("payment_attempts"), F.lit(0)).cast("long").alias("payment_attempts"),
+            F.coalesce(F.sum("failed_payments"), F.lit(0)).cast("long").alias("failed_payments"),
+        )
+        .withColumn("failure_rate_pct", pct("failed_payments", "payment_attempts"))
+    )

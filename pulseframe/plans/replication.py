@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,37 @@ def empty_orders(spark) -> DataFrame:
     return spark.createDataFrame([], SPECS["order_changes"].schema["after"].dataType)
 
 
+def matching_tables(names, include: str = "%") -> list[str]:
+    """Table names matching a SQL LIKE pattern (`%` any run, `_` one character), in order."""
+    pattern = "^" + "".join(".*" if c == "%" else "." if c == "_" else re.escape(c) for c in include) + "$"
+    return [n for n in names if re.match(pattern, n)]
+
+
+def full_load(
+    sources: dict[str, DataFrame], target_root: str, include: str = "%", prep_mode: str = "drop"
+) -> dict[str, str]:
+    """Copy every source table whose name matches `include` under `target_root/<name>`.
+
+    prep_mode "drop" replaces the target table (schema included); "truncate"
+    replaces its rows but keeps the target's existing columns and types;
+    "none" appends to whatever is there. Returns the path written per table.
+    """
+    written = {}
+    for name in matching_tables(list(sources), include):
+        df, path = sources[name], f"{target_root}/{name}"
+        if prep_mode == "drop":
+            df.write.mode("overwrite").parquet(path)
+        elif prep_mode == "truncate":
+            existing = df.sparkSession.read.parquet(path).schema
+            df.select(*[F.col(f.name).cast(f.dataType) for f in existing]).write.mode("overwrite").parquet(path)
+        elif prep_mode == "none":
+            df.write.mode("append").parquet(path)
+        else:
+            raise ValueError(f"unknown prep_mode {prep_mode!r}")
+        written[name] = path
+    return written
+
+
 def replicate_accounts(accounts: DataFrame, account_changes: DataFrame, start_seq: int) -> DataFrame:
     """The accounts snapshot brought current with every change after the load start."""
     applied = cdc.apply_changes(accounts, cdc.after_load(account_changes, start_seq), "account_id")

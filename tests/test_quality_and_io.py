@@ -144,3 +144,34 @@ def test_full_load_rejects_a_table_with_a_wrong_type(spark, sf001, scratch):
     assert got["txns"][0] == "loaded"
     drift = {(r.table_name, r.column_name, r.change) for r in jobs.schema_drift(spark, scratch).collect()}
     assert drift == {("merchants", "region_id", "retyped")}
+
+
+def test_full_load_modes_and_include_pattern(spark, scratch):
+    from pulseframe.plans import replication
+
+    sources = {"txns": spark.range(3).selectExpr("id AS k", "CAST(id AS INT) AS v"),
+               "txn_log": spark.range(2).selectExpr("id AS k"), "users": spark.range(1).selectExpr("id AS k")}
+    assert replication.matching_tables(list(sources), "txn%") == ["txns", "txn_log"]
+    assert replication.matching_tables(list(sources), "txn_") == ["txns"]  # _ is one character
+    replication.full_load(sources, scratch, include="txns", prep_mode="drop")
+    replication.full_load(sources, scratch, include="txns", prep_mode="none")
+    assert spark.read.parquet(os.path.join(scratch, "txns")).count() == 6
+    spark.range(1).selectExpr("id AS k", "CAST(id AS STRING) AS v").write.mode("overwrite").parquet(
+        os.path.join(scratch, "users"))
+    replication.full_load({"users": sources["txns"]}, scratch, include="users", prep_mode="truncate")
+    back = spark.read.parquet(os.path.join(scratch, "users"))
+    assert back.count() == 3 and dict(back.dtypes)["v"] == "string"
+
+
+def test_customer_funnel_counts_customers(spark):
+    from rows import event
+
+    ev = table(spark, "user_events", [
+        event(1, 1, "login", "2026-03-02 10:00:00", session="a"),
+        event(2, 1, "login", "2026-03-02 11:00:00", session="b"),
+        event(3, 1, "view_merchant", "2026-03-02 11:00:00", session="b"),
+    ])
+    by_session = {r.step_no: r for r in marts.funnel_dropoff(ev).collect()}
+    by_customer = {r.step_no: r for r in marts.funnel_dropoff(ev, unit="customer").collect()}
+    assert (by_session[1].sessions, by_session[2].lost_sessions, by_session[2].drop_pct) == (2, 1, 50.0)
+    assert (by_customer[1].sessions, by_customer[2].lost_sessions) == (1, 0)
