@@ -23,6 +23,7 @@ from ..functions.expr import (
     event_kind,
     pct,
 )
+from ..operators.joins import hot_keys, join_dimension
 from . import kpis
 
 # ------------------------------------------------------------------ dimensions
@@ -88,10 +89,12 @@ def build_fact_payments(
     payments: DataFrame, txns: DataFrame, user_events: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """One row per payment with date, device, region and merchant keys."""
+    with_txn = payments.join(payment_devices(user_events), "transaction_id", "left").join(
+        txns.select("transaction_id", "merchant_id"), "transaction_id", "left"
+    )
+    hot = hot_keys(payments.select("customer_id"), "customer_id", 0.05)
     return (
-        payments.join(payment_devices(user_events), "transaction_id", "left")
-        .join(txns.select("transaction_id", "merchant_id"), "transaction_id", "left")
-        .join(customers.select("customer_id", "region_id"), "customer_id", "left")
+        join_dimension(with_txn, customers.select("customer_id", "region_id"), "customer_id", hot=hot)
         .select(
             "payment_id",
             "transaction_id",
@@ -124,13 +127,18 @@ def build_fact_user_events(
         "transaction_id",
         "event_ts",
     )
-    return (
-        kpis.with_device_attributes(events, devices, "left")
-        .join(customers.select("customer_id", "region_id"), "customer_id", "left")
-        .select(
-            "event_id", "event_date", "customer_id", "session_id", "device_id", "event_type",
-            "merchant_id", "transaction_id", "event_ts", "region_id", "device_type", "os",
-        )
+    # Raw events meet the dimensions here, so hot customers and devices are split off;
+    # the hot keys are found on the raw key columns, a narrow scan.
+    with_device = join_dimension(
+        events, devices.select("device_id", "device_type", "os"), "device_id",
+        hot=hot_keys(user_events.select("device_id"), "device_id", 0.05),
+    )
+    return join_dimension(
+        with_device, customers.select("customer_id", "region_id"), "customer_id",
+        hot=hot_keys(user_events.select("customer_id"), "customer_id", 0.05),
+    ).select(
+        "event_id", "event_date", "customer_id", "session_id", "device_id", "event_type",
+        "merchant_id", "transaction_id", "event_ts", "region_id", "device_type", "os",
     )
 
 
@@ -138,9 +146,9 @@ def build_fact_transactions(
     txns: DataFrame, customers: DataFrame, merchants: DataFrame
 ) -> DataFrame:
     """One row per transaction with its date, normalised status, customer region and merchant category."""
+    with_region = join_dimension(txns, customers.select("customer_id", "region_id"), "customer_id")
     return (
-        txns.join(customers.select("customer_id", "region_id"), "customer_id", "left")
-        .join(merchants.select("merchant_id", "merchant_category"), "merchant_id", "left")
+        join_dimension(with_region, merchants.select("merchant_id", "merchant_category"), "merchant_id")
         .select(
             "transaction_id",
             day("event_ts").alias("transaction_date"),
