@@ -51,3 +51,22 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     if fresh:
         path = os.path.join(path, f"run-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def cluster_settings(input_bytes: int, total_cores: int, target_partition_mb: int = 128) -> dict[str, str]:
+    """Settings sized for a run over `input_bytes` of Parquet on `total_cores` cores.
+
+    Scans read files in `target_partition_mb` splits. The initial shuffle
+    width assumes the pruned, partially aggregated shuffle is about a quarter
+    of the input, kept between 3 and 50 partitions per core; adaptive
+    execution then coalesces small partitions and splits skewed ones.
+    """
+    per_partition = target_partition_mb * 1024 * 1024
+    partitions = min(max(3 * total_cores, input_bytes // (4 * per_partition)), 50 * total_cores)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(per_partition),
+        "spark.sql.files.maxPartitionBytes": str(per_partition),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * per_partition),
+    }
