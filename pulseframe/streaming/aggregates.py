@@ -102,7 +102,12 @@ def run_to_table(
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        files.upsert_version(batch, out, keys, f"{batch_id:012d}")
+        # The merge reads the changed rows twice: keep them so the stateful plan runs once.
+        changed = batch.persist()
+        try:
+            files.upsert_version(changed, out, keys, f"{batch_id:012d}")
+        finally:
+            changed.unpersist()
 
     writer = (
         rows.writeStream.outputMode("update")

@@ -96,11 +96,12 @@ def start_kpi_refresh(
     kpi_dir = os.path.join(out, "kpis")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        landed = batch.withColumn("event_date", day("event_ts"))
-        landed.write.mode("overwrite").partitionBy("event_date").parquet(
-            os.path.join(facts_dir, f"batch_id={batch_id:012d}")
-        )
-        touched = landed.select("event_date").distinct()
+        batch_dir = os.path.join(facts_dir, f"batch_id={batch_id:012d}")
+        batch.withColumn("event_date", day("event_ts")).write.mode("overwrite").partitionBy(
+            "event_date"
+        ).parquet(batch_dir)
+        # The touched dates come from the landed files, not a second run of the batch.
+        touched = batch.sparkSession.read.parquet(batch_dir).select("event_date").distinct()
         # A semi-join on the partition column: dynamic partition pruning reads only touched dates.
         facts = batch.sparkSession.read.parquet(facts_dir).join(touched, "event_date", "left_semi")
         (
