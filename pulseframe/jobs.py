@@ -19,6 +19,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from .operators import cdc, quality
@@ -27,7 +28,7 @@ from .session import job_dir
 from .streaming import aggregates, ingest, monitor, replicate
 from .sources import files, jdbc
 from .sources.specs import SOURCE_NAMES, SOURCE_TABLES, SPECS
-from .sources.tables import Tables, stream_table
+from .sources.tables import Tables, scan_table, stream_table
 
 DEFAULT_AS_OF = "2026-03-28 23:59:59"
 DEFAULT_LOAD_START_SEQ = 673920000000000000
@@ -441,7 +442,13 @@ def evaluate_alerts(spark: SparkSession, root: str) -> DataFrame:
     _, rejected_events = quality.split_events(t.user_events)
     _, rejected_payments = quality.split_payments(t.payments)
     rejected = rejected_events.select("reasons").unionByName(rejected_payments.select("reasons"))
-    mismatches = health.reconcile(t.txns, t.txns, "transactions", "amount", "transaction_status")
+    # Reconcile the source with the replica the full load wrote, when there is one.
+    replica_path = job_dir(spark, "replica") + "/txns"
+    try:
+        replica = scan_table(spark, replica_path, "txns")  # raises if no replica was loaded
+        mismatches = health.reconcile(t.txns, replica, "transactions", "amount", "transaction_status")
+    except AnalysisException:
+        mismatches = spark.createDataFrame([], "check string")
     return health.evaluate_alerts(_change_clocks(t), fresh, mismatches, rejected, as_of(spark))
 
 
