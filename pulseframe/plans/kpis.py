@@ -303,6 +303,30 @@ def device_segmentation(user_events: DataFrame, devices: DataFrame, payments: Da
     )
 
 
+def signals_union(**parts: DataFrame) -> DataFrame:
+    """Union of narrow per-source rows, each tagged with its source, for one global aggregate.
+
+    Every part keeps its own columns; the others are NULL. Headline rows
+    built this way are one aggregate over one union: no join of one-row
+    results is needed.
+    """
+    columns: dict[str, str] = {}
+    for df in parts.values():
+        for name, dtype in df.dtypes:
+            columns.setdefault(name, dtype)
+    out = None
+    for src, df in parts.items():
+        row = df.select(
+            F.lit(src).alias("src"),
+            *[
+                (F.col(c) if c in df.columns else F.lit(None).cast(t)).alias(c)
+                for c, t in columns.items()
+            ],
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def overview_today(
     user_events: DataFrame, payments: DataFrame, txns: DataFrame, as_of: str | datetime
 ) -> DataFrame:
@@ -317,41 +341,22 @@ def overview_today(
             F.max(kind == "login").alias("has_login"),
             F.max(kind == "purchase_completed").alias("has_purchase"),
         )
-        .agg(
-            F.count(F.lit(1)).alias("daily_active_users"),
-            pct(count_if(F.col("has_purchase")), count_if(F.col("has_login"))).alias(
-                "conversion_rate_pct"
-            ),
-        )
+        .select("has_login", "has_purchase")
     )
-    pay = (
-        payments.where(_day_range("event_ts", d))
-        .agg(
-            pct(
-                count_if(clean_status("payment_status") == "SUCCESS"), F.count(F.lit(1))
-            ).alias("payment_success_rate_pct")
-        )
-    )
-    value = txns.where(_day_range("event_ts", d)).agg(
-        F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(22,2)"))
-        .cast("decimal(22,2)")
-        .alias("gross_transaction_value")
+    pay = payments.where(_day_range("event_ts", d)).select(
+        (clean_status("payment_status") == "SUCCESS").alias("ok")
     )
-    fresh = user_events.agg(
-        whole_seconds_between(F.max("event_ts"), ts_literal(at)).alias("freshness_sec")
-    )
-    return (
-        users.crossJoin(pay)
-        .crossJoin(value)
-        .crossJoin(fresh)
-        .select(
-            F.lit(d.date()).alias("metric_date"),
-            "daily_active_users",
-            "conversion_rate_pct",
-            "payment_success_rate_pct",
-            "gross_transaction_value",
-            "freshness_sec",
-        )
+    value = txns.where(_day_range("event_ts", d)).select("amount")
+    newest = user_events.agg(F.max("event_ts").alias("newest"))
+    rows = signals_union(users=users, pay=pay, value=value, newest=newest)
+    src = F.col("src")
+    return rows.agg(
+        F.lit(d.date()).alias("metric_date"),
+        count_if(src == "users").alias("daily_active_users"),
+        pct(count_if(F.col("has_purchase")), count_if(F.col("has_login"))).alias("conversion_rate_pct"),
+        pct(count_if(F.col("ok")), count_if(src == "pay")).alias("payment_success_rate_pct"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(22,2)").alias("gross_transaction_value"),
+        whole_seconds_between(F.max("newest"), ts_literal(at)).alias("freshness_sec"),
     )
 
 

@@ -8,33 +8,42 @@ figure is wanted.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expr import ACTIVE_EVENT_TYPES, FUNNEL_STEPS, clean_status, day, event_kind
+from ..functions.expr import ACTIVE_EVENT_TYPES, FUNNEL_STEPS, clean_status, day, event_kind, ts_literal
 from . import kpis
 
 
 def headline_metrics(
     user_events: DataFrame, payments: DataFrame, txns: DataFrame, as_of
 ) -> DataFrame:
-    """One row: each headline measure from its own latest day, and the smallest freshness."""
-    dau = kpis.daily_active_users(user_events).agg(
-        F.max_by("daily_active_users", "metric_date").alias("daily_active_users")
-    )
-    conv = kpis.conversion_rate(user_events).agg(
-        F.max_by("conversion_rate_pct", "metric_date").alias("conversion_rate_pct")
-    )
-    rate = kpis.payment_success_rate(payments).agg(
-        F.max_by("success_rate_pct", "metric_date").alias("success_rate_pct")
-    )
-    value = kpis.reconciliation_daily(txns).agg(
-        F.max_by("gross_transaction_value", "metric_date").alias("gross_transaction_value")
-    )
-    fresh = kpis.freshness(user_events, txns, payments, as_of).agg(
-        F.min("freshness_sec").alias("freshness_sec")
+    """One row: each headline measure from its own latest day, and the smallest freshness.
+
+    The daily KPI rows (one per day) and the three freshness rows are unioned
+    and reduced by one aggregate; `max_by` skips rows of other sources, whose
+    ordering date is NULL.
+    """
+    rows = kpis.signals_union(
+        dau=kpis.daily_active_users(user_events).select(
+            F.col("metric_date").alias("d_dau"), "daily_active_users"),
+        conv=kpis.conversion_rate(user_events).select(
+            F.col("metric_date").alias("d_conv"), "conversion_rate_pct"),
+        rate=kpis.payment_success_rate(payments).select(
+            F.col("metric_date").alias("d_rate"), "success_rate_pct"),
+        value=kpis.reconciliation_daily(txns).select(
+            F.col("metric_date").alias("d_value"), "gross_transaction_value"),
+        fresh=kpis.freshness(user_events, txns, payments, as_of).select("freshness_sec"),
+    )
+    return rows.agg(
+        F.max_by("daily_active_users", "d_dau").alias("daily_active_users"),
+        F.max_by("conversion_rate_pct", "d_conv").alias("conversion_rate_pct"),
+        F.max_by("success_rate_pct", "d_rate").alias("success_rate_pct"),
+        F.max_by("gross_transaction_value", "d_value").alias("gross_transaction_value"),
+        F.min("freshness_sec").alias("freshness_sec"),
     )
-    return dau.crossJoin(conv).crossJoin(rate).crossJoin(value).crossJoin(fresh)
 
 
 def recent_transactions(txns: DataFrame, n: int = 25) -> DataFrame:
@@ -75,17 +84,23 @@ def failures_by_reason_and_method(payments: DataFrame) -> DataFrame:
 
 
 def latest_funnel(user_events: DataFrame) -> DataFrame:
-    """The latest day's five funnel counts as five ordered rows; none for an empty feed."""
-    latest = user_events.agg(F.max(day("event_ts")).alias("latest_date"))
+    """The latest day's five funnel counts as five ordered rows; none for an empty feed.
+
+    The latest day is one number, found first; it then bounds the scan as a
+    literal range, which reaches the Parquet reader as a pushed filter.
+    """
+    latest = user_events.agg(F.max(day("event_ts"))).first()[0]
     kind = event_kind()
-    day_events = user_events.join(
-        latest, (F.col("event_ts") >= F.col("latest_date").cast("timestamp_ntz"))
-        & (F.col("event_ts") < F.date_add("latest_date", 1).cast("timestamp_ntz"))
+    if latest is None:
+        return user_events.sparkSession.createDataFrame([], "step_no int, step string, sessions bigint")
+    start = datetime(latest.year, latest.month, latest.day)
+    day_events = user_events.where(
+        (F.col("event_ts") >= ts_literal(start)) & (F.col("event_ts") < ts_literal(start + timedelta(days=1)))
     )
-    per_session = day_events.groupBy("latest_date", "session_id").agg(
+    per_session = day_events.groupBy("session_id").agg(
         *[F.max(kind == name).alias(f"s{no}") for no, name in FUNNEL_STEPS]
     )
-    counts = per_session.groupBy("latest_date").agg(
+    counts = per_session.agg(
         *[F.count(F.when(F.col(f"s{no}"), 1)).alias(f"s{no}") for no, _ in FUNNEL_STEPS]
     )
     steps = F.array(
