@@ -46,59 +46,72 @@ def load_start_seq(spark: SparkSession) -> int:
 
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct customers per day among login, payment_initiated and purchase_completed events."""
     return kpis.daily_active_users(Tables(spark, root).user_events)
 
 
 def conversion_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: customers who logged in, customers who purchased, and their ratio."""
     return kpis.conversion_rate(Tables(spark, root).user_events)
 
 
 def payment_success_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: payment attempts (every row), successful attempts and the success rate."""
     return kpis.payment_success_rate(Tables(spark, root).payments)
 
 
 def failed_payments_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Failed attempts per day, reason (NULL as UNKNOWN) and method, with mean latency."""
     return kpis.failed_payments_by_reason(Tables(spark, root).payments)
 
 
 def funnel_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, distinct sessions with each of the five funnel event types, counted independently."""
     return kpis.funnel_daily(Tables(spark, root).user_events)
 
 
 def geo_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and city: active users, and payments paired with each same-day event."""
     t = Tables(spark, root)
     return kpis.geo_segmentation(t.user_events, t.customers, t.regions, t.payments)
 
 
 def geo_all_events(spark: SparkSession, root: str) -> DataFrame:
+    """City segmentation in which every event type counts (the BI dataset's variant)."""
     t = Tables(spark, root)
     return kpis.geo_all_events(t.user_events, t.customers, t.regions, t.payments)
 
 
 def device_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    """Conversion by event day and device, beside payments attributed through their transaction."""
     t = Tables(spark, root)
     return kpis.device_segmentation(t.user_events, t.devices, t.payments)
 
 
 def device_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, device type and OS: login-to-purchase conversion over events with a known device."""
     t = Tables(spark, root)
     return kpis.device_conversion(t.user_events, t.devices)
 
 
 def overview_today(spark: SparkSession, root: str) -> DataFrame:
+    """Exactly one headline row for the date of `as_of` (any event type counts as active)."""
     t = Tables(spark, root)
     return kpis.overview_today(t.user_events, t.payments, t.txns, as_of(spark))
 
 
 def live_activity_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per-minute activity since `as_of - minutes` (bound inclusive, no upper bound)."""
     return kpis.live_activity_trend(Tables(spark, root).user_events, as_of(spark), minutes=60)
 
 
 def reconciliation_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily control totals: count, gross value over every status, completed and failed counts."""
     return kpis.reconciliation_daily(Tables(spark, root).txns)
 
 
 def freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Newest event and its age in whole seconds (toward zero) for the three fact tables."""
     t = Tables(spark, root)
     return kpis.freshness(t.user_events, t.txns, t.payments, as_of(spark))
 
@@ -107,40 +120,49 @@ def freshness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def headline_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """One row: each headline measure from its own latest day, and the smallest freshness."""
     t = Tables(spark, root)
     return rollups.headline_metrics(t.user_events, t.payments, t.txns, as_of(spark))
 
 
 def recent_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The n highest transaction ids, newest first (a top-k, planned as TakeOrderedAndProject)."""
     return rollups.recent_transactions(Tables(spark, root).txns, n=25)
 
 
 def failure_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Failed attempts per failure reason over the whole period."""
     return rollups.failure_totals(Tables(spark, root).payments)
 
 
 def failures_by_reason_and_method(spark: SparkSession, root: str) -> DataFrame:
+    """Failed attempts per failure reason and payment method over the whole period."""
     return rollups.failures_by_reason_and_method(Tables(spark, root).payments)
 
 
 def latest_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """The latest day's five funnel counts as five ordered rows; none for an empty feed."""
     return rollups.latest_funnel(Tables(spark, root).user_events)
 
 
 def active_users_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """User-days per city name: daily active customers summed over all days."""
     t = Tables(spark, root)
     return rollups.active_users_by_city(t.user_events, t.customers, t.regions)
 
 
 def city_payment_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """City-day rows of the city segmentation, worst payment success rate first, NULL last."""
     return rollups.city_payment_ranking(geo_segmentation(spark, root))
 
 
 def geo_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per city: summed daily active users and the unweighted mean of daily success rates."""
     return rollups.geo_summary(geo_all_events(spark, root))
 
 
 def device_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per device type and OS: summed daily users and the unweighted mean of daily rates."""
     return rollups.device_summary(device_conversion(spark, root))
 
 
@@ -175,74 +197,88 @@ def build_dimensions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_fact_payments(spark: SparkSession, root: str) -> DataFrame:
+    """One row per payment with date, device, region and merchant keys."""
     t = Tables(spark, root)
     fact = marts.build_fact_payments(t.payments, t.txns, t.user_events, t.customers)
     return files.write_table(fact, job_dir(spark, "fact_payments"), ["payment_date"])
 
 
 def build_fact_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """One row per transaction with its date, normalised status, customer region and merchant category."""
     t = Tables(spark, root)
     fact = marts.build_fact_transactions(t.txns, t.customers, t.merchants)
     return files.write_table(fact, job_dir(spark, "fact_transactions"), ["transaction_date"])
 
 
 def build_fact_user_events(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct event with date, region and device attributes; raw JSON left out."""
     t = Tables(spark, root)
     fact = marts.build_fact_user_events(t.user_events, t.devices, t.customers)
     return files.write_table(fact, job_dir(spark, "fact_user_events"), ["event_date"])
 
 
 def kpi_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """One row per day with any events, payments or transactions; a missing source gives NULL."""
     t = Tables(spark, root)
     daily = marts.kpi_daily_metrics(t.user_events, t.payments, t.txns)
     return files.write_table(daily, job_dir(spark, "kpi_daily_metrics"))
 
 
 def day_over_day(spark: SparkSession, root: str) -> DataFrame:
+    """Change of the main daily measures against the previous calendar day."""
     t = Tables(spark, root)
     return marts.day_over_day(marts.kpi_daily_metrics(t.user_events, t.payments, t.txns))
 
 
 def trailing_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing-window totals per day; rates are recomputed from summed parts."""
     t = Tables(spark, root)
     return marts.trailing_metrics(t.user_events, t.payments, t.txns, windows=(7, 30))
 
 
 def active_users_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Daily active users by customer segment (trimmed, lower-cased) and region."""
     t = Tables(spark, root)
     return marts.active_users_by_segment(t.user_events, t.customers, t.regions)
 
 
 def conversion_by_merchant_category(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and merchant category: sessions viewing it, sessions purchasing there, and the rate."""
     t = Tables(spark, root)
     return marts.conversion_by_merchant_category(t.user_events, t.merchants)
 
 
 def payment_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, region and method: attempts counted once, successes, failures and both rates."""
     t = Tables(spark, root)
     return marts.payment_reliability(t.payments, t.customers, t.regions)
 
 
 def failure_reasons_by_app_version(spark: SparkSession, root: str) -> DataFrame:
+    """Failed payments per app version of the paying device and failure reason."""
     t = Tables(spark, root)
     return marts.failure_reasons_by_app_version(t.payments, t.user_events, t.devices)
 
 
 def transaction_value_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Gross value and count per region of the transacting customer; unknowns form one NULL group."""
     t = Tables(spark, root)
     return marts.transaction_value_by_region(t.txns, t.customers, t.regions)
 
 
 def top_cities_by_value(spark: SparkSession, root: str) -> DataFrame:
+    """The k regions with the highest gross transaction value (ties by region_id)."""
     t = Tables(spark, root)
     return marts.top_cities_by_value(t.txns, t.customers, t.regions, k=10)
 
 
 def funnel_dropoff(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and funnel step: units reached, units lost since the previous step, and drop rate."""
     return marts.funnel_dropoff(Tables(spark, root).user_events)
 
 
 def weakest_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the k regions with the lowest success rate from per-attempt counts."""
     t = Tables(spark, root)
     return marts.weakest_segments(t.payments, t.customers, t.regions, k=5)
 
@@ -260,15 +296,18 @@ def filter_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def geo_device_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Users, conversion and payment success over the whole period at six levels."""
     t = Tables(spark, root)
     return marts.geo_device_segments(t.user_events, t.payments, t.customers, t.regions, t.devices)
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Daily active users from HyperLogLog++ sketches: bounded memory per day, mergeable."""
     return marts.approx_daily_active_users(Tables(spark, root).user_events)
 
 
 def processor_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and method: exact attempt count and approximate p50, p95 and p99 latency."""
     return marts.processor_latency_quantiles(Tables(spark, root).payments)
 
 
@@ -302,12 +341,14 @@ def load_replica_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replicate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """The accounts snapshot brought current with every change after the load start."""
     t = Tables(spark, root)
     rep = replication.replicate_accounts(t.accounts, t.account_changes, load_start_seq(spark))
     return files.write_table(rep, job_dir(spark, "replica_accounts"))
 
 
 def replicate_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The orders ledger, empty at load start, built from its whole change log."""
     rep = replication.replicate_orders(Tables(spark, root).order_changes)
     return files.write_table(rep, job_dir(spark, "replica_orders"))
 
@@ -336,6 +377,7 @@ def accounts_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Account change log reduced to one net change per key, ready for a keyed merge."""
     return cdc.compact_changes(Tables(spark, root).account_changes, "account_id")
 
 
@@ -350,6 +392,7 @@ def post_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def verify_posting(spark: SparkSession, root: str) -> DataFrame:
+    """Latest TXN order per customer beside each of that customer's account balances."""
     t = Tables(spark, root)
     acc, orders = replication.atomic_replicas(
         t.accounts, t.account_changes, t.order_changes, load_start_seq(spark))
@@ -357,6 +400,7 @@ def verify_posting(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_raw_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Appends both change logs to the raw layer by table and commit date; returns rows per date."""
     t = Tables(spark, root)
     raw = job_dir(spark, "raw")
     return files.land_raw(t.account_changes, raw, "accounts").unionByName(
@@ -364,11 +408,13 @@ def land_raw_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_order_lag(spark: SparkSession, root: str) -> DataFrame:
+    """The ten highest-id LIVE orders of the orders replica with their age at poll time."""
     orders = replication.replicate_orders(Tables(spark, root).order_changes)
     return replication.live_order_lag(orders, as_of(spark), n=10)
 
 
 def live_order_lag_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean and maximum age at poll time of LIVE orders of the last minute."""
     orders = replication.replicate_orders(Tables(spark, root).order_changes)
     return replication.live_order_lag_summary(orders, as_of(spark), lookback_sec=60)
 
@@ -382,14 +428,17 @@ def _change_clocks(t: Tables) -> DataFrame:
 
 
 def row_lag(spark: SparkSession, root: str) -> DataFrame:
+    """The n highest-id transactions newer than `as_of - lookback` with their age when polled."""
     return health.row_lag(Tables(spark, root).txns, as_of(spark), lookback_sec=120, n=10)
 
 
 def lag_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean and maximum age of the transactions newer than `as_of - lookback`."""
     return health.lag_summary(Tables(spark, root).txns, as_of(spark), lookback_sec=120)
 
 
 def cdc_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Commit-to-apply and commit-to-capture latency per period of apply time."""
     return health.cdc_latency(_change_clocks(Tables(spark, root)), as_of(spark), 10, 300)
 
 
@@ -400,17 +449,20 @@ REPLICATED_TABLES = (
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per named table with its row count (repeated rows included)."""
     t = Tables(spark, root)
     return health.table_row_counts({n: t.get(n) for n in REPLICATED_TABLES})
 
 
 def replication_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per replicated table: changes by operation, applied and pending, and commit times."""
     t = Tables(spark, root)
     return health.replication_stats(
         {"accounts": t.account_changes, "orders": t.order_changes}, load_start_seq(spark))
 
 
 def schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Columns added, removed, retyped or moved in each table against its declared schema."""
     t = Tables(spark, root)
     expected = quality.columns_table(spark, {n: s.schema for n, s in SPECS.items()})
     actual = quality.columns_table(
@@ -419,6 +471,7 @@ def schema_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def freshness_sla(spark: SparkSession, root: str) -> DataFrame:
+    """Freshness per fact table against the SLA (met below it) and the alert (above it)."""
     t = Tables(spark, root)
     return health.freshness_sla(t.user_events, t.txns, t.payments, as_of(spark))
 
@@ -437,6 +490,7 @@ def reconcile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluate_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The five alert rules over change clocks, freshness, reconciliation and rejected rows."""
     t = Tables(spark, root)
     fresh = kpis.freshness(t.user_events, t.txns, t.payments, as_of(spark))
     _, rejected_events = quality.split_events(t.user_events)
@@ -499,21 +553,25 @@ def export_kpi_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def question_terms(spark: SparkSession, root: str) -> DataFrame:
+    """One row per question: question_id and its term set."""
     return questions.question_terms(Tables(spark, root).questions)
 
 
 def route_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Best catalog entry per question by shared terms; ties go to the smaller position."""
     t = Tables(spark, root)
     return questions.route_questions(t.questions, t.query_catalog)
 
 
 def kpi_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The first `limit` rows of eight KPIs as JSON objects: query_id, position, row_json."""
     t = Tables(spark, root)
     return questions.kpi_snapshot(
         t.user_events, t.payments, t.txns, t.customers, t.regions, t.devices, as_of(spark), limit=5)
 
 
 def answer_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Each routed question with its metric's first rows and the metric's fixed note."""
     t = Tables(spark, root)
     routed = questions.route_questions(t.questions, t.query_catalog)
     snapshot = questions.kpi_snapshot(
@@ -522,12 +580,14 @@ def answer_questions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Measures, dimensions and values each logged question names, by synonym or value."""
     t = Tables(spark, root)
     vocab = questions.vocabulary(t.regions, t.devices, t.payments)
     return questions.tag_questions(t.questions, vocab)
 
 
 def flag_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Daily payment success rows flagged for low volume and for stale payments data."""
     return questions.flag_metrics(Tables(spark, root).payments, as_of(spark), 30, 300)
 
 
@@ -560,10 +620,12 @@ def generate_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def derive_payments(spark: SparkSession, root: str) -> DataFrame:
+    """One payment per transaction, 100 ms later; failed only when the transaction failed."""
     return generate.derive_payments(Tables(spark, root).txns)
 
 
 def expand_funnel_events(spark: SparkSession, root: str) -> DataFrame:
+    """Funnel events per transaction in one scan: five for completed or refunded, four for failed."""
     return generate.expand_funnel_events(Tables(spark, root).txns)
 
 
@@ -580,6 +642,7 @@ def _stream_root(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_replicate(spark: SparkSession, root: str) -> DataFrame:
+    """Both replicas kept current from the change logs as streams, in whole transactions."""
     t = Tables(spark, root)
     out, ckpt = _stream_root(spark, "stream_replicate")
     query, state = replicate.start_replication(
@@ -596,6 +659,7 @@ def stream_replicate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_activity_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per-minute activity kept current from the event feed as a stream, late rows included."""
     t = Tables(spark, root)
     out, ckpt = _stream_root(spark, "stream_activity_trend")
     rows = aggregates.activity_trend_stream(stream_table(spark, t.path("user_events"), "user_events"))
@@ -604,6 +668,7 @@ def stream_activity_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Exact daily active users kept current from the event feed as a stream."""
     t = Tables(spark, root)
     out, ckpt = _stream_root(spark, "stream_daily_active_users")
     rows = aggregates.daily_active_users_stream(stream_table(spark, t.path("user_events"), "user_events"))
@@ -612,6 +677,7 @@ def stream_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_ingest_user_events(spark: SparkSession, root: str) -> DataFrame:
+    """The event feed cleaned continuously into the events fact and a quarantine table."""
     t = Tables(spark, root)
     out, ckpt = _stream_root(spark, "stream_ingest_user_events")
     events = stream_table(spark, t.path("user_events"), "user_events")
@@ -620,6 +686,7 @@ def stream_ingest_user_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_lag_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Lag per replicated table and fact freshness, appended after every micro-batch."""
     t = Tables(spark, root)
     out, ckpt = _stream_root(spark, "stream_lag_monitor")
     cols = ["seq", "commit_ts", "apply_ts"]
@@ -635,6 +702,7 @@ def stream_lag_monitor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_refresh_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Daily event KPIs kept equal to a full re-query as events arrive, late ones included."""
     t = Tables(spark, root)
     out, ckpt = _stream_root(spark, "stream_refresh_kpis")
     events = stream_table(spark, t.path("user_events"), "user_events")
@@ -732,14 +800,17 @@ def refresh_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of a transaction's first attempt: retries and recoveries after a failed first attempt."""
     return marts.payment_retry_outcomes(Tables(spark, root).payments)
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly retention of sign-up cohorts: active customers by weeks since their sign-up week."""
     t = Tables(spark, root)
     return marts.cohort_retention(t.user_events, t.customers)
 
 
 def merchant_risk_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and merchant risk tier (lower-cased): value, transactions and payment failure rate."""
     t = Tables(spark, root)
     return marts.merchant_risk_exposure(t.txns, t.payments, t.merchants)
