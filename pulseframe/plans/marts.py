@@ -663,15 +663,36 @@ def geo_device_segments(
 # ------------------------------------------------------------ approximate KPIs
 
 
-def approx_daily_active_users(user_events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Daily active users from HyperLogLog++ sketches: bounded memory per day, mergeable.
+def daily_user_sketches(user_events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One HyperLogLog sketch of active customers per day (binary, mergeable).
 
-    The set of days is exact; each count is within a few `rsd` of the truth.
+    Sketches are built with partial aggregation and are a few KB per day
+    whatever the traffic; stored, they answer distinct users over any range
+    of days by a union instead of a rescan of the events.
     """
     return (
         user_events.where(event_kind().isin(*ACTIVE_EVENT_TYPES))
         .groupBy(day("event_ts").alias("metric_date"))
-        .agg(F.approx_count_distinct("customer_id", rsd).alias("approx_daily_active_users"))
+        .agg(F.hll_sketch_agg("customer_id", lg_config_k).alias("users_sketch"))
+    )
+
+
+def approx_daily_active_users(user_events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Daily active users estimated from daily HyperLogLog sketches (about 1% error at k=14).
+
+    The set of days is exact; each count is the sketch's estimate.
+    """
+    return daily_user_sketches(user_events, lg_config_k).select(
+        "metric_date", F.hll_sketch_estimate("users_sketch").alias("approx_daily_active_users")
+    )
+
+
+def approx_active_users_between(sketches: DataFrame, start: str, end: str) -> DataFrame:
+    """Distinct active users over the days start..end (inclusive) from stored daily sketches."""
+    return (
+        sketches.where(F.col("metric_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+        .agg(F.hll_union_agg("users_sketch", True).alias("s"))
+        .select(F.hll_sketch_estimate("s").alias("approx_active_users"))
     )
 
 

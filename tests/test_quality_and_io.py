@@ -175,3 +175,14 @@ def test_customer_funnel_counts_customers(spark):
     by_customer = {r.step_no: r for r in marts.funnel_dropoff(ev, unit="customer").collect()}
     assert (by_session[1].sessions, by_session[2].lost_sessions, by_session[2].drop_pct) == (2, 1, 50.0)
     assert (by_customer[1].sessions, by_customer[2].lost_sessions) == (1, 0)
+
+
+def test_sketches_union_over_a_range(spark, sf001):
+    ev = Tables(spark, sf001).user_events
+    sketches = marts.daily_user_sketches(ev)
+    got = marts.approx_active_users_between(sketches, "2026-03-01", "2026-03-14").first()[0]
+    exact = ev.where(F.lower("event_type").isin("login", "payment_initiated", "purchase_completed")).where(
+        (F.col("event_ts") >= F.lit("2026-03-01").cast("timestamp_ntz"))
+        & (F.col("event_ts") < F.lit("2026-03-15").cast("timestamp_ntz"))
+    ).select("customer_id").distinct().count()
+    assert abs(got - exact) <= 0.05 * exact
