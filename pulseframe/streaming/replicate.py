@@ -154,7 +154,9 @@ class ReplicaStream:
         spark = self.spark
         version = f"{batch_id:012d}"
         new = batch.select(*ENVELOPE_COLUMNS).dropDuplicates(["seq"])
-        new.write.mode("overwrite").parquet(os.path.join(self.history_dir, f"batch_id={version}"))
+        landed = files.write_counted(new, os.path.join(self.history_dir, f"batch_id={version}"))
+        if landed == 0:
+            return  # nothing new: the published version stays current
         new = spark.read.parquet(os.path.join(self.history_dir, f"batch_id={version}")).select(
             *ENVELOPE_COLUMNS
         )
@@ -169,11 +171,13 @@ class ReplicaStream:
             pending = files.read_version(spark, self.pending_dir, prev)
             prev_applied = files.read_version(spark, self.cut_dir, prev).first()["max_applied"]
 
+        # The working set feeds the cut, the merge and the next pending rows: keep it.
         work = (
             pending.unionByName(new.withColumn("applied", F.lit(False)))
             .groupBy("seq")
             .agg(F.max_by(F.struct(*ENVELOPE_COLUMNS, "applied"), "applied").alias("r"))
             .select("r.*")
+            .persist()
         )
         cut = transaction_cut(work)
         if cut is not None and prev_applied is not None and cut <= prev_applied:
@@ -197,6 +201,7 @@ class ReplicaStream:
         files.publish_version(
             spark.createDataFrame([(cut, applied)], "cut long, max_applied long"), self.cut_dir, version
         )
+        work.unpersist()
 
     def result(self) -> DataFrame:
         """Present rows of both replicas: table_name, row_key, customer_id, amount, status, last_seq."""
