@@ -201,3 +201,27 @@ def test_payment_device_is_earliest_event_with_a_device(spark):
     ])
     # Ties on event_ts go to the smaller event_id.
     assert marts.payment_devices(ev).first().device_id == 9
+
+
+def test_headline_hides_a_stalled_table_that_the_alert_catches(spark):
+    ev = table(spark, "user_events", [event(1, 1, "login", "2026-03-28 23:59:50")])
+    pay = table(spark, "payments", [payment(1, 1, "SUCCESS", "2026-03-28 20:00:00")])  # stalled
+    tx = table(spark, "txns", [txn(1, 1, "COMPLETED", "2026-03-28 23:59:55")])
+    head = rollups.headline_metrics(ev, pay, tx, AS_OF).first()
+    assert head.freshness_sec == 4
+    sla = {r.table_name: r.alert for r in health.freshness_sla(ev, tx, pay, AS_OF).collect()}
+    assert sla == {"user_events": False, "transactions": False, "payments": True}
+
+
+def test_poll_age_grows_with_the_poll_but_replication_delay_does_not(spark):
+    tx = table(spark, "txns", [txn(1, 1, "COMPLETED", "2026-03-28 23:59:00")])
+    first = health.row_lag(tx, "2026-03-28 23:59:30").first().lag_sec
+    later = health.row_lag(tx, "2026-03-28 23:59:40").first().lag_sec
+    assert later - first == 10.0
+    clocks = spark.createDataFrame(
+        [(1, "I", ts("2026-03-28 23:59:00"), ts("2026-03-28 23:59:01"), ts("2026-03-28 23:59:02"))],
+        "seq long, op string, commit_ts timestamp_ntz, capture_ts timestamp_ntz, apply_ts timestamp_ntz",
+    )
+    a = health.cdc_latency(clocks, "2026-03-28 23:59:30").first()
+    b = health.cdc_latency(clocks, "2026-03-28 23:59:40").first()
+    assert a.avg_target_latency_sec == b.avg_target_latency_sec == 2.0

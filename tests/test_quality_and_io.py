@@ -186,3 +186,26 @@ def test_sketches_union_over_a_range(spark, sf001):
         & (F.col("event_ts") < F.lit("2026-03-15").cast("timestamp_ntz"))
     ).select("customer_id").distinct().count()
     assert abs(got - exact) <= 0.05 * exact
+
+
+def test_text_rows_are_typed_or_rejected(spark):
+    # Made-up CSV text with one unparseable amount and one unparseable time.
+    raw = spark.createDataFrame(
+        [("1", "12.50", "2026-03-02 10:00:00"), ("2", "twelve", "2026-03-02 10:00:00"),
+         ("3", None, "yesterday"), ("4", "1.00", None)],
+        "id string, amount string, ts string",
+    )
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("amount", T.DecimalType(12, 2)),
+                           T.StructField("ts", T.TimestampNTZType())])
+    typed, rejected = quality.typed_or_rejected(raw, schema)
+    assert sorted(r.id for r in typed.collect()) == [1, 4]
+    assert dict(typed.dtypes)["amount"] == "decimal(12,2)"
+    assert {r.id: r.reasons for r in rejected.collect()} == {"2": ["bad_type:amount"], "3": ["bad_type:ts"]}
+
+
+def test_rows_without_a_key_are_rejected(spark):
+    ev = table(spark, "user_events", [event(None, 1, "login", "2026-03-02 10:00:00"),
+                                      event(5, 1, "login", "2026-03-02 10:00:00")])
+    accepted, rejected = quality.split_events(ev)
+    assert [r.event_id for r in accepted.collect()] == [5]
+    assert [r.reasons for r in rejected.collect()] == [["missing_key"]]
