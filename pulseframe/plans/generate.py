@@ -85,7 +85,7 @@ def generate_tables(
     """regions, customers, accounts, merchants, devices and transactions by the seed's rules.
 
     With the default sizes this is the seed itself; other sizes keep every
-    rule and spread references over the generated keys.
+    rule and spread foreign keys over the generated keys.
     """
     at = as_of if isinstance(as_of, datetime) else datetime.fromisoformat(str(as_of))
     now = ts_literal(at)

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB reference query over the same files."""
+"""Helpers to compare a Spark result with a DuckDB query over the same files."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ import duckdb
 SQL_DIR = os.path.join(os.path.dirname(__file__), "..", "pulseframe", "plans", "sql")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     with open(os.path.join(SQL_DIR, f"{name}.sql")) as f:
         return f.read()
 
@@ -71,5 +71,5 @@ def assert_same_rows(df, expected_cols, expected_rows, ordered: bool = False):
 
 
 def assert_matches_sql(df, root: str, name: str):
-    cols, rows = duck_rows(root, reference_sql(name))
+    cols, rows = duck_rows(root, expected_sql(name))
     assert_same_rows(df, cols, rows)

@@ -24,7 +24,7 @@ def change(seq, op, before=None, after=None, txn_id=None, txn_size=1):
 
 
 def replay(snapshot: dict, log: list[dict]) -> dict:
-    """The reference semantics, one change at a time in seq order."""
+    """The intended semantics, one change at a time in seq order."""
     rows = dict(snapshot)
     for c in sorted({c["seq"]: c for c in log}.values(), key=lambda c: c["seq"]):
         if c["op"] == "D":
