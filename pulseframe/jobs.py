@@ -706,7 +706,7 @@ def stream_refresh_kpis(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     out, ckpt = _stream_root(spark, "stream_refresh_kpis")
     events = stream_table(spark, t.path("user_events"), "user_events")
-    monitor.start_kpi_refresh(spark, events, out, ckpt).awaitTermination()
+    monitor.start_kpi_refresh(spark, monitor.as_insert_changes(events), out, ckpt).awaitTermination()
     return monitor.read_daily_event_kpis(spark, out)
 
 

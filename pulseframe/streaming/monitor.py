@@ -81,45 +81,102 @@ def daily_event_kpis(events: DataFrame) -> DataFrame:
     )
 
 
+def as_insert_changes(events: DataFrame) -> DataFrame:
+    """An insert-only event feed as row changes: each event an insert at seq = event_id."""
+    return events.select(
+        F.col("event_id").alias("seq"),
+        F.lit("I").alias("op"),
+        F.lit(None).cast(events.schema.simpleString()).alias("before"),
+        F.struct(*events.columns).alias("after"),
+    )
+
+
+def _keyed_event_changes(changes: DataFrame) -> DataFrame:
+    """Change rows as keyed fact rows: event_id, seq, deleted, event_date and the event columns.
+
+    A delete (or the old key of a key-changing update) is a row with
+    `deleted` set, dated by its before image, so that date is recomputed too.
+    """
+    image_cols = [f.name for f in changes.schema["after"].dataType.fields]
+    op = F.col("op")
+    live = changes.where(op != "D").select(
+        F.col("seq"), F.lit(False).alias("deleted"), *[F.col(f"after.{c}").alias(c) for c in image_cols]
+    )
+    gone = changes.where(
+        (op == "D") | ((op == "U") & (F.col("before.event_id") != F.col("after.event_id")))
+    ).select(F.col("seq"), F.lit(True).alias("deleted"), *[F.col(f"before.{c}").alias(c) for c in image_cols])
+    moved_date = changes.where(
+        (op == "U") & (F.col("before.event_id") == F.col("after.event_id"))
+        & (F.to_date("before.event_ts") != F.to_date("after.event_ts"))
+    ).select(F.col("seq"), F.lit(True).alias("deleted"), *[F.col(f"before.{c}").alias(c) for c in image_cols])
+    return (
+        live.unionByName(gone)
+        .unionByName(moved_date)
+        .where(F.col("event_id").isNotNull())
+        .withColumn("event_date", day("event_ts"))
+    )
+
+
 def start_kpi_refresh(
-    spark: SparkSession, events: DataFrame, out: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, changes: DataFrame, out: str, checkpoint: str, available_now: bool = True
 ):
-    """Keep daily event KPIs under `<out>/kpis` equal to a full re-query of the landed facts.
-
-    Each micro-batch appends its events to `<out>/facts` (by event date, in a
-    folder per batch, so replays overwrite themselves), then recomputes the
-    KPIs of just the dates the batch touched, reading only those date
-    partitions, and replaces those dates in the KPI table (dynamic partition
-    overwrite). Late rows therefore refresh their own, older date.
+    """Keep daily event KPIs under `out` equal to a full re-query as events change.
+
+    `changes` is a stream of (seq, op, before, after) with event-row images;
+    an insert-only feed can be wrapped by `as_insert_changes`. Nothing is
+    ever rewritten in place:
+
+    * each micro-batch appends its keyed changes to `facts_log`, partitioned
+      by event date (a folder per batch, so a replay overwrites itself);
+    * the dates it touched (by before and after images, so an update that
+      moves an event to another day touches both) are recomputed from their
+      log partitions alone, each (event_id, date) taking its highest-seq row;
+    * one row per touched date is appended to `kpi_log`, marked deleted when
+      the date has no events left.
+
+    `read_daily_event_kpis` takes the newest row per date and drops deleted
+    dates, so late rows, updates and deletes all end equal to a re-query.
     """
-    facts_dir = os.path.join(out, "facts")
-    kpi_dir = os.path.join(out, "kpis")
+    facts_dir = os.path.join(out, "facts_log")
+    kpi_dir = os.path.join(out, "kpi_log")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch_dir = os.path.join(facts_dir, f"batch_id={batch_id:012d}")
-        batch.withColumn("event_date", day("event_ts")).write.mode("overwrite").partitionBy(
-            "event_date"
-        ).parquet(batch_dir)
-        # The touched dates come from the landed files, not a second run of the batch.
-        touched = batch.sparkSession.read.parquet(batch_dir).select("event_date").distinct()
+        spark_ = batch.sparkSession
+        version = f"batch_id={batch_id:012d}"
+        keyed = _keyed_event_changes(batch)
+        keyed.write.mode("overwrite").partitionBy("event_date").parquet(os.path.join(facts_dir, version))
+        landed = spark_.read.parquet(os.path.join(facts_dir, version))
+        touched = landed.select("event_date").distinct()
         # A semi-join on the partition column: dynamic partition pruning reads only touched dates.
-        facts = batch.sparkSession.read.parquet(facts_dir).join(touched, "event_date", "left_semi")
-        (
-            daily_event_kpis(facts)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("metric_date")
-            .parquet(kpi_dir)
+        history = spark_.read.parquet(facts_dir).join(touched, "event_date", "left_semi")
+        # Per event and date the newest row decides: an event moved to another day
+        # leaves a deleted row at its old date with the same seq as its new row.
+        value_cols = [c for c in history.columns if c not in ("batch_id", "event_id", "event_date")]
+        current = (
+            history.groupBy("event_id", "event_date")
+            .agg(F.max_by(F.struct(*value_cols), "seq").alias("r"))
+            .select("event_id", "event_date", "r.*")
+            .where(~F.col("deleted"))
         )
+        kpis_now = daily_event_kpis(current)
+        rows = touched.withColumnRenamed("event_date", "metric_date").join(kpis_now, "metric_date", "left")
+        rows.withColumn("deleted", F.col("login_users").isNull()).withColumn(
+            "batch_id", F.lit(batch_id).cast("long")
+        ).write.mode("overwrite").parquet(os.path.join(kpi_dir, version))
 
-    writer = events.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = changes.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_daily_event_kpis(spark: SparkSession, out: str) -> DataFrame:
+    """The stored daily event KPIs: the newest row per date, dates without events dropped."""
     cols = [
         "metric_date", "daily_active_users", "login_users", "converted_users", "conversion_rate_pct",
         *[c for _, c in kpis.FUNNEL_COLUMNS],
     ]
-    return spark.read.parquet(os.path.join(out, "kpis")).select(*cols)
+    log = spark.read.parquet(os.path.join(out, "kpi_log"))
+    newest = log.groupBy("metric_date").agg(
+        F.max_by(F.struct(*[c for c in cols if c != "metric_date"], "deleted"), "batch_id").alias("r")
+    )
+    return newest.where(~F.col("r.deleted")).select("metric_date", *[F.col(f"r.{c}").alias(c) for c in cols[1:]])

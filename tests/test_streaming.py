@@ -128,7 +128,7 @@ def test_event_streams_equal_batch_after_restart(spark, sf001, scratch):
                                 os.path.join(scratch, "ck_dau")).awaitTermination()
         ingest.ingest_events_stream(spark, events, os.path.join(scratch, "ingest"),
                                     os.path.join(scratch, "ck_ingest")).awaitTermination()
-        monitor.start_kpi_refresh(spark, events, os.path.join(scratch, "refresh"),
+        monitor.start_kpi_refresh(spark, monitor.as_insert_changes(events), os.path.join(scratch, "refresh"),
                                   os.path.join(scratch, "ck_refresh")).awaitTermination()
 
     release(held[:2], live)
@@ -160,3 +160,36 @@ def test_compacted_log_applies_like_the_whole_log(spark, sf001):
     t = Tables(spark, sf001)
     compact = cdc.compact_changes(t.account_changes)
     assert compact.count() == compact.select("account_id").distinct().count()
+
+
+def test_kpi_refresh_follows_updates_and_deletes(spark, scratch):
+    from rows import event, table
+
+    ev_schema = table(spark, "user_events", []).schema
+
+    def img(e):
+        return tuple(e[c] for c in [f.name for f in ev_schema.fields])
+
+    change_schema = f"seq long, op string, before {ev_schema.simpleString()}, after {ev_schema.simpleString()}"
+    a = event(1, 1, "login", "2026-03-02 10:00:00", session="s1")
+    b = event(2, 2, "login", "2026-03-03 10:00:00", session="s2")  # the only event of 2026-03-03
+    c = event(3, 3, "purchase_completed", "2026-03-02 11:00:00", session="s3")
+    b_moved = event(2, 2, "login", "2026-03-02 12:00:00", session="s2")
+    live = os.path.join(scratch, "changes")
+    os.makedirs(live)
+    batches = [
+        [(10, "I", None, img(a)), (11, "I", None, img(b)), (12, "I", None, img(c))],
+        [(13, "U", img(b), img(b_moved))],           # moves the only 03-03 event to 03-02
+        [(14, "D", img(c), None), (14, "D", img(c), None)],  # delete, delivered twice
+    ]
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for i, rows in enumerate(batches):
+        write_into(spark.createDataFrame(rows, change_schema), live, f"b{i}")
+        stream = spark.readStream.schema(change_schema).parquet(live)
+        monitor.start_kpi_refresh(spark, stream, out, ckpt).awaitTermination()
+    got = {r.metric_date.isoformat(): r for r in monitor.read_daily_event_kpis(spark, out).collect()}
+    assert set(got) == {"2026-03-02"}  # 03-03 lost its only event
+    assert (got["2026-03-02"].login_users, got["2026-03-02"].converted_users) == (2, 0)
+    final = table(spark, "user_events", [a, b_moved])
+    want = monitor.daily_event_kpis(final).collect()
+    assert [tuple(r) for r in want] == [tuple(got["2026-03-02"])]
