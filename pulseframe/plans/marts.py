@@ -311,6 +311,38 @@ def active_users_by_segment(
     )
 
 
+def active_users_by(events_fact: DataFrame, dims: list[str]) -> DataFrame:
+    """Daily active users by any attributes of the event fact (region_id, device_type, os, ...).
+
+    Active events are login, payment_initiated and purchase_completed; a
+    customer counts once per group and day.
+    """
+    return (
+        events_fact.where(F.col("event_type").isin(*ACTIVE_EVENT_TYPES))
+        .groupBy("event_date", *dims)
+        .agg(F.count_distinct("customer_id").alias("active_users"))
+        .withColumnRenamed("event_date", "metric_date")
+    )
+
+
+def conversion_by(events_fact: DataFrame, dims: list[str], unit: str = "customer") -> DataFrame:
+    """Daily login-to-purchase conversion by attributes of the event fact, per customer or session.
+
+    Both sides are counted independently within each (day, group): units
+    with a login and units with a completed purchase.
+    """
+    key = {"customer": "customer_id", "session": "session_id"}[unit]
+    kind = F.col("event_type")
+    return (
+        events_fact.groupBy("event_date", *dims, key)
+        .agg(F.max(kind == "login").alias("login"), F.max(kind == "purchase_completed").alias("purchase"))
+        .groupBy("event_date", *dims)
+        .agg(count_if(F.col("login")).alias("login_units"), count_if(F.col("purchase")).alias("converted_units"))
+        .withColumn("conversion_rate_pct", pct("converted_units", "login_units"))
+        .withColumnRenamed("event_date", "metric_date")
+    )
+
+
 def conversion_by_merchant_category(user_events: DataFrame, merchants: DataFrame) -> DataFrame:
     """Per day and merchant category: sessions viewing it, sessions purchasing there, and the rate."""
     kind = event_kind()

@@ -209,3 +209,20 @@ def test_rows_without_a_key_are_rejected(spark):
     accepted, rejected = quality.split_events(ev)
     assert [r.event_id for r in accepted.collect()] == [5]
     assert [r.reasons for r in rejected.collect()] == [["missing_key"]]
+
+
+def test_generic_segment_operators_match_the_fixed_ones(spark, sf001):
+    t = Tables(spark, sf001)
+    fact = marts.build_fact_user_events(t.user_events, t.devices, t.customers)
+    by_os = {(r.metric_date, r.device_type, r.os): r.active_users
+             for r in marts.active_users_by(fact, ["device_type", "os"]).collect()}
+    daily = {r.metric_date: r.daily_active_users for r in kpis.daily_active_users(t.user_events).collect()}
+    assert {d for d, _, _ in by_os} == set(daily)
+    conv = {(r.metric_date, r.device_type, r.os): (r.login_units, r.converted_units)
+            for r in marts.conversion_by(fact, ["device_type", "os"]).collect()}
+    dev = {(r.metric_date, r.device_type, r.os): (r.login_users, r.converted_users)
+           for r in kpis.device_segmentation(t.user_events, t.devices, t.payments).collect()}
+    assert conv == dev
+    sess = {r.metric_date: (r.login_units, r.converted_units) for r in marts.conversion_by(fact, [], "session").collect()}
+    fun = {r.metric_date: (r.login_sessions, r.purchase_sessions) for r in kpis.funnel_daily(t.user_events).collect()}
+    assert sess == fun
