@@ -7,13 +7,13 @@ published version to a new one:
    still pending from earlier batches;
 2. per transaction, distinct rows are counted against txn_size; the cut is
    the smallest seq of any incomplete transaction;
-3. pending rows before the cut are merged into the replica, the highest seq
-   per key winning (deleted keys stay as tombstones, so an older change that
-   arrives late cannot revive them);
+3. pending rows before the cut are reduced to one row per changed key (the
+   highest seq wins; deleted keys stay as tombstones, so an older change that
+   arrives late cannot revive them) and written as the batch's delta;
 4. rows of transactions not wholly applied stay pending, so a transaction
    split across batches waits for the rest;
-5. the replica, the pending rows and the cut are written as version
-   `batch_id` and only then published.
+5. the pending rows and the cut are written as version `batch_id` and only
+   then published; readers combine the newest base with the deltas after it.
 
 Replaying a batch recomputes the same version from the same inputs, so
 replays are harmless, and a restart resumes from the checkpoint. Every
@@ -134,15 +134,28 @@ def _pending_after(rows: DataFrame, cut: int | None) -> DataFrame:
 
 
 class ReplicaStream:
-    """State layout under `out`: `state/` (versioned replica, pending rows, cut) and `history/`."""
+    """Replication state under `out`, versioned by batch id.
 
-    def __init__(self, spark: SparkSession, accounts: DataFrame, out: str):
+    * `state/base`: full replica versions (written at the first batch's
+      compaction, after a rebuild, and every `compact_every` batches);
+    * `state/delta/batch_id=<id>`: only the keys a batch changed, with
+      tombstones for removed rows;
+    * `state/pending`: change rows not yet applied, per version;
+    * `state/meta`: cut, highest applied seq, base version and deltas since it.
+
+    The current replica is the base plus the deltas after it, reduced per key
+    by the highest seq, so a batch writes what it changed, not the replica.
+    """
+
+    def __init__(self, spark: SparkSession, accounts: DataFrame, out: str, compact_every: int = 20):
         self.spark = spark
         self.accounts = accounts
         self.out = out
-        self.replica_dir = os.path.join(out, "state", "replica")
+        self.compact_every = compact_every
+        self.base_dir = os.path.join(out, "state", "base")
+        self.delta_dir = os.path.join(out, "state", "delta")
         self.pending_dir = os.path.join(out, "state", "pending")
-        self.cut_dir = os.path.join(out, "state", "cut")  # cut and highest applied seq
+        self.meta_dir = os.path.join(out, "state", "meta")
         self.history_dir = os.path.join(out, "history")
 
     def _history(self) -> DataFrame:
@@ -150,6 +163,25 @@ class ReplicaStream:
             self.spark.read.parquet(self.history_dir).select(*ENVELOPE_COLUMNS).dropDuplicates(["seq"])
         )
 
+    def _replica(self, base: str | None, deltas_after_base: int, version: str) -> DataFrame:
+        """Base replica plus the deltas written after it up to `version`, reduced per key."""
+        rows = (
+            snapshot_replica(self.accounts)
+            if base is None
+            else files.read_version(self.spark, self.base_dir, base)
+        ).select(*REPLICA_COLUMNS)
+        if deltas_after_base == 0:
+            return rows
+        batch = F.col("batch_id").cast("long")
+        deltas = self.spark.read.parquet(self.delta_dir).where(batch <= F.lit(int(version)))
+        if base is not None:
+            deltas = deltas.where(batch > F.lit(int(base)))
+        rows = rows.unionByName(deltas.select(*REPLICA_COLUMNS))
+        winner = F.max_by(F.struct(*REPLICA_COLUMNS[2:]), F.coalesce("last_seq", F.lit(-1).cast("long")))
+        return rows.groupBy("table_name", "row_key").agg(winner.alias("w")).select(
+            "table_name", "row_key", "w.*"
+        )
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         version = f"{batch_id:012d}"
@@ -161,17 +193,16 @@ class ReplicaStream:
             *ENVELOPE_COLUMNS
         )
 
-        prev = files.latest_version(spark, self.replica_dir, before=version)
+        prev = files.latest_version(spark, self.meta_dir, before=version)
         if prev is None:
-            replica = snapshot_replica(self.accounts)
             pending = new.limit(0).withColumn("applied", F.lit(False))
-            prev_applied = None
+            prev_applied, base, deltas = None, None, 0
         else:
-            replica = files.read_version(spark, self.replica_dir, prev)
             pending = files.read_version(spark, self.pending_dir, prev)
-            prev_applied = files.read_version(spark, self.cut_dir, prev).first()["max_applied"]
+            meta = files.read_version(spark, self.meta_dir, prev).first()
+            prev_applied, base, deltas = meta["max_applied"], meta["base"], meta["deltas"]
 
-        # The working set feeds the cut, the merge and the next pending rows: keep it.
+        # The working set feeds the cut, the changes to apply and the next pending rows: keep it.
         work = (
             pending.unionByName(new.withColumn("applied", F.lit(False)))
             .groupBy("seq")
@@ -182,34 +213,49 @@ class ReplicaStream:
         cut = transaction_cut(work)
         if cut is not None and prev_applied is not None and cut <= prev_applied:
             # A late transaction moved the cut behind changes already published:
-            # rebuild from the snapshot and the whole history.
+            # rebuild from the snapshot and the whole history, as a new base.
             history = self._history()
             cut = transaction_cut(history)
             to_apply = _before(history, cut)
-            replica = merge_replica(snapshot_replica(self.accounts), to_apply)
+            rebuilt = merge_replica(snapshot_replica(self.accounts), to_apply)
+            files.publish_version(rebuilt.select(*REPLICA_COLUMNS), self.base_dir, version)
             pending = _pending_after(history.withColumn("applied", F.lit(False)), cut)
             applied = to_apply.agg(F.max("seq")).first()[0]
+            base, deltas = version, 0
         else:
             to_apply = _before(work.where(~F.col("applied")), cut).select(*ENVELOPE_COLUMNS)
-            replica = merge_replica(replica, to_apply)
+            changed = merge_replica(snapshot_replica(self.accounts).limit(0), to_apply)
+            changed.select(*REPLICA_COLUMNS).write.mode("overwrite").parquet(
+                os.path.join(self.delta_dir, f"batch_id={version}")
+            )
+            deltas += 1
             pending = _pending_after(work, cut)
             top = to_apply.agg(F.max("seq")).first()[0]
             applied = max([v for v in (prev_applied, top) if v is not None], default=None)
+            if base is None or deltas >= self.compact_every:
+                # Fold the deltas into a new base so reads stay short.
+                compacted = self._replica(base, deltas, version)
+                files.publish_version(compacted.select(*REPLICA_COLUMNS), self.base_dir, version)
+                base, deltas = version, 0
 
-        files.publish_version(replica.select(*REPLICA_COLUMNS), self.replica_dir, version)
         files.publish_version(pending.select(*ENVELOPE_COLUMNS, "applied"), self.pending_dir, version)
         files.publish_version(
-            spark.createDataFrame([(cut, applied)], "cut long, max_applied long"), self.cut_dir, version
+            spark.createDataFrame(
+                [(cut, applied, base, deltas)], "cut long, max_applied long, base string, deltas int"
+            ),
+            self.meta_dir,
+            version,
         )
         work.unpersist()
 
     def result(self) -> DataFrame:
         """Present rows of both replicas: table_name, row_key, customer_id, amount, status, last_seq."""
-        version = files.latest_version(self.spark, self.replica_dir)
+        version = files.latest_version(self.spark, self.meta_dir)
         if version is None:  # no batch yet: the replica is the snapshot
             rep = snapshot_replica(self.accounts)
         else:
-            rep = files.read_version(self.spark, self.replica_dir, version)
+            meta = files.read_version(self.spark, self.meta_dir, version).first()
+            rep = self._replica(meta["base"], meta["deltas"], version)
         return rep.where(~F.col("deleted")).select(
             "table_name", "row_key", "customer_id", "amount", "status", "last_seq"
         )
@@ -225,6 +271,7 @@ def start_replication(
     checkpoint: str,
     redelivery: str = "7 days",
     available_now: bool = True,
+    compact_every: int = 20,
 ):
     """Start the replication stream over two streaming change logs; returns (query, state).
 
@@ -241,7 +288,7 @@ def start_replication(
         .dropDuplicatesWithinWatermark(["seq"])
         .drop("_ts")
     )
-    state = ReplicaStream(spark, accounts, out)
+    state = ReplicaStream(spark, accounts, out, compact_every)
     writer = changes.writeStream.foreachBatch(state.apply_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(), state

@@ -4,6 +4,7 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 
 from frames import assert_same_rows
 from pulseframe.jobs import DEFAULT_LOAD_START_SEQ
@@ -47,7 +48,8 @@ def release(files, live):
         shutil.copy(f, live)
 
 
-def test_replication_stream_survives_restart(spark, sf001, scratch):
+@pytest.mark.parametrize("compact_every", [20, 2])
+def test_replication_stream_survives_restart(spark, sf001, scratch, compact_every):
     t = Tables(spark, sf001)
     acc_live, acc_held = staged(t.path("account_changes"), scratch, "account_changes", 4)
     ord_live, ord_held = staged(t.path("order_changes"), scratch, "order_changes", 4)
@@ -58,7 +60,7 @@ def test_replication_stream_survives_restart(spark, sf001, scratch):
             spark, t.accounts,
             stream_table(spark, acc_live, "account_changes", max_files_per_trigger=1),
             stream_table(spark, ord_live, "order_changes", max_files_per_trigger=1),
-            DEFAULT_LOAD_START_SEQ, out, ckpt)
+            DEFAULT_LOAD_START_SEQ, out, ckpt, compact_every=compact_every)
         q.awaitTermination()
         return state
 
