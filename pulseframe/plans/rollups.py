@@ -161,19 +161,27 @@ _AGGREGATES = {"sum": F.sum, "avg": F.avg, "average": F.avg, "min": F.min, "max"
 _GRAINS = {"day": "1 day", "minute": "1 minute", "hour": "1 hour"}
 
 
+def default_aggregate(column: str) -> str:
+    """The aggregate a visual uses when none is chosen: rates, shares and latencies average, counts add."""
+    return "avg" if column.endswith(("_pct", "_ms", "_sec", "_rate")) else "sum"
+
+
 def aggregate_dataset(
     df: DataFrame,
     dimensions: list[str],
-    measures: dict[str, str | list[str]],
+    measures: dict[str, str | list[str]] | list[str],
     grain: str | None = "day",
     time_col: str = "event_ts",
 ) -> DataFrame:
     """Generic dashboard visual: measures aggregated by dimensions at a time grain.
 
     `measures` maps a column to one aggregate or a list of them (sum, avg,
-    min, max). Output columns are named `<agg>_<column>`; the time bucket is
+    min, max); a plain list of columns takes each column's default aggregate.
+    Output columns are named `<agg>_<column>`; the time bucket is
     `period_start` (TIMESTAMP_NTZ) unless `grain` is None.
     """
+    if not isinstance(measures, dict):
+        measures = {m: default_aggregate(m) for m in measures}
     keys = []
     if grain is not None:
         keys.append(F.window(F.col(time_col), _GRAINS[grain]).start.alias("period_start"))

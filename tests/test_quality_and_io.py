@@ -226,3 +226,14 @@ def test_generic_segment_operators_match_the_fixed_ones(spark, sf001):
     sess = {r.metric_date: (r.login_units, r.converted_units) for r in marts.conversion_by(fact, [], "session").collect()}
     fun = {r.metric_date: (r.login_sessions, r.purchase_sessions) for r in kpis.funnel_daily(t.user_events).collect()}
     assert sess == fun
+
+
+def test_aggregate_dataset_defaults(spark, sf001):
+    from pulseframe.plans import rollups
+
+    rate = kpis.payment_success_rate(Tables(spark, sf001).payments).withColumn(
+        "event_ts", F.col("metric_date").cast("timestamp_ntz"))
+    out = rollups.aggregate_dataset(rate, [], ["payment_attempts", "success_rate_pct"], grain=None)
+    assert out.columns == ["sum_payment_attempts", "avg_success_rate_pct"]
+    row = out.first()
+    assert row.sum_payment_attempts == Tables(spark, sf001).payments.count()
