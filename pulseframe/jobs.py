@@ -510,32 +510,41 @@ def evaluate_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_user_events(spark: SparkSession, root: str) -> DataFrame:
-    """Writes cleaned events by event date and rejects with reasons; returns the accepted events."""
-    accepted, rejected = quality.split_events(Tables(spark, root).user_events)
+    """Writes cleaned events and rejects with reasons in one pass; returns the accepted events.
+
+    Accepted rows land under `events/status=accepted`, rejected ones under
+    `events/status=rejected`, both by event date; counts per reason go to
+    `rejected_counts`.
+    """
+    events = Tables(spark, root).user_events
+    checked = quality.event_reasons(events.dropDuplicates(["event_id"])).withColumn(
+        "event_date", F.to_date("event_ts"))
     out = job_dir(spark, "ingest_user_events", fresh=True)
-    clean = files.write_table(accepted, f"{out}/events", ["event_date"])
-    files.write_table(rejected, f"{out}/quarantine")
-    spark.read.parquet(f"{out}/quarantine").select(F.explode("reasons").alias("reason")).groupBy(
-        "reason").count().write.mode("overwrite").parquet(f"{out}/rejected_counts")
-    return clean
+    accepted_dir, rejected_dir = quality.write_checked(checked, f"{out}/events", "event_date")
+    rejected = spark.read.parquet(rejected_dir)
+    rejected.select(F.explode("reasons").alias("reason")).groupBy("reason").count().write.mode(
+        "overwrite").parquet(f"{out}/rejected_counts")
+    columns = [c for c in events.columns] + ["event_date"]
+    return spark.read.parquet(accepted_dir).select(*columns)
 
 
 def ingest_payments(spark: SparkSession, root: str) -> DataFrame:
     """Writes cleaned payments by payment date and rejects with reasons; returns the accepted."""
-    accepted, rejected = quality.split_payments(Tables(spark, root).payments)
+    payments = Tables(spark, root).payments
+    checked = quality.payment_reasons(payments).withColumn("payment_date", F.to_date("event_ts"))
     out = job_dir(spark, "ingest_payments", fresh=True)
-    clean = files.write_table(accepted, f"{out}/payments", ["payment_date"])
-    files.write_table(rejected, f"{out}/quarantine")
-    return clean
+    accepted_dir, _ = quality.write_checked(checked, f"{out}/payments", "payment_date")
+    return spark.read.parquet(accepted_dir).select(*payments.columns, "payment_date")
 
 
 def quarantine_records(spark: SparkSession, root: str) -> DataFrame:
     """Writes valid and rejected event rows separately; returns rejects per reason."""
-    accepted, rejected = quality.split_events(Tables(spark, root).user_events)
+    events = Tables(spark, root).user_events
+    checked = quality.event_reasons(events.dropDuplicates(["event_id"])).withColumn(
+        "event_date", F.to_date("event_ts"))
     out = job_dir(spark, "quarantine_records", fresh=True)
-    files.write_table(accepted, f"{out}/valid")
-    rejected = files.write_table(rejected, f"{out}/rejected")
-    return quality.rejection_summary(rejected, "event_id")
+    _, rejected_dir = quality.write_checked(checked, f"{out}/events", "event_date")
+    return quality.rejection_summary(spark.read.parquet(rejected_dir), "event_id")
 
 
 # ------------------------------------------------------------------ sources and sinks
