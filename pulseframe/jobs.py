@@ -610,22 +610,15 @@ def generate_tables(spark: SparkSession, root: str) -> DataFrame:
     devices and txns, so the generated seed grows with the data it mirrors.
     """
     t = Tables(spark, root)
-    sizes = t.customers.agg(F.count(F.lit(1))).first()[0], t.merchants.agg(
-        F.count(F.lit(1))).first()[0], t.devices.agg(F.count(F.lit(1))).first()[0], t.txns.agg(
-        F.count(F.lit(1))).first()[0]
+    sizes = [t.get(name).count() for name in ("customers", "merchants", "devices", "txns")]
     tables = generate.generate_tables(
         spark, as_of(spark), customers=max(sizes[0], 1), merchants=max(sizes[1], 1),
         devices=sizes[2], transactions=sizes[3])
     tables.update(generate.generate_ledger(spark, as_of(spark), customers=max(sizes[0], 1),
                                            orders=sizes[3]))
     out = job_dir(spark, "generated", fresh=True)
-    result = None
-    for name, df in tables.items():
-        written = files.write_table(df, f"{out}/{name}")
-        c = written.agg(F.count(F.lit(1)).alias("rows_written")).select(
-            F.lit(name).alias("table_name"), "rows_written")
-        result = c if result is None else result.unionByName(c)
-    return result
+    counts = [(name, files.write_counted(df, f"{out}/{name}")) for name, df in tables.items()]
+    return spark.createDataFrame(counts, "table_name string, rows_written long")
 
 
 def derive_payments(spark: SparkSession, root: str) -> DataFrame:
