@@ -185,15 +185,8 @@ def build_dimensions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     dims = marts.build_dimensions(t.customers, t.devices, t.regions, t.merchants)
     out = job_dir(spark, "dimensions")
-    counts = []
-    for name, df in dims.items():
-        written = files.write_table(df, f"{out}/{name}")
-        counts.append(written.agg(F.count(F.lit(1)).alias("rows_written")).select(
-            F.lit(name).alias("table_name"), "rows_written"))
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    counts = [(name, files.write_counted(df, f"{out}/{name}")) for name, df in dims.items()]
+    return spark.createDataFrame(counts, "table_name string, rows_written long")
 
 
 def build_fact_payments(spark: SparkSession, root: str) -> DataFrame:
