@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, language, repeats, simhash
+from . import decontaminate, language, mixing, neighbours, privacy, repeats, simhash
+from .tables import stored
 
 SHINGLE_WORDS = 4
 MOST_BITS = 4
@@ -44,3 +45,49 @@ def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     marked = decontaminate.contained_items(docs, table(spark, folder, "benchmark"))
     return marked.select("doc_id", F.inline("items"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, count=20)
+
+
+def alternating_curriculum(sources: list) -> dict[str | None, mixing.Schedule]:
+    """Weights 5, 2, 1 in turn; every other source fades out over the training time, the rest fade in."""
+    out = {}
+    for n, source in enumerate(sources):
+        weight = (5, 2, 1)[n % 3]
+        first, last = (1.5, 0.5) if n % 2 == 0 else (0.5, 1.5)
+        out[source] = [(0.0, first * weight), (1.0, last * weight)]
+    return out
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document the training mix takes, in order of first use; unused documents come last."""
+    docs = table(spark, folder, "documents")
+    sizes = stored(docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("words")), "sizes")
+    mixed = stored(mixing.mix(sizes, alternating_curriculum, F.col("words")), "mix")
+    first = F.coalesce(F.try_element_at("positions", F.lit(1)), F.lit(2.0))
+    return (
+        mixed.select("doc_id", "size", "source_size", "target", "taken", first.alias("first"))
+        .repartitionByRange("first")
+        .sortWithinPartitions("first")
+        .drop("first")
+    )
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document, and of the words that reveal it."""
+    marked = privacy.personal_spans(table(spark, folder, "documents").select("doc_id", "text"))
+    names = F.array(*(F.lit(k) for k in privacy.KINDS))
+
+    def written(spans: Column) -> Column:
+        places = F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"]))
+        return F.array_join(places, ",")
+
+    base = F.filter("spans", lambda s: s["kind"] < 4)
+    counts = [
+        F.size(F.array_remove(F.transform("spans", lambda s: s["kind"] == F.lit(n)), False)).cast("bigint").alias(f"n_{kind}")
+        for n, kind in enumerate(privacy.KINDS[:4])
+    ]
+    return marked.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
