@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, language, mixing, neighbours, privacy, repeats, simhash
+from pulseframe.session import job_dir
+
+from . import decontaminate, language, mixing, neighbours, page_text, privacy, repeats, simhash, warc
 from .tables import stored
 
 SHINGLE_WORDS = 4
@@ -91,3 +93,17 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         for n, kind in enumerate(privacy.KINDS[:4])
     ]
     return marked.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC files and list what the archives hold for each."""
+    archive = job_dir(spark, "llm-archive", fresh=True)
+    warc.write(table(spark, folder, "pages"), archive)
+    return warc.captures(warc.read(spark, archive)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible text of every page, laid out as a browser shows it."""
+    return table(spark, folder, "pages").select("page_id", "url", page_text.visible_text("html").alias("text"))
