@@ -1,19 +1,21 @@
 """Removing passages that stand in more than one place, by seed and extend.
 
-Seeds are winnowed anchors: of the hashes of `SEED` consecutive words inside
-any window, the smallest is always an anchor, so a repeated window holds a
-repeated anchor. Anchors that occur twice are extended both ways to every full
-window around them; windows are then joined on the hash of all their words.
-A document's overlapping repeated windows together are its maximal repeats.
-
-Only anchors (about a tenth of the words) and the windows around repeated
-anchors are shuffled, never pairs of documents.
+Seeds are winnowed anchors: of the hashes of some consecutive words inside any
+window, the smallest is an anchor, so a repeated window holds a repeated
+anchor. An anchor that occurs twice is extended both ways to the stretch of all
+windows that share it. A stretch that occurs twice is repeated as a whole; that
+settles the inside of long copies. Only where one of an anchor's stretches
+differs from all others, at the ends of copies, are its windows compared one
+by one. A document's overlapping repeats together are its maximal repeats.
+
+Never are pairs of documents formed. What is shuffled is an anchor for about
+every tenth word, and windows only at the ends of copies.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .tables import free_name, key_filter, may_hold, stored
-from .words import passage_hashes, sliding, word_hashes, word_spans
+from .words import passage_hashes, range_hashes, sliding, word_hashes, word_spans
+
+
+ROWS_A_BATCH = 50_000
 
 
 def _seed_words(window: int) -> int:
@@ -39,46 +44,84 @@ def seeds(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     return runs[sliding(padded, width, np.maximum) == runs], least
 
 
+def stretches(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with the same smallest seed: that seed, the first window and the number of windows."""
+    least = seeds(words, window)[1]
+    first = np.flatnonzero(np.append(True, least[1:] != least[:-1])) if len(least) else np.empty(0, np.int64)
+    return least[first], first, np.diff(np.append(first, len(least)))
+
+
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """(text_key, starts): for every text with repeated windows, the word positions where they begin.
+    """(text_key, repeats): for texts with repeated windows, an array of (start, windows).
 
-    A window is repeated if its words also start anywhere else, in another
-    row or in the same one. text_key is a 64-bit hash of the text, so copies
-    of a text share a row. Words and windows are compared by 64-bit hashes.
+    `start` is the word where a row of `windows` repeated windows begins. A
+    window is repeated if its words also start anywhere else, in another row or
+    in the same one. text_key is a 64-bit hash of the text, so copies of a text
+    share a row. Passages are compared by 64-bit hashes of their words.
     """
+    share = docs.sparkSession.sparkContext.broadcast
+    texts = docs.where("text is not null").select(F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("text_key"))
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text in batch.column(0):
-                found = seeds(word_hashes(text.as_py()), window)[0]
-                if len(found):
-                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["anchor"])
+    def anchors(text: bytes, key: int) -> list[np.ndarray]:
+        return [seeds(word_hashes(text), window)[0]]
 
-    texts = docs.where("text is not null").select(F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("text_key"))
-    twice = texts.select("text").mapInArrow(anchors, "anchor bigint").groupBy("anchor").count().where("count > 1")
-    bitmap = docs.sparkSession.sparkContext.broadcast(key_filter(twice.select("anchor")))
+    twice = _found(texts, anchors, "anchor").groupBy("anchor").count().where("count > 1")
+    known = share(key_filter(twice.select("anchor")))
+
+    def extended(text: bytes, key: int) -> list[np.ndarray]:
+        words = word_hashes(text)
+        anchor, first, count = stretches(words, window)
+        there = may_hold(known.value, anchor)
+        anchor, first, count = anchor[there], first[there], count[there]
+        passage = range_hashes(words, first, first + count - 1 + window)
+        return [passage, anchor, np.full(len(first), key), first, count]
 
-    def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    long = stored(_found(texts, extended, "passage", "anchor", "text_key", "start", "windows"), "stretches")
+    counted = long.groupBy("passage").agg(F.count(F.lit(1)).alias("places"), F.min("anchor").alias("anchor"))
+    counted = stored(counted, "counted")
+    unsettled = share(key_filter(counted.where("places = 1").select("anchor")))
+
+    def one_by_one(text: bytes, key: int) -> list[np.ndarray]:
+        words = word_hashes(text)
+        least = seeds(words, window)[1]
+        first = np.flatnonzero(may_hold(known.value, least) & may_hold(unsettled.value, least))
+        return [range_hashes(words, first, first + window), np.full(len(first), key), first]
+
+    single = stored(_found(texts, one_by_one, "passage", "text_key", "start"), "windows")
+    again = single.groupBy("passage").count().where("count > 1").select("passage")
+    found = long.join(counted.where("places > 1").select("passage"), "passage").select("text_key", "start", "windows")
+    found = found.unionByName(single.join(again, "passage").select("text_key", "start", F.lit(1).cast("bigint").alias("windows")))
+    return found.groupBy("text_key").agg(F.collect_set(F.struct("start", "windows")).alias("repeats"))
+
+
+def _found(texts: DataFrame, search: Callable[[bytes, int], list[np.ndarray]], *names: str) -> DataFrame:
+    """What `search` finds in each text (given with its key): bigint columns `names`, any number of rows a text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, key in zip(batch.column(0), batch.column(1)):
-                words = word_hashes(text.as_py())
-                starts = np.flatnonzero(may_hold(bitmap.value, seeds(words, window)[1]))
-                if len(starts):
-                    hashes = passage_hashes(words, window)[starts].view(np.int64)
-                    columns = [pa.array(hashes), pa.array(np.full(len(starts), key.as_py())), pa.array(starts.astype(np.int32))]
-                    yield pa.RecordBatch.from_arrays(columns, names=["passage", "text_key", "start"])
+            waiting, rows = [], 0
+            for text, key in zip(*batch.columns):
+                waiting.append(search(text.as_py(), key.as_py()))
+                rows += len(waiting[-1][0])
+                if rows > ROWS_A_BATCH:
+                    yield _joined(waiting, names)
+                    waiting, rows = [], 0
+            if rows:
+                yield _joined(waiting, names)
+
+    return texts.mapInArrow(run, ", ".join(f"{n} bigint" for n in names))
+
 
-    windows = stored(texts.mapInArrow(extended, "passage bigint, text_key bigint, start int"), "windows")
-    repeated = windows.groupBy("passage").count().where("count > 1").select("passage")
-    return windows.join(repeated, "passage").groupBy("text_key").agg(F.collect_set("start").alias("starts"))
+def _joined(found: list[list[np.ndarray]], names: tuple[str, ...]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).view(np.int64)) for c in zip(*found)], names=names)
 
 
-def cut(text: bytes, starts: np.ndarray, window: int) -> tuple[int, np.ndarray, bytes]:
-    """Number of words, positions of those in no window that begins at `starts`, and these joined by one space."""
+def cut(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[int, np.ndarray, bytes]:
+    """Number of words, positions of those in no range from `starts` to `ends`, and these joined by one space."""
     first, last = word_spans(np.frombuffer(text, np.uint8))
     edges = np.zeros(len(first) + 1, np.int64)
     np.add.at(edges, starts, 1)
-    np.add.at(edges, np.minimum(starts + window, len(first)), -1)
+    np.add.at(edges, ends, -1)
     left = np.flatnonzero(np.cumsum(edges[:-1]) == 0)
     if len(left) == len(first):
         return len(first), left, b" ".join(text.split())
@@ -101,14 +144,14 @@ def without_repeats(docs: DataFrame, window: int = 35, digest_only: bool = False
     def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, starts in zip(batch.column(1), batch.column(2)):
-                at = np.array(starts.as_py() or [], np.int64)
-                words, left, kept = cut(text.as_py(), at, window)
+            for text, starts, counts in zip(*batch.columns[1:]):
+                first, count = (np.array(x.as_py() or [], np.int64) for x in (starts, counts))
+                words, left, kept = cut(text.as_py(), first, first + count - 1 + window)
                 out.append((words, words - len(left), hashlib.sha256(kept).hexdigest() if digest_only else kept.decode()))
             if out:
                 columns = [batch.column(0), *(pa.array(list(c)) for c in zip(*out))]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_removed", last])
 
-    return joined.select("doc_id", F.col("text").cast("binary").alias("text"), "starts").mapInArrow(
+    return joined.select("doc_id", F.col("text").cast("binary").alias("text"), "repeats.start", "repeats.windows").mapInArrow(
         rest, f"doc_id {dict(docs.dtypes)['doc_id']}, n_words bigint, n_removed bigint, {last} string"
     )

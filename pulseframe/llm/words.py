@@ -63,15 +63,18 @@ def word_hashes(text: bytes) -> np.ndarray:
     return out
 
 
-def passage_hashes(words: np.ndarray, n: int) -> np.ndarray:
-    """A 64-bit hash of every run of `n` consecutive words, by its first word; empty if there are fewer."""
-    count = len(words) - n + 1
-    if count <= 0:
-        return np.empty(0, np.uint64)
+def range_hashes(words: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the words from `first` up to `end` (exclusive), for arrays of positions."""
     up, down = _power_tables(len(words) + 1)
     sums = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(words * up[: len(words)], out=sums[1:])
-    return mix((sums[n:] - sums[:-n]) * down[:count])
+    return mix((sums[end] - sums[first]) * down[first])
+
+
+def passage_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """A 64-bit hash of every run of `n` consecutive words, by its first word; empty if there are fewer."""
+    first = np.arange(max(0, len(words) - n + 1))
+    return range_hashes(words, first, first + n)
 
 
 def sliding(values: np.ndarray, width: int, pick=np.minimum) -> np.ndarray:
