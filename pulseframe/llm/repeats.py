@@ -4,9 +4,9 @@ Seeds are winnowed anchors: of the hashes of some consecutive words inside any
 window, the smallest is an anchor, so a repeated window holds a repeated
 anchor. An anchor that occurs twice is extended both ways to the stretch of all
 windows that share it. A stretch that occurs twice is repeated as a whole; that
-settles the inside of long copies. Only where one of an anchor's stretches
-differs from all others, at the ends of copies, are its windows compared one
-by one. A document's overlapping repeats together are its maximal repeats.
+settles the inside of long copies. A stretch that differs from all others, as
+at the ends of copies, is compared window by window with one example of every
+other stretch around the same anchor. A document's overlapping repeats together are its maximal repeats.
 
 Never are pairs of documents formed. What is shuffled is an anchor for about
 every tenth word, and windows only at the ends of copies.
@@ -27,6 +27,7 @@ from .words import passage_hashes, range_hashes, sliding, word_hashes, word_span
 
 
 ROWS_A_BATCH = 50_000
+SPOT_SHIFT = 40  # leaves a word's position in the upper bits, which key filters go by
 
 
 def _seed_words(window: int) -> int:
@@ -77,14 +78,21 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         return [passage, anchor, np.full(len(first), key), first, count]
 
     long = stored(_found(texts, extended, "passage", "anchor", "text_key", "start", "windows"), "stretches")
-    counted = long.groupBy("passage").agg(F.count(F.lit(1)).alias("places"), F.min("anchor").alias("anchor"))
+    spot = F.col("text_key").bitwiseXOR(F.shiftleft("start", SPOT_SHIFT))
+    counted = long.groupBy("passage").agg(
+        F.count(F.lit(1)).alias("places"), F.min("anchor").alias("anchor"), F.min(spot).alias("spot")
+    )
     counted = stored(counted, "counted")
-    unsettled = share(key_filter(counted.where("places = 1").select("anchor")))
+    unsettled = counted.where("places = 1").select("anchor").distinct()
+    compared = share(key_filter(counted.join(unsettled, "anchor", "left_semi").select("spot")))
 
     def one_by_one(text: bytes, key: int) -> list[np.ndarray]:
         words = word_hashes(text)
-        least = seeds(words, window)[1]
-        first = np.flatnonzero(may_hold(known.value, least) & may_hold(unsettled.value, least))
+        anchor, first, count = stretches(words, window)
+        spots = np.uint64(key % 2**64) ^ (first.astype(np.uint64) << np.uint64(SPOT_SHIFT))
+        there = may_hold(known.value, anchor) & may_hold(compared.value, spots)
+        first, count = first[there], count[there]
+        first = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
         return [range_hashes(words, first, first + window), np.full(len(first), key), first]
 
     single = stored(_found(texts, one_by_one, "passage", "text_key", "start"), "windows")
