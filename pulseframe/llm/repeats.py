@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import free_name, key_filter, may_hold, stored
+from .tables import among, free_name, key_filter, may_hold, stored
 from .words import passage_hashes, range_hashes, sliding, word_hashes, word_spans
 
 
@@ -31,7 +31,7 @@ SPOT_SHIFT = 40  # leaves a word's position in the upper bits, which key filters
 
 
 def _seed_words(window: int) -> int:
-    return max(1, window // 2 - 1)
+    return max(1, window * 2 // 3)
 
 
 def seeds(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +96,8 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         return [range_hashes(words, first, first + window), np.full(len(first), key), first]
 
     single = stored(_found(texts, one_by_one, "passage", "text_key", "start"), "windows")
-    again = single.groupBy("passage").count().where("count > 1").select("passage")
+    again = stored(single.groupBy("passage").count().where("count > 1").select("passage"), "again")
+    single = single.where(among(key_filter(again), single["passage"]))
     found = long.join(counted.where("places > 1").select("passage"), "passage").select("text_key", "start", "windows")
     found = found.unionByName(single.join(again, "passage").select("text_key", "start", F.lit(1).cast("bigint").alias("windows")))
     return found.groupBy("text_key").agg(F.collect_set(F.struct("start", "windows")).alias("repeats"))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseframe.session import job_dir
@@ -52,3 +53,14 @@ def may_hold(bitmap: np.ndarray, keys: np.ndarray, bits: int = FILTER_BITS) -> n
     """For every unsigned 64-bit key, whether its bit in the bitmap of `key_filter` is set."""
     place = keys >> np.uint64(64 - bits)
     return (bitmap[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def among(bitmap: np.ndarray, key: Column) -> Column:
+    """Condition that drops most rows whose bigint `key` is not in the bitmap, ahead of a join that drops the rest."""
+    shared = SparkSession.active().sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def held(keys: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(shared.value, keys.to_numpy(np.int64).view(np.uint64)))
+
+    return held(key)
