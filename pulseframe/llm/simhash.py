@@ -162,6 +162,9 @@ def fingerprint_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFram
         .agg(F.collect_list("print").alias("prints"))
         .where(F.size("prints") > 1)
     )
+    # Most small groups share a key by chance; comparing them here spares the trip to Python.
+    close = F.exists("prints", lambda a: F.exists("prints", lambda b: (a < b) & (F.bit_count(a.bitwiseXOR(b)) <= most_bits)))
+    shared = shared.where((F.size("prints") > 8) | close)
     return shared.select(F.inline(linked("prints"))).distinct()
 
 
