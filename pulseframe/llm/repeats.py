@@ -9,7 +9,7 @@ at the ends of copies, is compared window by window with one example of every
 other stretch around the same anchor. A document's overlapping repeats together are its maximal repeats.
 
 Never are pairs of documents formed. What is shuffled is an anchor for about
-every tenth word, and windows only at the ends of copies.
+every seventh word, and windows only at the ends of copies.
 """
 
 from __future__ import annotations
@@ -84,7 +84,8 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     )
     counted = stored(counted, "counted")
     unsettled = counted.where("places = 1").select("anchor").distinct()
-    compared = share(key_filter(counted.join(unsettled, "anchor", "left_semi").select("spot")))
+    examples = counted.where("places > 1").join(unsettled, "anchor", "left_semi").select("spot")
+    compared = share(key_filter(counted.where("places = 1").select("spot").unionByName(examples)))
 
     def one_by_one(text: bytes, key: int) -> list[np.ndarray]:
         words = word_hashes(text)
