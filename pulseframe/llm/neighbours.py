@@ -21,7 +21,7 @@ from .tables import stored
 
 SAMPLE = 20_000
 BRANCHES = 8
-LEAF_SAMPLE = 100  # sample vectors in a leaf, at most
+LEAF_SAMPLE = 400  # sample vectors in a leaf, at most
 VECTORS_A_BLOCK = 4096
 QUERIES_A_BLOCK = 1024
 
@@ -87,29 +87,32 @@ def _k_means(rows: np.ndarray, rng: np.random.Generator, steps: int = 8) -> tupl
     return own, centres[used]
 
 
-def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Inner products in double precision, added up in order of component: equal vectors score exactly alike."""
-    out = np.zeros((len(queries), len(vectors)))
-    for a, b in zip(queries.T, vectors.T):
-        out += a[:, None] * b
-    return out
-
+def nearest_among(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, count: int, own: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Query position, vector position and inner product of the `count` nearest of each query, but for its own id.
 
-def best(scores: np.ndarray, count: int) -> np.ndarray:
-    """Positions of the `count` largest scores, largest first, ties in order of position."""
-    if len(scores) > count:
-        among = np.flatnonzero(scores >= np.partition(scores, -count)[-count])
-    else:
-        among = np.arange(len(scores))
-    return among[np.argsort(-scores[among], kind="stable")[:count]]
+    A matrix product finds those that can be among them. Their scores are then
+    added up in order of component in double precision, so that equal vectors
+    score exactly alike and ties go to the smaller id.
+    """
+    rough = queries @ vectors.T
+    rough[own[:, None] == ids] = -np.inf
+    last = np.partition(rough, -count, axis=1)[:, -count] if len(ids) > count else np.full(len(queries), -np.inf)
+    slack = 1e-9 * (1 + np.abs(np.where(np.isfinite(last), last, 0)))
+    query, vector = np.nonzero((rough >= (last - slack)[:, None]) & np.isfinite(rough))
+    scores = np.zeros(len(query))
+    for a, b in zip(queries.T, vectors.T):
+        scores += a[query] * b[vector]
+    order = np.lexsort((ids[vector], -scores, query))
+    query, vector, scores = query[order], vector[order], scores[order]
+    top = np.arange(len(query)) - np.searchsorted(query, query) < count
+    return query[top], vector[top], scores[top]
 
 
 def calibrated_visits(tree: Tree, sample: np.ndarray, count: int, recall: float, trials: int = 200) -> int:
     """Leaves to visit so that sample vectors find `recall` of their `count` nearest in the sample."""
-    leaf, queries = tree.leaf_of(sample), sample[:trials]
-    scores = products(queries, sample)
-    scores[np.arange(len(queries)), np.arange(len(queries))] = -np.inf
-    truth = [leaf[best(row, min(count, len(sample) - 1))] for row in scores]
+    leaf, queries, ids = tree.leaf_of(sample), sample[:trials], np.arange(len(sample))
+    query, found, _ = nearest_among(queries, sample, ids, count, ids[: len(queries)])
+    truth = [leaf[found[query == n]] for n in range(len(queries))]
     order = [tree.visits(q, tree.leaves) for q in queries]
     leaves = 1
     while leaves < tree.leaves:
@@ -135,7 +138,7 @@ def _each(blocks: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1))
 
 
-def nearest(vectors: DataFrame, is_query: Column, count: int = 20, recall: float = 0.97) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, count: int = 20, recall: float = 0.95) -> DataFrame:
     """The `count` nearest other vectors of each query: query_id, rank (from 1), vec_id, score.
 
     `vectors` has vec_id and embedding; `is_query` is a condition on them.
@@ -178,18 +181,14 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, recall: float
     )
 
     def compare(queries: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
         if len(queries) and len(found):
-            found = found.sort_values("vec_id")
             ids, against = found["vec_id"].to_numpy(), np.stack(found["embedding"])
-            for i in range(0, len(queries), 64):
-                some = queries.iloc[i : i + 64]
-                for query, scores in zip(some["query_id"], products(np.stack(some["embedding"]), against)):
-                    scores[ids == query] = -np.inf
-                    top = best(scores, count)
-                    top = top[ids[top] != query]
-                    out.append(pd.DataFrame({"query_id": query, "vec_id": ids[top], "score": scores[top]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            for i in range(0, len(queries), 128):
+                own = queries["query_id"].to_numpy()[i : i + 128]
+                query, vector, score = nearest_among(np.stack(queries["embedding"][i : i + 128]), against, ids, count, own)
+                out.append(pd.DataFrame({"query_id": own[query], "vec_id": ids[vector], "score": score}))
+        return pd.concat(out[1:] or out)
 
     keys = ("leaf", "part", "turn")
     compared = asked.groupBy(*keys).cogroup(filed.groupBy(*keys)).applyInPandas(compare, result)
