@@ -16,6 +16,7 @@ for and can be changed per session:
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -375,13 +376,17 @@ def compact_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def post_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Appends TXN orders to the orders table and writes the debited accounts."""
+    """Appends TXN orders to the folder's orders table and writes the debited accounts.
+
+    The orders table is kept between runs; orders that it already holds are not appended again.
+    """
     t = Tables(spark, root)
     orders = replication.txn_orders(t.order_changes)
-    out = job_dir(spark, "post_orders", fresh=True)
-    orders.drop("seq").write.mode("append").parquet(f"{out}/orders")
-    posted = replication.post_orders(t.accounts, spark.read.parquet(f"{out}/orders"))
-    return files.write_table(posted, f"{out}/accounts_debited")
+    table = f"{job_dir(spark, 'orders')}/{hashlib.sha256(root.encode()).hexdigest()[:16]}"
+    held = files.read_if_any(spark, table, orders.schema)
+    orders.join(held.select("seq"), "seq", "left_anti").select(*orders.columns).write.mode("append").parquet(table)
+    posted = replication.post_orders(t.accounts, spark.read.schema(orders.schema).parquet(table).drop("seq"))
+    return files.write_table(posted, f"{job_dir(spark, 'post_orders', fresh=True)}/accounts_debited")
 
 
 def verify_posting(spark: SparkSession, root: str) -> DataFrame:
@@ -470,33 +475,25 @@ def freshness_sla(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile(spark: SparkSession, root: str) -> DataFrame:
-    """Loads txns and payments as replicas, then compares each replica with its source."""
+    """Compares txns and payments with the copies read at the target, `facts_copy`."""
     t = Tables(spark, root)
-    out = job_dir(spark, "reconcile", fresh=True)
+    copies = spark.read.parquet(t.path("facts_copy"))
     results = None
     for name, amount, status in (("txns", "amount", "transaction_status"),
                                  ("payments", None, "payment_status")):
-        replica = files.write_table(t.get(name), f"{out}/{name}")
+        image = name[:-1]
+        replica = copies.where(F.col(image).isNotNull()).select(f"{image}.*")
         r = health.reconcile(t.get(name), replica, SOURCE_NAMES.get(name, name), amount, status)
         results = r if results is None else results.unionByName(r)
     return results
 
 
 def evaluate_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """The five alert rules over change clocks, freshness, reconciliation and rejected rows."""
-    t = Tables(spark, root)
-    fresh = kpis.freshness(t.user_events, t.txns, t.payments, as_of(spark))
-    _, rejected_events = quality.split_events(t.user_events)
-    _, rejected_payments = quality.split_payments(t.payments)
-    rejected = rejected_events.select("reasons").unionByName(rejected_payments.select("reasons"))
-    # Reconcile the source with the replica the full load wrote, when there is one.
-    replica_path = job_dir(spark, "replica") + "/txns"
-    try:
-        replica = scan_table(spark, replica_path, "txns")  # raises if no replica was loaded
-        mismatches = health.reconcile(t.txns, replica, "transactions", "amount", "transaction_status")
-    except AnalysisException:
-        mismatches = spark.createDataFrame([], "check string")
-    return health.evaluate_alerts(_change_clocks(t), fresh, mismatches, rejected, as_of(spark))
+    """The five alert rules over task reports, change clocks, freshness, target copies and rejected events."""
+    t = Tables(spark, root)
+    return health.evaluate_alerts(
+        spark.read.parquet(t.path("task_reports")), _change_clocks(t), t.user_events, t.txns, t.payments,
+        spark.read.parquet(t.path("facts_copy")), as_of(spark))
 
 
 # ---------------------------------------------------------------- data quality
@@ -510,15 +507,14 @@ def ingest_user_events(spark: SparkSession, root: str) -> DataFrame:
     `rejected_counts`.
     """
     events = Tables(spark, root).user_events
-    checked = quality.event_reasons(events.dropDuplicates(["event_id"])).withColumn(
+    checked = quality.event_reasons(quality.drop_repeats(events, "event_id")).withColumn(
         "event_date", F.to_date("event_ts"))
     out = job_dir(spark, "ingest_user_events", fresh=True)
-    accepted_dir, rejected_dir = quality.write_checked(checked, f"{out}/events", "event_date")
-    rejected = spark.read.parquet(rejected_dir)
+    accepted, rejected = quality.write_checked(checked, f"{out}/events", "event_date")
     rejected.select(F.explode("reasons").alias("reason")).groupBy("reason").count().write.mode(
         "overwrite").parquet(f"{out}/rejected_counts")
     columns = [c for c in events.columns] + ["event_date"]
-    return spark.read.parquet(accepted_dir).select(*columns)
+    return accepted.select(*columns)
 
 
 def ingest_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -526,18 +522,18 @@ def ingest_payments(spark: SparkSession, root: str) -> DataFrame:
     payments = Tables(spark, root).payments
     checked = quality.payment_reasons(payments).withColumn("payment_date", F.to_date("event_ts"))
     out = job_dir(spark, "ingest_payments", fresh=True)
-    accepted_dir, _ = quality.write_checked(checked, f"{out}/payments", "payment_date")
-    return spark.read.parquet(accepted_dir).select(*payments.columns, "payment_date")
+    accepted, _ = quality.write_checked(checked, f"{out}/payments", "payment_date")
+    return accepted.select(*payments.columns, "payment_date")
 
 
 def quarantine_records(spark: SparkSession, root: str) -> DataFrame:
     """Writes valid and rejected event rows separately; returns rejects per reason."""
     events = Tables(spark, root).user_events
-    checked = quality.event_reasons(events.dropDuplicates(["event_id"])).withColumn(
+    checked = quality.event_reasons(quality.drop_repeats(events, "event_id")).withColumn(
         "event_date", F.to_date("event_ts"))
     out = job_dir(spark, "quarantine_records", fresh=True)
-    _, rejected_dir = quality.write_checked(checked, f"{out}/events", "event_date")
-    return quality.rejection_summary(spark.read.parquet(rejected_dir), "event_id")
+    _, rejected = quality.write_checked(checked, f"{out}/events", "event_date")
+    return quality.rejection_summary(rejected, "event_id")
 
 
 # ------------------------------------------------------------------ sources and sinks
@@ -657,18 +653,18 @@ def stream_activity_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per-minute activity kept current from the event feed as a stream, late rows included."""
     t = Tables(spark, root)
     out, ckpt = _stream_root(spark, "stream_activity_trend")
-    rows = aggregates.activity_trend_stream(stream_table(spark, t.path("user_events"), "user_events"))
-    aggregates.run_to_table(spark, rows, out, ["metric_minute"], ckpt).awaitTermination()
-    return aggregates.read_result(spark, out, rows.columns)
+    keys = aggregates.activity_keys(stream_table(spark, t.path("user_events"), "user_events"))
+    aggregates.run_counts(spark, keys, out, ckpt).awaitTermination()
+    return aggregates.read_activity_trend(spark, out)
 
 
 def stream_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Exact daily active users kept current from the event feed as a stream."""
     t = Tables(spark, root)
     out, ckpt = _stream_root(spark, "stream_daily_active_users")
-    rows = aggregates.daily_active_users_stream(stream_table(spark, t.path("user_events"), "user_events"))
-    aggregates.run_to_table(spark, rows, out, ["metric_date"], ckpt).awaitTermination()
-    return aggregates.read_result(spark, out, rows.columns)
+    keys = aggregates.daily_user_keys(stream_table(spark, t.path("user_events"), "user_events"))
+    aggregates.run_counts(spark, keys, out, ckpt).awaitTermination()
+    return aggregates.read_daily_active_users(spark, out)
 
 
 def stream_ingest_user_events(spark: SparkSession, root: str) -> DataFrame:
@@ -732,10 +728,15 @@ def jdbc_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 def jdbc_source(spark: SparkSession, root: str) -> DataFrame:
-    """Loads the transactions into the relational source, then reads them back in key ranges."""
+    """Reads the transactions of the relational source in key ranges.
+
+    A source that `pulseframe.jdbc.url` names is only read. The embedded
+    database starts empty, so it is filled from the folder's transactions first.
+    """
     url, props = _jdbc(spark)
     txns = Tables(spark, root).txns
-    jdbc.jdbc_sink(txns, url, "TRANSACTIONS", mode="overwrite", props=props, batch_size=10_000)
+    if url == EMBEDDED_JDBC_URL:
+        jdbc.jdbc_sink(txns, url, "TRANSACTIONS", mode="overwrite", props=props, batch_size=10_000)
     read = jdbc.jdbc_source(spark, url, "TRANSACTIONS", "transaction_id", partitions=8, props=props)
     return read.toDF(*txns.columns)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from ..functions.expr import (
     seconds_3,
     ts_literal,
 )
+from ..operators.quality import event_reasons
 from .kpis import _as_datetime, freshness
 from .replication import age_summary
 
@@ -190,6 +192,13 @@ def reconcile(
         "source_value",
         "target_value",
     )
+    # On a day that both sides have, a status that one side lacks is a count of 0.
+    days = [d.where("check = 'row_count'").select("metric_date") for d in (s, t)]
+    both = days[0].intersect(days[1]).withColumn("both", F.lit(True))
+    none = F.when(F.col("both") & F.col("check").startswith("status:"), F.lit(0))
+    j = j.join(both, "metric_date", "left").select(
+        *keys, *(F.coalesce(v, none).alias(v) for v in ("source_value", "target_value"))
+    )
     diff = F.col("target_value") - F.col("source_value")
     return (
         j.withColumn("difference", diff)
@@ -212,100 +221,61 @@ def reconcile(
     )
 
 
-def latency_breach_runs(
-    changes: DataFrame, threshold_sec: int = 60, minutes: int = 5
-) -> DataFrame:
-    """Minutes whose worst commit-to-apply latency exceeds the threshold, with run lengths.
+def task_alert(reports: DataFrame) -> DataFrame:
+    """Tasks whose latest report says anything but running."""
+    latest = reports.groupBy("task_id").agg(F.max_by("task_status", F.struct("reported_ts", "report_id")).alias("now"))
+    stopped = F.count_if(F.coalesce(F.lower(F.trim("now")), F.lit("")) != "running")
+    return latest.agg(F.when(F.count(F.lit(1)) > 0, stopped).alias("value"))
+
 
-    A run is a stretch of consecutive breaching minutes; `run_minutes` is the
-    length of the run up to and including that minute. Gaps-and-islands on
-    minute numbers: minute - row_number is constant within a run. The window
-    is per calendar day so no task holds the whole history.
+def latency_alert(changes: DataFrame, as_of, minutes: int = 5) -> DataFrame:
+    """The lowest mean latency in seconds of the last `minutes` minutes; null if one has no applied change.
+
+    If even the lowest exceeds a limit, latency has been over it all the time.
     """
-    per_minute = (
-        changes.where(F.col("apply_ts").isNotNull())
-        .dropDuplicates(["seq"])
-        .groupBy(F.window("apply_ts", "1 minute").start.alias("minute"))
-        .agg(F.max(micros_between("commit_ts", "apply_ts")).alias("max_latency_micros"))
-        .where(F.col("max_latency_micros") > F.lit(threshold_sec * 1_000_000))
+    age = micros_between("apply_ts", ts_literal(_as_datetime(as_of)))
+    recent = changes.where((age >= 0) & (age < minutes * 60_000_000)).dropDuplicates(["seq"])
+    by_minute = recent.groupBy(F.floor(age / 60_000_000).alias("minute")).agg(
+        (F.avg(micros_between("commit_ts", "apply_ts")) / 1_000_000).alias("mean")
     )
-    from pyspark.sql.window import Window
+    return by_minute.agg(F.when(F.count(F.lit(1)) == minutes, F.min("mean")).alias("value"))
+
+
+def freshness_alert(facts: list[DataFrame], as_of) -> DataFrame:
+    """Age in whole seconds of the stalest table's newest event; null if a table has none."""
+    at = ts_literal(_as_datetime(as_of))
+    ages = [f.agg(F.timestamp_diff("SECOND", F.max("event_ts"), at).alias("age")) for f in facts]
+    return reduce(DataFrame.unionByName, ages).agg(F.when(F.count("age") == len(facts), F.max("age")).alias("value"))
 
-    mnum = F.floor(F.unix_micros(F.col("minute").cast("timestamp")) / F.lit(60_000_000))
-    day_w = Window.partitionBy(F.to_date("minute")).orderBy("minute")
-    islands = per_minute.withColumn("mnum", mnum).withColumn(
-        "island", F.col("mnum") - F.row_number().over(day_w)
-    )
-    run_w = Window.partitionBy(F.to_date("minute"), "island").orderBy("minute")
-    return islands.withColumn("run_minutes", F.row_number().over(run_w)).withColumn(
-        "sustained", F.col("run_minutes") >= F.lit(minutes)
-    ).select("minute", "max_latency_micros", "run_minutes", "sustained")
-
-
-def _alert(rule: str, value: DataFrame, threshold: float, triggered, detail: str) -> DataFrame:
-    return value.select(
-        F.lit(rule).alias("rule"),
-        F.coalesce(triggered, F.lit(False)).alias("triggered"),
-        F.col("observed").cast("double").alias("observed"),
-        F.lit(float(threshold)).alias("threshold"),
-        F.lit(detail).alias("detail"),
-    )
+
+def copies_alert(txns: DataFrame, payments: DataFrame, copies: DataFrame) -> DataFrame:
+    """Rows that the target has too few or too many of, both tables together; null if a table is empty."""
+    one = F.count(F.lit(1))
+    there = copies.agg(one.alias("all"), F.count_if(F.col("txn").isNotNull()).alias("t"), F.count_if(F.col("payment").isNotNull()).alias("p"))
+    counts = txns.agg(one.alias("txns")).join(payments.agg(one.alias("payments"))).join(there)
+    missing = F.abs(F.col("txns") - F.col("t")) + F.abs(F.col("payments") - F.col("p"))
+    return counts.select(F.when(F.least("txns", "payments", "all") > 0, missing).alias("value"))
+
+
+def rejected_alert(events: DataFrame) -> DataFrame:
+    """Distinct events that fail the checks of the ingest; null without events."""
+    bad = F.when(F.size("reasons") > 0, F.col("event_id"))
+    return event_reasons(events).agg(F.when(F.count(F.lit(1)) > 0, F.count_distinct(bad)).alias("value"))
 
 
 def evaluate_alerts(
-    changes: DataFrame,
-    fresh: DataFrame,
-    mismatches: DataFrame,
-    rejected: DataFrame,
-    as_of,
-    stopped_after_sec: int = 60,
-    latency_sec: int = 60,
-    latency_minutes: int = 5,
-    freshness_sec: int = 300,
+    reports: DataFrame, changes: DataFrame, events: DataFrame, txns: DataFrame, payments: DataFrame, copies: DataFrame, as_of
 ) -> DataFrame:
-    """The five alert rules, one row each: rule, triggered, observed value, threshold, detail.
-
-    * replication_stopped: changes are captured but nothing was applied for
-      `stopped_after_sec` before `as_of` (observed: seconds since the last apply);
-    * latency_sustained: commit-to-apply latency above `latency_sec` for
-      `latency_minutes` consecutive minutes (observed: longest run in minutes);
-    * freshness: the stalest fact table is older than `freshness_sec`;
-    * reconciliation_mismatch: source and replica control totals differ
-      (observed: differing checks);
-    * failed_records: rows were quarantined (observed: rejected rows).
-    """
-    at = ts_literal(_as_datetime(as_of))
-    last_apply = changes.agg(
-        micros_between(F.max("apply_ts"), at).alias("m"),
-        count_if(F.col("capture_ts").isNotNull() & F.col("apply_ts").isNull()).alias("pending"),
-    ).select((F.col("m") / F.lit(1_000_000)).alias("observed"), "pending")
-    stopped = _alert(
-        "replication_stopped",
-        last_apply,
-        stopped_after_sec,
-        (F.col("pending") > 0) & (F.col("observed") > F.lit(stopped_after_sec)),
-        "captured changes waiting while nothing is applied",
-    )
-    runs = latency_breach_runs(changes, latency_sec, latency_minutes).agg(
-        F.coalesce(F.max("run_minutes"), F.lit(0)).alias("observed")
-    )
-    latency = _alert(
-        "latency_sustained",
-        runs,
-        latency_minutes,
-        F.col("observed") >= F.lit(latency_minutes),
-        f"commit-to-apply latency over {latency_sec} s, consecutive minutes",
-    )
-    stale = fresh.agg(F.max("freshness_sec").alias("observed"))
-    freshness_alert = _alert(
-        "freshness", stale, freshness_sec, F.col("observed") > F.lit(freshness_sec),
-        "age in seconds of the stalest fact table",
-    )
-    mism = mismatches.agg(F.count(F.lit(1)).alias("observed"))
-    mismatch = _alert(
-        "reconciliation_mismatch", mism, 0, F.col("observed") > 0,
-        "source and replica control totals that differ",
-    )
-    rej = rejected.agg(F.count(F.lit(1)).alias("observed"))
-    failed = _alert("failed_records", rej, 0, F.col("observed") > 0, "rows sent to quarantine")
-    return stopped.unionByName(latency).unionByName(freshness_alert).unionByName(mismatch).unionByName(failed)
+    """The five alert rules, a row each: rule, value, firing (value above its limit; null if there is no value)."""
+    rules = [
+        ("task_status", 0, task_alert(reports)),
+        ("latency", 60, latency_alert(changes, as_of)),
+        ("freshness", 300, freshness_alert([events, txns, payments], as_of)),
+        ("reconciliation", 0, copies_alert(txns, payments, copies)),
+        ("failed_records", 0, rejected_alert(events)),
+    ]
+    rows = [
+        value.select(F.lit(rule).alias("rule"), F.col("value").cast("double").alias("value"), (F.col("value") > limit).alias("firing"))
+        for rule, limit, value in rules
+    ]
+    return reduce(DataFrame.unionByName, rows)

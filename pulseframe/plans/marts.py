@@ -594,7 +594,9 @@ def filter_facts(
         m_keys = merchants.where(F.col("merchant_category").isin(*f.merchant_categories)).select("merchant_id")
         ev = ev.join(m_keys, "merchant_id", "left_semi")
         tx = tx.join(m_keys, "merchant_id", "left_semi")
-        pay = pay.join(tx.select("transaction_id"), "transaction_id", "left_semi")
+        # A payment may fall on another day than its transaction, so the undated transactions decide.
+        of_merchants = txns.join(m_keys, "merchant_id", "left_semi").select("transaction_id")
+        pay = pay.join(of_merchants, "transaction_id", "left_semi")
     return {"user_events": ev, "payments": pay, "txns": tx}
 
 

@@ -19,10 +19,14 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf) -> SparkSession:
-    """A session with the recommended settings; cluster launches pass their own master."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, **conf) -> SparkSession:
+    """A session with the recommended settings; cluster launches pass their own master.
+
+    Without `shuffle_partitions`, the cluster's own setting or that of `cluster_settings` holds.
+    """
     builder = SparkSession.builder.master(master).config("spark.ui.enabled", "false")
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()

@@ -6,6 +6,7 @@ import os
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,12 +65,24 @@ def publish_counted(
     return version, rows
 
 
+def read_if_any(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Parquet rows under `path`, or none if nothing was ever written there; any other fault is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def latest_version(spark: SparkSession, table_dir: str, before: str | None = None) -> str | None:
-    """Newest published version id (optionally only those before `before`), or None."""
+    """Newest published version id (optionally only those before `before`), or None if nothing was published."""
     try:
         published = spark.read.text(os.path.join(table_dir, "_published"))
-    except Exception:
-        return None  # nothing published yet
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
     if before is not None:
         published = published.where(F.col("value") < F.lit(before))
     return published.agg(F.max("value")).first()[0]

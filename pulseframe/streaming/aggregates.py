@@ -1,23 +1,23 @@
 """Streaming KPIs kept current from the event feed: per-minute activity and daily active users.
 
-Distinct counts are not allowed on streams, and per-window sets would hold
-every distinct value of a window in one state row. Instead each stream
-first deduplicates the (window, kind, value) keys it counts in Spark's
-state store, spread over tasks by key, and then counts keys per window. A
-watermark bounds both states: rows up to `late` behind the newest event
-still count, older state is dropped.
-
-Results land in a versioned table: every micro-batch publishes a new
-version with the windows it changed (update mode), keyed by batch id, so a
-batch replayed after a failure rewrites the same version.
+A distinct count needs to know what was counted before. Each micro-batch
+reduces its events to the keys it counts (window, kind, value), drops those
+that earlier batches stored for the same dates, stores the rest and adds their
+number to the windows' counts. Events may thus arrive in any order, late by any
+time and more than once: the result equals the batch query over all of them.
+
+Keys and counts are stored by batch id. A batch replayed after a failure sees
+only what came before it and rewrites its own output.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.expr import ACTIVE_EVENT_TYPES, count_if, event_kind, minute, pct, ts_literal
+from ..functions.expr import ACTIVE_EVENT_TYPES, event_kind, minute, pct, ts_literal
 from ..sources import files
 
 
@@ -32,91 +32,87 @@ def event_time(ntz) -> F.Column:
     return F.timestamp_micros(micros)
 
 
-def _event_time(events: DataFrame) -> DataFrame:
-    return events.withColumn("ts", event_time(F.col("event_ts")))
-
-
-def activity_trend_stream(events: DataFrame, late: str = "48 hours") -> DataFrame:
-    """Streaming per-minute active users, login and purchase sessions (update mode rows)."""
+def activity_keys(events: DataFrame) -> DataFrame:
+    """What the per-minute trend counts: active users, login sessions and purchase sessions."""
     kind = event_kind()
-    keys = F.array_compact(
-        F.array(
-            F.struct(F.lit("user").alias("kind"), F.col("customer_id").cast("string").alias("value")),
-            F.when(kind == "login", F.struct(F.lit("login").alias("kind"), F.col("session_id").alias("value"))),
-            F.when(
-                kind == "purchase_completed",
-                F.struct(F.lit("purchase").alias("kind"), F.col("session_id").alias("value")),
-            ),
-        )
-    )
-    counted = (
-        _event_time(events)
-        .select("ts", minute("event_ts").alias("metric_minute"), F.inline(keys))
-        .withWatermark("ts", late)
-        .dropDuplicatesWithinWatermark(["metric_minute", "kind", "value"])
-        # The event-time window lets state expire; it maps one to one onto the wall-clock minute.
-        .groupBy(F.window("ts", "1 minute"), "metric_minute")
-        .agg(
-            count_if(F.col("kind") == "user").alias("active_users"),
-            count_if(F.col("kind") == "login").alias("login_sessions"),
-            count_if(F.col("kind") == "purchase").alias("purchase_sessions"),
-        )
-    )
-    return counted.select(
-        "metric_minute",
-        "active_users",
-        "login_sessions",
-        "purchase_sessions",
-        pct("purchase_sessions", "login_sessions").alias("conversion_rate_pct"),
+    keys = F.array(
+        F.struct(F.lit("active_users").alias("kind"), F.col("customer_id").cast("string").alias("value")),
+        F.struct(F.lit("login_sessions").alias("kind"), F.when(kind == "login", F.col("session_id")).alias("value")),
+        F.struct(
+            F.lit("purchase_sessions").alias("kind"),
+            F.when(kind == "purchase_completed", F.col("session_id")).alias("value"),
+        ),
     )
+    return events.select(minute("event_ts").alias("window"), F.inline(keys))
 
 
-def daily_active_users_stream(events: DataFrame, late: str = "48 hours") -> DataFrame:
-    """Streaming exact daily active users on an insert-only feed (update mode rows)."""
-    active = (
-        _event_time(events)
-        .where(event_kind().isin(*ACTIVE_EVENT_TYPES))
-        .select("ts", F.to_date("event_ts").alias("metric_date"), "customer_id")
-    )
-    counted = (
-        active.withWatermark("ts", late)
-        .dropDuplicatesWithinWatermark(["metric_date", "customer_id"])
-        .groupBy(F.window("ts", "1 day"), "metric_date")
-        .agg(F.count(F.lit(1)).alias("daily_active_users"))
+def daily_user_keys(events: DataFrame) -> DataFrame:
+    """What daily active users count: customers with an event that shows activity."""
+    return events.where(event_kind().isin(*ACTIVE_EVENT_TYPES)).select(
+        F.date_trunc("day", "event_ts").cast("timestamp_ntz").alias("window"),
+        F.lit("daily_active_users").alias("kind"),
+        F.col("customer_id").cast("string").alias("value"),
     )
-    return counted.select("metric_date", "daily_active_users")
 
 
-def run_to_table(
-    spark: SparkSession,
-    rows: DataFrame,
-    out: str,
-    keys: list[str],
-    checkpoint: str,
-    available_now: bool = True,
-):
-    """Run an update-mode stream into a versioned table under `out`; returns the query.
+KEY_SCHEMA = "window timestamp_ntz, kind string, value string, key_date date, batch_id string"
+
+
+def run_counts(spark: SparkSession, keys: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Count distinct `keys` (window, kind, value) of a stream into a table under `out`; returns the query.
 
     With `available_now` the query processes everything present and stops;
     otherwise it keeps running. Restarting with the same checkpoint resumes.
     """
+    stored, counts = os.path.join(out, "keys"), os.path.join(out, "counts")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # The merge reads the changed rows twice: keep them so the stateful plan runs once.
-        changed = batch.persist()
-        try:
-            files.upsert_version(changed, out, keys, f"{batch_id:012d}")
-        finally:
-            changed.unpersist()
-
-    writer = (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-    )
+        version = f"{batch_id:012d}"
+        new = batch.where("window is not null and value is not null").distinct()
+        new = new.withColumn("key_date", F.to_date("window"))
+        earlier = files.read_if_any(spark, stored, KEY_SCHEMA).where(F.col("batch_id") < version)
+        fresh = new.join(earlier, ["key_date", "window", "kind", "value"], "left_anti")
+        part = os.path.join(stored, f"batch_id={version}")
+        fresh.hint("rebalance", "key_date").write.mode("overwrite").partitionBy("key_date").parquet(part)
+        added = (
+            files.read_if_any(spark, stored, KEY_SCHEMA)
+            .where(F.col("batch_id") == version)
+            .groupBy("window", "kind")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        last = files.latest_version(spark, counts, before=version)
+        if last is not None:
+            added = files.read_version(spark, counts, last).unionByName(added)
+        files.publish_version(added.groupBy("window", "kind").agg(F.sum("n").alias("n")), counts, version)
+
+    writer = keys.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_result(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
-    return files.read_published(spark, out).select(*columns)
+def _counts(spark: SparkSession, out: str, kinds: list[str]) -> DataFrame:
+    table = os.path.join(out, "counts")
+    version = files.latest_version(spark, table)
+    if version is None:
+        rows = spark.createDataFrame([], "window timestamp_ntz, kind string, n bigint")
+    else:
+        rows = files.read_version(spark, table, version)
+    count = [F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).alias(k) for k in kinds]
+    return rows.groupBy("window").agg(*count)
+
+
+def read_activity_trend(spark: SparkSession, out: str) -> DataFrame:
+    """Per-minute active users, login and purchase sessions and their ratio, as counted so far."""
+    names = ["active_users", "login_sessions", "purchase_sessions"]
+    return _counts(spark, out, names).select(
+        F.col("window").alias("metric_minute"),
+        *names,
+        pct("purchase_sessions", "login_sessions").alias("conversion_rate_pct"),
+    )
+
+
+def read_daily_active_users(spark: SparkSession, out: str) -> DataFrame:
+    """Daily active users as counted so far."""
+    return _counts(spark, out, ["daily_active_users"]).select(
+        F.to_date("window").alias("metric_date"), "daily_active_users"
+    )

@@ -3,8 +3,8 @@
 Each micro-batch (through `foreachBatch`) moves the replica from its last
 published version to a new one:
 
-1. new change rows (deduplicated by seq in the state store) join the rows
-   still pending from earlier batches;
+1. new change rows, without those that earlier batches already brought, join
+   the rows still pending;
 2. per transaction, distinct rows are counted against txn_size; the cut is
    the smallest seq of any incomplete transaction;
 3. pending rows before the cut are reduced to one row per changed key (the
@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import files
-from .aggregates import event_time
 
 ENVELOPE_COLUMNS = [
     "table_name", "seq", "op", "txn_id", "txn_size", "commit_ts",
@@ -186,6 +185,14 @@ class ReplicaStream:
         spark = self.spark
         version = f"{batch_id:012d}"
         new = batch.select(*ENVELOPE_COLUMNS).dropDuplicates(["seq"])
+        prev = files.latest_version(spark, self.meta_dir, before=version)
+        if prev is not None:
+            # Redelivered rows: copies share their commit time, which keeps the look-up to few row groups.
+            span = new.agg(F.min("commit_ts"), F.max("commit_ts")).first()
+            known = spark.read.parquet(self.history_dir).where(F.col("batch_id").cast("long") < batch_id)
+            if span[0] is not None:
+                known = known.where(F.col("commit_ts").between(*span) | F.col("commit_ts").isNull())
+            new = new.join(known.select("seq"), "seq", "left_anti").select(*ENVELOPE_COLUMNS)
         landed = files.write_counted(new, os.path.join(self.history_dir, f"batch_id={version}"))
         if landed == 0:
             return  # nothing new: the published version stays current
@@ -193,7 +200,6 @@ class ReplicaStream:
             *ENVELOPE_COLUMNS
         )
 
-        prev = files.latest_version(spark, self.meta_dir, before=version)
         if prev is None:
             pending = new.limit(0).withColumn("applied", F.lit(False))
             prev_applied, base, deltas = None, None, 0
@@ -269,24 +275,18 @@ def start_replication(
     start_seq: int,
     out: str,
     checkpoint: str,
-    redelivery: str = "7 days",
     available_now: bool = True,
     compact_every: int = 20,
 ):
     """Start the replication stream over two streaming change logs; returns (query, state).
 
-    Repeated rows are dropped in the state store when they arrive within
-    `redelivery` (by commit time) of the first copy; later copies are still
-    harmless, since a change re-applied at its own seq changes nothing.
+    Rows may arrive in any order and more than once, one log wholly before the
+    other included: each batch drops what the stored history already holds.
     """
     changes = (
         change_envelope(account_changes, "accounts", "account_id", "balance")
         .unionByName(change_envelope(order_changes, "orders", "id", "amount"))
         .where(F.col("seq") > F.lit(start_seq))
-        .withColumn("_ts", event_time(F.col("commit_ts")))
-        .withWatermark("_ts", redelivery)
-        .dropDuplicatesWithinWatermark(["seq"])
-        .drop("_ts")
     )
     state = ReplicaStream(spark, accounts, out, compact_every)
     writer = changes.writeStream.foreachBatch(state.apply_batch).option("checkpointLocation", checkpoint)

@@ -20,42 +20,44 @@ def _clocks(spark, rows):
     )
 
 
+REPORT = "report_id long, task_id long, reported_ts timestamp_ntz, task_status string"
+
+
+def alerts(spark, reports, clocks, events, txns, payments, copies):
+    copy = f"copy_id long, txn {table(spark, 'txns', []).schema.simpleString()}, payment {table(spark, 'payments', []).schema.simpleString()}"
+    copies = spark.createDataFrame([(i, *c) for i, c in enumerate(copies)], copy)
+    args = (spark.createDataFrame(reports, REPORT), _clocks(spark, clocks), table(spark, "user_events", events),
+            table(spark, "txns", txns), table(spark, "payments", payments), copies)
+    return {r.rule: (r.value, r.firing) for r in health.evaluate_alerts(*args, AS_OF).collect()}
+
+
+def applied(delays, end="2026-03-28 23:59:59"):
+    """A change applied at the end of each of the last minutes, newest first, after the given delays in seconds."""
+    last = ts(end)
+    times = [last - timedelta(minutes=i) for i in range(len(delays))]
+    return [(i, "U", t - timedelta(seconds=d), t, t) for i, (t, d) in enumerate(zip(times, delays))]
+
+
 def test_alerts_fire_on_planted_faults(spark):
-    base = ts("2026-03-28 23:50:00")
-    # Latency of 90 s in six consecutive minutes, then captured changes never applied.
-    rows = [
-        (i, "U", base + timedelta(minutes=i), base + timedelta(minutes=i, seconds=1),
-         base + timedelta(minutes=i, seconds=90))
-        for i in range(6)
-    ]
-    rows.append((99, "U", base, base + timedelta(seconds=1), None))
-    changes = _clocks(spark, rows)
-    ev = table(spark, "user_events", [event(1, 1, "login", "2026-03-28 23:40:00")])  # 10 min stale
-    fresh = kpis.freshness(ev, table(spark, "txns", [txn(1, 1, "COMPLETED", AS_OF)]),
-                           table(spark, "payments", [payment(1, 1, "SUCCESS", AS_OF)]), AS_OF)
-    source = table(spark, "txns", [txn(1, 1, "COMPLETED", "2026-03-27 10:00:00", "5.00"),
-                                   txn(2, 1, "FAILED", "2026-03-28 10:00:00", "6.00")])
-    target = table(spark, "txns", [txn(1, 1, "COMPLETED", "2026-03-27 10:00:00", "5.50")])
-    mismatches = health.reconcile(source, target, "transactions", "amount", "transaction_status")
-    rejected = spark.createDataFrame([(["bad_json"],)], "reasons array<string>")
-    alerts = {r.rule: r for r in health.evaluate_alerts(changes, fresh, mismatches, rejected, AS_OF).collect()}
-    assert set(alerts) == {"replication_stopped", "latency_sustained", "freshness",
-                           "reconciliation_mismatch", "failed_records"}
-    assert all(r.triggered for r in alerts.values()), alerts
-    assert alerts["latency_sustained"].observed == 6
-    assert alerts["freshness"].observed == 1199
-
-
-def test_alerts_stay_quiet_on_a_healthy_pipeline(spark):
-    base = ts("2026-03-28 23:59:00")
-    changes = _clocks(spark, [(1, "I", base, base, base + timedelta(seconds=2))])
-    ev = table(spark, "user_events", [event(1, 1, "login", "2026-03-28 23:54:59")])  # exactly 300 s
-    fresh = kpis.freshness(ev, ev.select("event_ts"), ev.select("event_ts"), AS_OF)
-    empty = spark.createDataFrame([], "reasons array<string>")
-    same = table(spark, "txns", [txn(1, 1, "COMPLETED", "2026-03-27 10:00:00")])
-    mism = health.reconcile(same, same, "transactions", "amount", "transaction_status")
-    alerts = {r.rule: r.triggered for r in health.evaluate_alerts(changes, fresh, mism, empty, AS_OF).collect()}
-    assert not any(alerts.values()), alerts
+    x = txn(1, 1, "COMPLETED", "2026-03-28 23:40:00")
+    got = alerts(
+        spark,
+        [(1, 7, ts("2026-03-28 10:00:00"), "running"), (2, 7, ts("2026-03-28 11:00:00"), "Failed"), (3, 8, ts("2026-03-28 11:00:00"), " Running")],
+        applied([61, 90, 90, 90, 90]),
+        [event(1, 1, "login", AS_OF), event(2, 1, "no such type", AS_OF), event(2, 1, "no such type", AS_OF)],
+        [x, txn(2, 1, "FAILED", AS_OF)],
+        [payment(1, 1, "SUCCESS", "2026-03-28 23:50:00")],
+        [(tuple(x.values()), None)],
+    )
+    assert got == {"task_status": (1, True), "latency": (61, True), "freshness": (599, True),
+                   "reconciliation": (2, True), "failed_records": (1, True)}
+
+
+def test_old_or_short_breaches_stay_quiet_and_empty_tables_give_no_value(spark):
+    old = applied([600] * 5, end="2026-03-01 12:00:00")
+    got = alerts(spark, [], old, [], [], [], [])
+    assert set(got.values()) == {(None, None)} and len(got) == 5
+    assert alerts(spark, [], applied([600, 600, 10, 600, 600]), [], [], [], [])["latency"] == (10, False)
 
 
 def test_reconcile_reports_differences_and_one_sided_days(spark):
@@ -71,6 +73,14 @@ def test_reconcile_reports_differences_and_one_sided_days(spark):
     assert ("2026-03-27", "status:COMPLETED") not in rows  # case is normalised before counting
 
 
+def test_a_status_missing_on_one_side_of_a_day_counts_as_none(spark):
+    source = table(spark, "txns", [txn(1, 1, "COMPLETED", "2026-03-27 10:00:00"), txn(2, 1, "FAILED", "2026-03-27 10:00:00")])
+    target = table(spark, "txns", [txn(1, 1, "COMPLETED", "2026-03-27 10:00:00"), txn(2, 1, "COMPLETED", "2026-03-27 10:00:00")])
+    rows = {r.check: r for r in health.reconcile(source, target, "transactions", None, "transaction_status").collect()}
+    assert (rows["status:FAILED"].target_value, rows["status:FAILED"].status) == (0, "mismatch")
+    assert not health.reconcile(source, target, "transactions", None, "transaction_status", tolerance=1).collect()
+
+
 def test_snapshot_rows_equal_their_metrics(spark, sf001):
     t = Tables(spark, sf001)
     snap = questions.kpi_snapshot(t.user_events, t.payments, t.txns, t.customers, t.regions, t.devices,

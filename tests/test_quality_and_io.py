@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -237,3 +239,21 @@ def test_aggregate_dataset_defaults(spark, sf001):
     assert out.columns == ["sum_payment_attempts", "avg_success_rate_pct"]
     row = out.first()
     assert row.sum_payment_attempts == Tables(spark, sf001).payments.count()
+
+
+@pytest.mark.parametrize("kinds, accepted, rejected", [
+    (["login", "login"], 2, {}),
+    (["nonsense", "nonsense"], 0, {"unknown_event_type": 2}),
+    ([], 0, {}),
+])
+def test_ingest_takes_a_feed_of_any_quality(spark, scratch, kinds, accepted, rejected):
+    rows = [event(i, 1, kind, "2026-03-02 10:00:00") for i, kind in enumerate(kinds)]
+    table(spark, "user_events", rows).write.parquet(os.path.join(scratch, "user_events.parquet"))
+    assert jobs.ingest_user_events(spark, scratch).count() == accepted
+    assert {r.reason: r.rejected_events for r in jobs.quarantine_records(spark, scratch).collect()} == rejected
+
+
+def test_rows_without_a_key_are_rejected_one_by_one(spark, scratch):
+    rows = [event(None, 1, "login", "2026-03-02 10:00:00"), event(None, 2, "login", "2026-03-02 11:00:00")]
+    table(spark, "user_events", rows).write.parquet(os.path.join(scratch, "user_events.parquet"))
+    assert [tuple(r) for r in jobs.quarantine_records(spark, scratch).collect()] == [("missing_key", 2, None)]

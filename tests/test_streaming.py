@@ -9,7 +9,7 @@ import pytest
 from frames import assert_same_rows
 from pulseframe.jobs import DEFAULT_LOAD_START_SEQ
 from pulseframe.plans import kpis, replication
-from pulseframe.operators import cdc
+from pulseframe.operators import cdc, quality
 from pulseframe.sources.tables import Tables, stream_table
 from pulseframe.streaming import aggregates, ingest, monitor, replicate
 
@@ -116,46 +116,66 @@ def test_replication_stream_rebuilds_when_a_late_transaction_moves_the_cut(spark
     assert got == {1: Decimal("20.00"), 2: Decimal("10.00")}
 
 
-def test_event_streams_equal_batch_after_restart(spark, sf001, scratch):
+@pytest.mark.parametrize("order", ["as captured", "newest first"])
+def test_event_streams_equal_batch_after_restart(spark, sf001, scratch, order):
     t = Tables(spark, sf001)
     live, held = staged(t.path("user_events"), scratch, "user_events", 5)
+    held = sorted(held, reverse=order == "newest first")
 
     def run_all():
         events = stream_table(spark, live, "user_events", max_files_per_trigger=1)
-        aggregates.run_to_table(spark, aggregates.activity_trend_stream(events),
-                                os.path.join(scratch, "trend"), ["metric_minute"],
-                                os.path.join(scratch, "ck_trend")).awaitTermination()
-        aggregates.run_to_table(spark, aggregates.daily_active_users_stream(events),
-                                os.path.join(scratch, "dau"), ["metric_date"],
-                                os.path.join(scratch, "ck_dau")).awaitTermination()
-        ingest.ingest_events_stream(spark, events, os.path.join(scratch, "ingest"),
-                                    os.path.join(scratch, "ck_ingest")).awaitTermination()
-        monitor.start_kpi_refresh(spark, monitor.as_insert_changes(events), os.path.join(scratch, "refresh"),
-                                  os.path.join(scratch, "ck_refresh")).awaitTermination()
+        aggregates.run_counts(spark, aggregates.activity_keys(events), os.path.join(scratch, "trend"), os.path.join(scratch, "ck_trend")).awaitTermination()
+        aggregates.run_counts(spark, aggregates.daily_user_keys(events), os.path.join(scratch, "dau"), os.path.join(scratch, "ck_dau")).awaitTermination()
+        ingest.ingest_events_stream(spark, events, os.path.join(scratch, "ingest"), os.path.join(scratch, "ck_ingest")).awaitTermination()
+        monitor.start_kpi_refresh(spark, monitor.as_insert_changes(events), os.path.join(scratch, "refresh"), os.path.join(scratch, "ck_refresh")).awaitTermination()
 
     release(held[:2], live)
     run_all()
     release(held[2:], live)
     run_all()
-
     ev = t.user_events
+    daily = monitor.daily_event_kpis(ev)
+    got = monitor.read_daily_event_kpis(spark, os.path.join(scratch, "refresh"))
+    assert_same_rows(got, daily.columns, [tuple(r) for r in daily.collect()])
+
+    write_into(ev.where("event_id % 7 = 0"), live, "again")  # a seventh of all events is delivered once more
+    events = stream_table(spark, live, "user_events")
+    for keys, name in ((aggregates.activity_keys(events), "trend"), (aggregates.daily_user_keys(events), "dau")):
+        aggregates.run_counts(spark, keys, os.path.join(scratch, name), os.path.join(scratch, f"ck_{name}")).awaitTermination()
+    ingest.ingest_events_stream(spark, events, os.path.join(scratch, "ingest"), os.path.join(scratch, "ck_ingest")).awaitTermination()
+
     trend = kpis.activity_by_minute(ev)
-    got = aggregates.read_result(spark, os.path.join(scratch, "trend"), trend.columns)
+    got = aggregates.read_activity_trend(spark, os.path.join(scratch, "trend"))
     assert_same_rows(got, trend.columns, [tuple(r) for r in trend.collect()])
-
     dau = kpis.daily_active_users(ev)
-    got = aggregates.read_result(spark, os.path.join(scratch, "dau"), dau.columns)
+    got = aggregates.read_daily_active_users(spark, os.path.join(scratch, "dau"))
     assert_same_rows(got, dau.columns, [tuple(r) for r in dau.collect()])
-
-    from pulseframe.operators import quality
-
-    accepted, _ = quality.split_events(ev)
+    accepted, rejected = quality.split_events(ev)
     got = ingest.read_events(spark, os.path.join(scratch, "ingest"))
     assert_same_rows(got, accepted.columns, [tuple(r) for r in accepted.select(*got.columns).collect()])
+    assert ingest.read_rejects(spark, os.path.join(scratch, "ingest")).count() == rejected.count()
 
-    daily = monitor.daily_event_kpis(ev)
-    got = monitor.read_daily_event_kpis(spark, os.path.join(scratch, "refresh"))
-    assert_same_rows(got, daily.columns, [tuple(r) for r in daily.collect()])
+
+def test_replication_loses_nothing_if_one_log_is_read_wholly_first(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    folders = {}
+    for name in ("account_changes", "order_changes"):
+        folders[name] = staged(t.path(name), scratch, name, 3)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for name in ("account_changes", "order_changes"):
+        live, held = folders[name]
+        release(held, live)
+        query, state = replicate.start_replication(
+            spark, t.accounts, stream_table(spark, folders["account_changes"][0], "account_changes"),
+            stream_table(spark, folders["order_changes"][0], "order_changes"), DEFAULT_LOAD_START_SEQ, out, ckpt)
+        query.awaitTermination()
+    once, state_once = replicate.start_replication(
+        spark, t.accounts, stream_table(spark, t.path("account_changes"), "account_changes"),
+        stream_table(spark, t.path("order_changes"), "order_changes"), DEFAULT_LOAD_START_SEQ, out + "2", ckpt + "2")
+    once.awaitTermination()
+    want = state_once.result()
+    assert want.where("table_name = 'orders'").count() > 0
+    assert_same_rows(state.result(), want.columns, [tuple(r) for r in want.collect()])
 
 
 def test_compacted_log_applies_like_the_whole_log(spark, sf001):
