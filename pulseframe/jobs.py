@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import cdc, quality
-from .plans import generate, health, kpis, marts, questions, replication, rollups
+from .plans import audit, generate, health, kpis, marts, questions, replication, rollups
 from .session import job_dir
 from .streaming import aggregates, ingest, monitor, replicate
 from .sources import files, jdbc
@@ -810,3 +810,37 @@ def merchant_risk_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Per day and merchant risk tier (lower-cased): value, transactions and payment failure rate."""
     t = Tables(spark, root)
     return marts.merchant_risk_exposure(t.txns, t.payments, t.merchants)
+
+
+def late_event_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the share of events that arrived after a newer one, and the worst delay."""
+    return audit.late_event_share(Tables(spark, root).user_events)
+
+
+def session_funnel_ordered(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, sessions that reach each funnel step in order."""
+    return audit.session_funnel_ordered(Tables(spark, root).user_events)
+
+
+def full_load_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Progress of every replication task's full load."""
+    return audit.full_load_progress(spark.read.parquet(Tables(spark, root).path("task_reports")), as_of(spark))
+
+
+def replica_balance_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Balances read at the target against the snapshot plus all logged changes."""
+    t = Tables(spark, root)
+    copy = spark.read.parquet(t.path("accounts_copy"))
+    return audit.replica_balance_drift(t.accounts, t.account_changes, copy, load_start_seq(spark))
+
+
+def failure_reasons_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Failed payments per region and reason."""
+    t = Tables(spark, root)
+    return audit.failure_reasons_by_region(t.payments, t.customers, t.regions)
+
+
+def payment_success_by_os(spark: SparkSession, root: str) -> DataFrame:
+    """Payment success per day and operating system."""
+    t = Tables(spark, root)
+    return audit.payment_success_by_os(t.payments, t.user_events, t.devices)
