@@ -94,35 +94,31 @@ def revealing_terms(docs: DataFrame, least_share: float = 0.9, least_contexts: i
     copies prove nothing; a word needs `least_contexts` different ones beside
     the same entity. Its other uses are counted over all documents.
     """
-    beside = docs.where(F.size("entities") > 0).select("text", F.explode("entities").alias("e"))
+    beside = docs.where(F.size("entities") > 0).select("text_key", "text", F.explode("entities").alias("e"))
     around = F.concat_ws(
         " ",
         F.expr(f"substring(text, greatest(1, e.start + 1 - {reach}), least(e.start, {reach}))"),
         F.expr(f"substring(text, e.end + 1, {reach})"),
     )
-    contexts = beside.select(F.col("e.found").alias("entity"), F.lower(around).alias("context")).distinct()
-    words = F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0)))
-    together = (
-        contexts.select("entity", F.explode(words).alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count(F.lit(1)).alias("together"))
-        .where(F.col("together") >= least_contexts)
-    )
+    contexts = beside.select("text_key", F.col("e.found").alias("entity"), F.lower(around).alias("context"))
+    term = F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0)))).alias("term")
+    words = stored(contexts.select("text_key", "entity", F.xxhash64("context").alias("context"), term), "contexts")
+
+    documents = F.broadcast(docs.agg(F.count(F.lit(1)).alias("documents")))
+    information = F.log(F.greatest(F.col("documents") / F.col("together"), F.lit(2.0)))
+    told = (information + F.log(F.least(F.lit(1.0), F.col("together") / F.col("uses")))) / information
+    together = words.select("entity", "term", "context").distinct().groupBy("entity", "term")
+    together = together.agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= least_contexts)
+    # A word is used at least in the texts seen here; those that tell too little even so need no look at the corpus.
+    seen = words.select("text_key", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
+    together = together.join(seen, "term").crossJoin(documents).where(told >= least_share).drop("uses")
     together = stored(together, "terms")
     used = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))))
     uses = stored(
         docs.select("text_key", used.alias("term")).join(together.select("term").distinct(), "term", "left_semi"), "uses"
     )
-    documents = docs.agg(F.count(F.lit(1)).alias("documents"))
-    information = F.log(F.greatest(F.col("documents") / F.col("together"), F.lit(2.0)))
-    mutual = information + F.log(F.least(F.lit(1.0), F.col("together") / F.col("uses")))
-    revealing = (
-        together.join(uses.groupBy("term").agg(F.count(F.lit(1)).alias("uses")), "term")
-        .crossJoin(F.broadcast(documents))
-        .where(mutual / information >= least_share)
-        .select("term")
-        .distinct()
-    )
+    counted = uses.groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
+    revealing = together.join(counted, "term").where(told >= least_share).select("term").distinct()
     return uses.join(revealing, "term").groupBy("text_key").agg(F.collect_set("term").alias("terms"))
 
 
