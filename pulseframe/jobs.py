@@ -186,7 +186,7 @@ def build_dimensions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     dims = marts.build_dimensions(t.customers, t.devices, t.regions, t.merchants)
     out = job_dir(spark, "dimensions")
-    counts = [(name, files.write_counted(df, f"{out}/{name}")) for name, df in dims.items()]
+    counts = [(name, files.publish_counted(df, f"{out}/{name}")[1]) for name, df in dims.items()]
     return spark.createDataFrame(counts, "table_name string, rows_written long")
 
 
@@ -313,8 +313,8 @@ def load_replica_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
     A table whose files lack a declared column or hold it in another type is
     reported failed and not written; the rest still load. Each replica is
-    dropped and recreated (overwrite) with every row read. The load start
-    position is recorded beside the replicas for the change-apply jobs.
+    replaced by a new version with every row read. The load start position is
+    recorded beside the replicas for the change-apply jobs.
     """
     t = Tables(spark, root)
     out = job_dir(spark, "replica")
@@ -324,7 +324,7 @@ def load_replica_snapshot(spark: SparkSession, root: str) -> DataFrame:
         found = {f.name.lower(): f.dataType for f in spark.read.parquet(t.path(name)).schema.fields}
         if not all(c in found and found[c] == dt for c, dt in declared.items()):
             return name, 0, "failed"
-        return name, files.write_counted(t.get(name), f"{out}/{name}"), "loaded"
+        return name, files.publish_counted(t.get(name), f"{out}/{name}")[1], "loaded"
 
     # Tables load independently; running them together keeps the cluster busy.
     with ThreadPoolExecutor(max_workers=4) as pool:
@@ -542,7 +542,7 @@ def quarantine_records(spark: SparkSession, root: str) -> DataFrame:
 def export_kpi_csv(spark: SparkSession, root: str) -> DataFrame:
     """Exports the daily payment success rate as CSV and returns the export read back."""
     result = kpis.payment_success_rate(Tables(spark, root).payments)
-    path = job_dir(spark, "exports") + "/payment_success_rate_csv"
+    path = job_dir(spark, "exports", fresh=True) + "/payment_success_rate_csv"
     files.export_csv(result, path)
     return files.read_csv(spark, path, result.schema)
 
@@ -687,8 +687,12 @@ def stream_lag_monitor(spark: SparkSession, root: str) -> DataFrame:
         stream_table(spark, t.path("order_changes"), "order_changes").select(
             F.lit("orders").alias("table_name"), *cols)
     )
-    facts = {"user_events": t.user_events, "txns": t.txns, "payments": t.payments}
-    monitor.start_lag_monitor(spark, changes, facts, as_of(spark), out, ckpt).awaitTermination()
+
+    def facts() -> list[DataFrame]:
+        now = Tables(spark, root)
+        return [now.user_events, now.txns, now.payments]
+
+    monitor.start_lag_monitor(changes, facts, lambda: as_of(spark), out, ckpt).awaitTermination()
     return spark.read.parquet(out).select(*monitor.MONITOR_COLUMNS)
 
 

@@ -413,6 +413,8 @@ def failure_reasons_by_app_version(
     )
     return (
         failed.join(payment_devices(user_events), "transaction_id", "left")
+        .groupBy("device_id", "failure_reason")
+        .agg(F.sum("n").alias("n"))
         .join(devices.select("device_id", "app_version"), "device_id", "left")
         .groupBy("app_version", "failure_reason")
         .agg(F.sum("n").alias("failed_payments"))
@@ -663,6 +665,8 @@ def geo_device_segments(
         payments.groupBy("customer_id", "transaction_id")
         .agg(F.count(F.lit(1)).alias("n"), count_if(status == "SUCCESS").alias("ok"))
         .join(payment_devices(user_events), "transaction_id", "left")
+        .groupBy("customer_id", "device_id")
+        .agg(F.sum("n").alias("n"), F.sum("ok").alias("ok"))
     )
     pay = kpis.with_device_attributes(pay, devices, "left").join(cust, "customer_id", "left")
     pays = (

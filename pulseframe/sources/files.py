@@ -11,19 +11,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_table(
-    df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite"
-) -> DataFrame:
-    """Write `df` as Parquet and return the written table read back.
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Publish `df` as a new version of the table at `path` and return that version read back.
 
     Reading back cuts the lineage: later steps start from the files, not from
-    a re-run of the plan, which also survives the loss of executors.
+    a re-run of the plan, which also survives the loss of executors. Versions
+    returned earlier stay readable. With `partition_by`, rows are first brought
+    together by these columns, so the number of files follows the size of the data.
     """
-    w = df.write.mode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    out = df.sparkSession.read.parquet(path)
+    version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + uuid.uuid4().hex[:6]
+    publish_counted(df, path, version, count=False, partition_by=partition_by)
+    out = df.sparkSession.read.schema(df.schema).parquet(os.path.join(path, f"v={version}"))
     return out.select(*df.columns)
 
 
@@ -47,7 +45,7 @@ def publish_version(df: DataFrame, table_dir: str, version: str | None = None) -
 
 
 def publish_counted(
-    df: DataFrame, table_dir: str, version: str | None = None, count: bool = True
+    df: DataFrame, table_dir: str, version: str | None = None, count: bool = True, partition_by: list[str] | None = None
 ) -> tuple[str, int | None]:
     """`publish_version` that also returns the rows written, counted during the write itself."""
     version = version or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + uuid.uuid4().hex[:6]
@@ -55,7 +53,8 @@ def publish_counted(
     if count:
         observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         df = df.observe(observed, F.count(F.lit(1)).alias("rows"))
-    df.write.mode("overwrite").parquet(os.path.join(table_dir, f"v={version}"))
+    writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else df.write
+    writer.mode("overwrite").parquet(os.path.join(table_dir, f"v={version}"))
     if count:
         rows = observed.get["rows"]
     spark = df.sparkSession
@@ -137,7 +136,7 @@ def land_raw(changes: DataFrame, root: str, table_name: str) -> DataFrame:
     writing only appends. Returns rows written per commit date.
     """
     dated = changes.withColumn("commit_date", F.to_date("commit_ts"))
-    dated.write.mode("append").partitionBy("commit_date").parquet(os.path.join(root, table_name))
+    dated.hint("rebalance", "commit_date").write.mode("append").partitionBy("commit_date").parquet(os.path.join(root, table_name))
     return dated.groupBy("commit_date").agg(F.count(F.lit(1)).alias("rows_written")).select(
         F.lit(table_name).alias("table_name"), "commit_date", "rows_written"
     )

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +14,9 @@ from ..plans import kpis
 
 
 def start_lag_monitor(
-    spark: SparkSession,
     changes: DataFrame,
-    facts: dict[str, DataFrame],
-    as_of,
+    facts: Callable[[], list[DataFrame]],
+    clock: Callable[[], str | datetime],
     out: str,
     checkpoint: str,
     available_now: bool = True,
@@ -24,14 +25,16 @@ def start_lag_monitor(
 
     `changes` is a stream of (table_name, seq, commit_ts, apply_ts). Rows go to
     `<out>/batch_id=<id>`: one per replicated table seen in the batch (changes,
-    newest commit, mean and worst commit-to-apply lag) and one per fact table
-    (freshness at `as_of`).
+    newest commit, mean and worst commit-to-apply lag; a change delivered twice
+    counts once) and one per fact table (freshness). After each batch, `facts`
+    opens the events, transactions and payments anew and `clock` tells the time
+    to measure at, so a source that stalls grows stale.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         lag = micros_between("commit_ts", "apply_ts")
-        per_table = batch.groupBy("table_name").agg(
-            F.count_distinct("seq").alias("rows"),
+        per_table = batch.dropDuplicates(["table_name", "seq"]).groupBy("table_name").agg(
+            F.count(F.lit(1)).alias("rows"),
             F.max("commit_ts").alias("latest_ts"),
             F.sum(lag).alias("_s"),
             F.count(lag).alias("_n"),
@@ -45,7 +48,7 @@ def start_lag_monitor(
             seconds_3("_m").alias("max_lag_sec"),
             F.lit(None).cast("long").alias("freshness_sec"),
         )
-        fresh = kpis.freshness(facts["user_events"], facts["txns"], facts["payments"], as_of).select(
+        fresh = kpis.freshness(*facts(), clock()).select(
             "table_name",
             F.lit("facts").alias("kind"),
             F.lit(None).cast("long").alias("rows"),
@@ -145,7 +148,9 @@ def start_kpi_refresh(
         version = f"batch_id={batch_id:012d}"
         keyed = _keyed_event_changes(batch)
         keyed.write.mode("overwrite").partitionBy("event_date").parquet(os.path.join(facts_dir, version))
-        landed = spark_.read.parquet(os.path.join(facts_dir, version))
+        landed = spark_.read.schema(keyed.schema).parquet(os.path.join(facts_dir, version))
+        if landed.isEmpty():
+            return
         touched = landed.select("event_date").distinct()
         # A semi-join on the partition column: dynamic partition pruning reads only touched dates.
         history = spark_.read.parquet(facts_dir).join(touched, "event_date", "left_semi")

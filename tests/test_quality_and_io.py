@@ -257,3 +257,12 @@ def test_rows_without_a_key_are_rejected_one_by_one(spark, scratch):
     rows = [event(None, 1, "login", "2026-03-02 10:00:00"), event(None, 2, "login", "2026-03-02 11:00:00")]
     table(spark, "user_events", rows).write.parquet(os.path.join(scratch, "user_events.parquet"))
     assert [tuple(r) for r in jobs.quarantine_records(spark, scratch).collect()] == [("missing_key", 2, None)]
+
+
+def test_each_written_table_stays_readable_after_the_next(spark, scratch):
+    days = spark.sql("select id, date_add(date'2026-03-01', int(id % 3)) as day from range(30)")
+    first = files.write_table(days, scratch + "/t", ["day"])
+    second = files.write_table(days.where("id < 0"), scratch + "/t", ["day"])
+    assert (first.count(), second.count()) == (30, 0)
+    assert first.columns == second.columns == ["id", "day"]
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, days.collect()))

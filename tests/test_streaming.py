@@ -215,3 +215,39 @@ def test_kpi_refresh_follows_updates_and_deletes(spark, scratch):
     final = table(spark, "user_events", [a, b_moved])
     want = monitor.daily_event_kpis(final).collect()
     assert [tuple(r) for r in want] == [tuple(got["2026-03-02"])]
+
+
+def test_lag_monitor_counts_repeats_once_and_shows_a_stalled_source_ageing(spark, scratch):
+    from rows import event, payment, table, ts, txn
+
+    live = os.path.join(scratch, "changes")
+    os.makedirs(live)
+    schema = "table_name string, seq long, commit_ts timestamp_ntz, apply_ts timestamp_ntz"
+    start, four, ten = ts("2026-03-01 10:00:00"), ts("2026-03-01 10:00:04"), ts("2026-03-01 10:00:10")
+    facts = [
+        table(spark, "user_events", [event(1, 1, "login", "2026-03-01 10:00:00")]),
+        table(spark, "txns", [txn(1, 1, "COMPLETED", "2026-03-01 10:00:00")]),
+        table(spark, "payments", [payment(1, 1, "SUCCESS", "2026-03-01 10:00:00")]),
+    ]
+    times = iter(["2026-03-01 10:01:00", "2026-03-01 10:05:00"])
+    batches = [[("orders", 1, start, four), ("orders", 1, start, four), ("orders", 2, start, ten)], [("orders", 3, start, four)]]
+    out = os.path.join(scratch, "out")
+    for i, rows in enumerate(batches):
+        write_into(spark.createDataFrame(rows, schema), live, f"b{i}")
+        stream = spark.readStream.schema(schema).parquet(live)
+        monitor.start_lag_monitor(stream, lambda: facts, lambda: next(times), out, os.path.join(scratch, "ckpt")).awaitTermination()
+    got = spark.read.parquet(out).select(*monitor.MONITOR_COLUMNS).collect()
+    assert {(r.batch_id, r.rows, r.avg_lag_sec, r.max_lag_sec) for r in got if r.kind == "changes"} == {(0, 2, 7.0, 10.0), (1, 1, 4.0, 4.0)}
+    assert {(r.batch_id, r.freshness_sec) for r in got if r.kind == "facts"} == {(0, 60), (1, 300)}
+
+
+def test_kpi_refresh_takes_an_empty_batch(spark, scratch):
+    from rows import event, table
+
+    live = os.path.join(scratch, "events")
+    os.makedirs(live)
+    for name, rows in (("b0", []), ("b1", [event(1, 1, "login", "2026-03-02 10:00:00")])):
+        write_into(table(spark, "user_events", rows), live, name)
+        changes = monitor.as_insert_changes(stream_table(spark, live, "user_events"))
+        monitor.start_kpi_refresh(spark, changes, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")).awaitTermination()
+    assert [r.login_users for r in monitor.read_daily_event_kpis(spark, os.path.join(scratch, "out")).collect()] == [1]
