@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 BLOCK = 512
 LEVEL = 5
+SHARES = 16
 
 
 def letters(text: Column) -> Column:
@@ -36,10 +37,15 @@ def train(docs: DataFrame, pieces: int = 1000, piece_chars: int = 100) -> dict[s
     """
     middle = F.greatest(F.lit(1), F.floor(F.length("text") / 2).cast("int"))
     cut = docs.select("lang", F.substring(F.col("text"), middle, F.lit(piece_chars)).alias("piece"))
-    picked = Window.partitionBy("lang").orderBy(F.xxhash64("piece"), "piece")
+    order = [F.xxhash64("piece"), F.col("piece")]
+    # First the best of each share, so that a language's last choice is among SHARES * pieces rows at most.
+    some = Window.partitionBy("lang", "share").orderBy(*order)
     rows = (
         cut.where("lang is not null and piece is not null")
-        .withColumn("nth", F.row_number().over(picked))
+        .withColumn("share", F.spark_partition_id() % SHARES)
+        .withColumn("nth", F.row_number().over(some))
+        .where(F.col("nth") <= pieces)
+        .withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
         .where(F.col("nth") <= pieces)
         .groupBy("lang")
         .agg(F.array_join(F.sort_array(F.collect_list(letters(F.col("piece")))), " ").alias("sample"))
