@@ -40,6 +40,7 @@ ENDS = {
 TABLE_PARTS = {"table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"}
 SCOPES = {"table", "td", "th", "caption", "template", "button", "object"}
 HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 DEEPEST = 200  # elements nested deeper become siblings, so no page exhausts the stack
 
@@ -77,9 +78,16 @@ class TreeBuilder(HTMLParser):
             if self.open[i].tag in within:
                 return
 
+    def leave_head(self) -> None:
+        """Close a head that is the innermost open element: what comes next cannot stand in it."""
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        if tag not in IN_HEAD:
+            self.leave_head()
         if tag in BLOCKS:
             self.end({"p"}, SCOPES)
         if tag in ENDS:
@@ -96,6 +104,8 @@ class TreeBuilder(HTMLParser):
         self.end({tag}, {"table"} - {tag} if tag in TABLE_PARTS else SCOPES - {tag})
 
     def handle_data(self, data: str) -> None:
+        if BLANKS.sub("", data):
+            self.leave_head()
         self.open[-1].parts.append(data)
 
 
