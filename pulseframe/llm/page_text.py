@@ -9,6 +9,8 @@ padded to columns. Nothing visible is left out, menus and notices included.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Generator, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -42,7 +44,6 @@ SCOPES = {"table", "td", "th", "caption", "template", "button", "object"}
 HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
 IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 BLANKS = re.compile(r"[ \t\n\r\f]+")
-DEEPEST = 200  # elements nested deeper become siblings, so no page exhausts the stack
 
 
 class Element:
@@ -65,23 +66,31 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", {})
         self.open = [self.root]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of each tag's open elements, but for the root
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers, which the parser would count here, are of no use
 
     def end(self, tags: set[str], within: set[str]) -> None:
         """Close the nearest open element of `tags`, unless one of `within` comes first."""
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
-                del self.open[i:]
-                return
-            if self.open[i].tag in within:
-                return
+        nearest = self.nearest(tags)
+        if nearest and nearest >= self.nearest(within):
+            while len(self.open) > nearest:
+                self.places[self.open.pop().tag].pop()
+
+    def nearest(self, tags: set[str]) -> int:
+        """Place of the innermost open element of `tags`, 0 if there is none."""
+        found = 0
+        for tag in tags:
+            places = self.places.get(tag)
+            if places and places[-1] > found:
+                found = places[-1]
+        return found
 
     def leave_head(self) -> None:
         """Close a head that is the innermost open element: what comes next cannot stand in it."""
         if self.open[-1].tag == "head":
-            self.open.pop()
+            self.end({"head"}, set())
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag == "html":
@@ -94,7 +103,8 @@ class TreeBuilder(HTMLParser):
             self.end(*ENDS[tag])
         element = Element(tag, dict(attributes))
         self.open[-1].parts.append(element)
-        if tag not in EMPTY and len(self.open) < DEEPEST:
+        if tag not in EMPTY:
+            self.places[tag].append(len(self.open))
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
@@ -109,11 +119,18 @@ class TreeBuilder(HTMLParser):
         self.open[-1].parts.append(data)
 
 
+Lines = list["str | Lines"]
+
+
 class Writer:
-    """Collects lines of text; `gap` asks for an empty line before the next one."""
+    """Collects lines of text; `gap` asks for an empty line before the next one.
+
+    Lines of inner blocks are kept as lists inside the list, so that those of
+    deep blocks are not copied once for every block around them.
+    """
 
     def __init__(self):
-        self.lines: list[str] = []
+        self.lines: Lines = []
         self.line: list[str] = []
         self.gap = False
 
@@ -124,51 +141,93 @@ class Writer:
         if text or keep_empty:
             self.add([text])
 
-    def add(self, lines: list[str]) -> None:
+    def add(self, lines: Lines) -> None:
         if lines and self.gap and self.lines:
             self.lines.append("")
         self.gap = self.gap and not lines
-        self.lines += lines
+        if lines:
+            self.lines.append(lines)
 
-    def write(self, element: Element) -> None:
-        for part in element.parts:
-            if isinstance(part, str):
-                self.line.append(part)
-            elif part.hidden:
-                continue
-            elif part.tag == "br":
-                self.end_line(keep_empty=True)
-            elif part.tag in BLOCKS:
-                self.end_line()
-                self.gap |= part.tag in APART
-                self.add(BLOCK_LINES.get(part.tag, lines_of)(part))
-                self.gap |= part.tag in APART
-            else:
-                self.write(part)
+
+# A layout is a generator: it yields the layouts of inner elements, is sent their lines and returns its own.
+Layout = Generator["Layout", Lines, Lines]
+
+
+def flat(lines: Lines) -> list[str]:
+    out, waiting = [], [iter(lines)]
+    while waiting:
+        for line in waiting[-1]:
+            if isinstance(line, list):
+                waiting.append(iter(line))
+                break
+            out.append(line)
+        else:
+            waiting.pop()
+    return out
 
 
 def lines_of(element: Element) -> list[str]:
+    """Lines of an element. Layouts that wait for inner ones are kept in a list, so a page may nest to any depth."""
+    waiting, lines = [flow(element)], None
+    while waiting:
+        try:
+            inner = waiting[-1].send(lines)
+        except StopIteration as done:
+            waiting.pop()
+            lines = done.value
+        else:
+            waiting.append(inner)
+            lines = None
+    return flat(lines)
+
+
+def _visible(element: Element) -> Iterator[Element | str]:
+    """Visible parts in order; inline elements are followed by their own parts, blocks stand for theirs."""
+    waiting = [iter(element.parts)]
+    while waiting:
+        for part in waiting[-1]:
+            if isinstance(part, str):
+                yield part
+            elif not part.hidden:
+                yield part
+                if part.tag not in BLOCKS:
+                    waiting.append(iter(part.parts))
+                    break
+        else:
+            waiting.pop()
+
+
+def flow(element: Element) -> Layout:
     writer = Writer()
-    writer.write(element)
+    for part in _visible(element):
+        if isinstance(part, str):
+            writer.line.append(part)
+        elif part.tag == "br":
+            writer.end_line(keep_empty=True)
+        elif part.tag in BLOCKS:
+            writer.end_line()
+            writer.gap |= part.tag in APART
+            writer.add((yield BLOCK_LAYOUTS.get(part.tag, flow)(part)))
+            writer.gap |= part.tag in APART
     writer.end_line()
     return writer.lines
 
 
-def preformatted(element: Element) -> list[str]:
-    return "".join(_texts(element)).strip("\n").expandtabs().split("\n")
-
-
-def _texts(element: Element):
-    for part in element.parts:
+def preformatted(element: Element) -> Layout:
+    texts, waiting = [], [element]
+    while waiting:
+        part = waiting.pop()
         if isinstance(part, str):
-            yield part
+            texts.append(part)
         elif part.tag == "br":
-            yield "\n"
-        elif not part.hidden:
-            yield from _texts(part)
+            texts.append("\n")
+        elif part is element or not part.hidden:
+            waiting += reversed(part.parts)
+    return "".join(texts).strip("\n").expandtabs().split("\n")
+    yield  # a generator like the other layouts, though it needs no inner ones
 
 
-def list_items(element: Element) -> list[str]:
+def list_items(element: Element) -> Layout:
     """Every item behind its mark, with further lines indented to match."""
     out, number = [], element.start
     loose = Element("div", {})
@@ -176,18 +235,18 @@ def list_items(element: Element) -> list[str]:
         if isinstance(part, str) or part.tag != "li":
             loose.parts.append(part)
             continue
-        out += lines_of(loose)
+        out += flat((yield flow(loose)))
         loose.parts = []
         if part.hidden:
             continue
         mark = f"{number}. " if element.tag == "ol" else "- "
         number += 1
-        own = lines_of(part) or [""]
+        own = flat((yield flow(part))) or [""]
         out += [(mark + own[0]).rstrip(), *(" " * len(mark) + line if line else "" for line in own[1:])]
-    return out + lines_of(loose)
+    return out + flat((yield flow(loose)))
 
 
-def table(element: Element) -> list[str]:
+def table(element: Element) -> Layout:
     """Rows of cells padded to the width of their columns, two spaces apart; a caption comes first."""
     caption, rows = [], []
     waiting = [element]
@@ -195,7 +254,10 @@ def table(element: Element) -> list[str]:
         part = waiting.pop()
         if part.tag == "tr":
             cells = [c for c in part.parts if isinstance(c, Element) and c.tag in ("td", "th") and not c.hidden]
-            rows.append([(lines_of(c), c.span) for c in cells])
+            row = []
+            for c in cells:
+                row.append((flat((yield flow(c))), c.span))
+            rows.append(row)
             rest = [c for c in part.parts if isinstance(c, str) or c.tag not in ("td", "th")]
         else:
             inner = [c for c in part.parts if isinstance(c, Element) and c.tag in ("thead", "tbody", "tfoot", "tr")]
@@ -203,7 +265,7 @@ def table(element: Element) -> list[str]:
             rest = [c for c in part.parts if isinstance(c, str) or c.tag not in ("thead", "tbody", "tfoot", "tr")]
         loose = Element("div", {})
         loose.parts = rest
-        caption += lines_of(loose)
+        caption += flat((yield flow(loose)))
     widths: dict[int, int] = {}
     for row in rows:
         column = 0
@@ -223,7 +285,7 @@ def table(element: Element) -> list[str]:
     return caption + out
 
 
-BLOCK_LINES = {"pre": preformatted, "ul": list_items, "ol": list_items, "menu": list_items, "table": table}
+BLOCK_LAYOUTS = {"pre": preformatted, "ul": list_items, "ol": list_items, "menu": list_items, "table": table}
 
 
 def page_to_text(html: str | None) -> str:

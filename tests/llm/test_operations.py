@@ -210,6 +210,8 @@ def test_archives_give_back_payloads_that_imitate_records(spark, tmp_path):
     ("<table><tr><th>Name<th>No<tr><td>pie<td>3</table>end", "Name  No\npie   3\n\nend"),
     ("<script>if (a < b) document.write('<p>no</p>')</script><pre> a\n  b</pre>", " a\n  b"),
     ("<div>" * 5000 + "deep", "deep"),
+    ("<div>" * 5000 + "<script>no</script><div hidden>no<ul><li>no</ul>no</div><ul><li>a<li>b</ul>", "- a\n- b"),
+    ("<b>" * 5000 + "<table><tr><td>a<td>b</table>" + "<div hidden>" + "<i>" * 300 + "<div>no</div>no", "a  b"),
     ("<head><title>t</title><h1>Hello</h1><p>text", "Hello\n\ntext"),
     ("<head> <title>t</title>\n<noscript><img><p>no</noscript><style>p {}</style> bare <b>text</b>", "bare text"),
 ])
