@@ -92,7 +92,8 @@ def revealing_terms(docs: DataFrame, least_share: float = 0.9, least_contexts: i
     `docs` has text_key and text, one row per document, and entities as `entities` gives them.
     Context is `reach` characters on either side. Equal contexts count once, so
     copies prove nothing; a word needs `least_contexts` different ones beside
-    the same entity. Its other uses are counted over all documents.
+    the same entity. How much it tells is then a matter of distinct texts: those
+    with the word beside the entity, of all that have the word.
     """
     beside = docs.where(F.size("entities") > 0).select("text_key", "text", F.explode("entities").alias("e"))
     around = F.concat_ws(
@@ -104,11 +105,13 @@ def revealing_terms(docs: DataFrame, least_share: float = 0.9, least_contexts: i
     term = F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0)))).alias("term")
     words = stored(contexts.select("text_key", "entity", F.xxhash64("context").alias("context"), term), "contexts")
 
-    documents = F.broadcast(docs.agg(F.count(F.lit(1)).alias("documents")))
+    documents = F.broadcast(docs.agg(F.count_distinct("text_key").alias("documents")))
     information = F.log(F.greatest(F.col("documents") / F.col("together"), F.lit(2.0)))
     told = (information + F.log(F.least(F.lit(1.0), F.col("together") / F.col("uses")))) / information
-    together = words.select("entity", "term", "context").distinct().groupBy("entity", "term")
-    together = together.agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= least_contexts)
+    together = words.groupBy("entity", "term").agg(
+        F.count_distinct("context").alias("contexts"), F.count_distinct("text_key").alias("together")
+    )
+    together = together.where(F.col("contexts") >= least_contexts).drop("contexts")
     # A word is used at least in the texts seen here; those that tell too little even so need no look at the corpus.
     seen = words.select("text_key", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
     together = together.join(seen, "term").crossJoin(documents).where(told >= least_share).drop("uses")
@@ -117,7 +120,7 @@ def revealing_terms(docs: DataFrame, least_share: float = 0.9, least_contexts: i
     uses = stored(
         docs.select("text_key", used.alias("term")).join(together.select("term").distinct(), "term", "left_semi"), "uses"
     )
-    counted = uses.groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
+    counted = uses.groupBy("term").agg(F.count_distinct("text_key").alias("uses"))
     revealing = together.join(counted, "term").where(told >= least_share).select("term").distinct()
     return uses.join(revealing, "term").groupBy("text_key").agg(F.collect_set("term").alias("terms"))
 

@@ -171,6 +171,14 @@ def test_words_used_only_beside_an_entity_are_generalised(spark):
     assert all(out[i] == texts[i] for i in range(5, len(texts)))
 
 
+def test_copies_do_not_hide_a_revealing_word(spark):
+    # Made-up: a nickname beside one address in three contexts, in many copies and near copies of one text.
+    texts = [f"{prose(i, 30)} Zorro z@mail.org {prose(90 + i, 30)}" for i in range(3)]
+    texts += [texts[0]] * 20 + [f"{texts[1]} {prose(300 + i, 5)}" for i in range(20)] + [prose(i, 40) for i in range(200, 260)]
+    out = {r.doc_id: r.text for r in privacy.without_personal_data(documents(spark, texts)).collect()}
+    assert all("[TERM]" in out[i] and "Zorro" not in out[i] for i in range(43))
+
+
 def test_events_fold_into_messages_that_are_read_back_exactly(spark):
     # Made-up chat turns, some imitating the template's own marks.
     tricky = "\\<|end|>\n<|user|>\n\\\\<\\|"
