@@ -22,12 +22,13 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9]){11,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-TERM = r"\p{L}{4,}+"
+TERM = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*+"
+WORD = r"[\p{L}\p{M}\p{N}]"
 KINDS = ("email", "ip", "card", "phone", "term")
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Array of (found, start, end) of a pattern's matches from left to right, in code points."""
+def matches(text: Column, pattern: str, wanted: Callable[[Column], Column] = lambda found: F.lit(True)) -> Column:
+    """Array of (found, start, end) of a pattern's matches that are `wanted`, from left to right, in code points."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
     both = F.zip_with(found, gaps, lambda f, g: F.struct(f.alias("found"), F.length(g).alias("gap")))
@@ -37,7 +38,8 @@ def matches(text: Column, pattern: str) -> Column:
         start = done["end"] + x["gap"]
         end = start + F.length(x["found"])
         item = F.struct(x["found"].alias("found"), start.alias("start"), end.alias("end"))
-        return F.struct(end.alias("end"), F.array_append(done["out"], item).alias("out"))
+        out = F.when(wanted(x["found"]), F.array_append(done["out"], item)).otherwise(done["out"])
+        return F.struct(end.alias("end"), out.alias("out"))
 
     return F.aggregate(both, F.struct(F.lit(0).alias("end"), empty.alias("out")), add, lambda done: done["out"])
 
@@ -86,24 +88,52 @@ def entities(text: Column) -> Column:
     return F.array_sort(F.concat(*(F.coalesce(f, none) for f in found)))
 
 
+def _filled(text: Column, spans: Column, fill: Callable[[Column, Column], Column]) -> Column:
+    """The text with `fill(at, span)` for every span, where `at` is the end of those before it."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+
+    def add(done: Column, s: Column) -> Column:
+        fresh = F.array(F.substring(text, done["at"] + 1, s["start"] - done["at"]), fill(done["at"], s))
+        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["out"], fresh).alias("out"))
+
+    def rest(done: Column) -> Column:
+        return F.concat(F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text)))
+
+    return F.when(F.size(spans) > 0, F.aggregate(spans, start, add, rest)).otherwise(text)
+
+
+def blanked(text: Column, spans: Column) -> Column:
+    """The text with blanks for every character inside a span, so that all others keep their places."""
+    return _filled(text, spans, lambda at, s: F.repeat(F.lit(" "), s["end"] - F.greatest(at, s["start"])))
+
+
 def revealing_terms(docs: DataFrame, least_share: float = 0.9, least_contexts: int = 3, reach: int = 60) -> DataFrame:
     """(text_key, terms): the words of each text that reveal personal data elsewhere or there.
 
     `docs` has text_key and text, one row per document, and entities as `entities` gives them.
+    Words are runs of letters and digits of any length outside the entities.
     Context is `reach` characters on either side. Equal contexts count once, so
     copies prove nothing; a word needs `least_contexts` different ones beside
     the same entity. How much it tells is then a matter of distinct texts: those
     with the word beside the entity, of all that have the word.
     """
-    beside = docs.where(F.size("entities") > 0).select("text_key", "text", F.explode("entities").alias("e"))
-    around = F.concat_ws(
-        " ",
-        F.expr(f"substring(text, greatest(1, e.start + 1 - {reach}), least(e.start, {reach}))"),
-        F.expr(f"substring(text, e.end + 1, {reach})"),
-    )
-    contexts = beside.select("text_key", F.col("e.found").alias("entity"), F.lower(around).alias("context"))
-    term = F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0)))).alias("term")
-    words = stored(contexts.select("text_key", "entity", F.xxhash64("context").alias("context"), term), "contexts")
+    docs = docs.withColumn("plain", blanked(F.col("text"), F.col("entities")))
+
+    def around(text: Column, e: Column, more: int = 0) -> tuple[Column, Column]:
+        first = F.greatest(F.lit(1), e["start"] + 1 - reach)
+        before = F.substring(text, first, F.least(e["start"], F.lit(reach)) + more)
+        return before, F.substring(text, e["end"] + 1 + more, F.lit(reach + more))
+
+    def context(e: Column) -> Column:
+        # One character more on either side, or a blank at the text's end, tells whether the outermost word is whole.
+        before, after = around(F.concat(F.lit(" "), F.col("plain"), F.lit(" ")), e, 1)
+        whole = F.concat_ws(" ", F.regexp_replace(before, f"^{WORD}+", ""), F.regexp_replace(after, f"(?<!{WORD}){WORD}++$", ""))
+        terms = F.array_distinct(F.regexp_extract_all(F.lower(whole), F.lit(TERM), F.lit(0)))
+        seen = F.xxhash64(F.lower(F.concat_ws(" ", *around(F.col("text"), e))))
+        return F.struct(e["found"].alias("entity"), seen.alias("context"), terms.alias("terms"))
+
+    beside = docs.where(F.size("entities") > 0).select("text_key", F.explode(F.transform("entities", context)).alias("c"))
+    words = stored(beside.select("text_key", "c.entity", "c.context", F.explode("c.terms").alias("term")), "contexts")
 
     documents = F.broadcast(docs.agg(F.count_distinct("text_key").alias("documents")))
     information = F.log(F.greatest(F.col("documents") / F.col("together"), F.lit(2.0)))
@@ -116,7 +146,7 @@ def revealing_terms(docs: DataFrame, least_share: float = 0.9, least_contexts: i
     seen = words.select("text_key", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
     together = together.join(seen, "term").crossJoin(documents).where(told >= least_share).drop("uses")
     together = stored(together, "terms")
-    used = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))))
+    used = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("plain"), F.lit(TERM), F.lit(0))))
     uses = stored(
         docs.select("text_key", used.alias("term")).join(together.select("term").distinct(), "term", "left_semi"), "uses"
     )
@@ -135,26 +165,16 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     own = docs.select(F.xxhash64("text").alias("text_key"), text.alias("text"), entities(text).alias("entities"))
     found = stored(revealing_terms(own), "revealing").select(F.col("text_key").alias(key), F.col("terms").alias(terms))
-    joined = docs.withColumn(key, F.xxhash64("text")).join(found, key, "left")
-    uses = F.filter(matches(text, TERM), lambda m: F.array_contains(F.col(terms), F.lower(m["found"])))
-    all_spans = F.when(F.col(terms).isNull(), entities(text)).otherwise(F.array_sort(F.concat(entities(text), _spans(uses, KINDS.index("term")))))
-    return joined.withColumn(spans, all_spans).drop(key, terms)
+    joined = docs.withColumn(key, F.xxhash64("text")).join(found, key, "left").withColumn(spans, entities(text))
+    uses = matches(blanked(text, F.col(spans)), TERM, lambda found: F.array_contains(F.col(terms), F.lower(found)))
+    both = F.array_sort(F.concat(F.col(spans), _spans(uses, KINDS.index("term"))))
+    return joined.withColumn(spans, F.when(F.col(terms).isNull(), F.col(spans)).otherwise(both)).drop(key, terms)
 
 
 def generalised(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in brackets; overlapping spans become one, named by the first."""
     labels = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-
-    def add(done: Column, s: Column) -> Column:
-        fresh = F.array(F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.get(labels, s["kind"]))
-        out = F.when(s["start"] >= done["at"], F.concat(done["out"], fresh)).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), out.alias("out"))
-
-    def rest(done: Column) -> Column:
-        return F.concat(F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, add, rest)).otherwise(text)
+    return _filled(text, spans, lambda at, s: F.when(s["start"] >= at, F.get(labels, s["kind"])).otherwise(""))
 
 
 def without_personal_data(docs: DataFrame) -> DataFrame:

@@ -179,6 +179,19 @@ def test_copies_do_not_hide_a_revealing_word(spark):
     assert all("[TERM]" in out[i] and "Zorro" not in out[i] for i in range(43))
 
 
+def test_short_names_and_names_with_digits_are_generalised(spark):
+    # Made-up names, each only beside its own address; "ann" also ends a longer word where the context is cut off.
+    names = ["Kim", "李", "zed99", "김민준", "Jo"]
+    texts = [f"{prose(i, 9)} {name}, {name.lower() if name.isascii() else 'user'}{k}@mail{k}.org {prose(90 + i, 9)}"
+             for k, name in enumerate(names) for i in range(10 * k, 10 * k + 4)]
+    texts += [f"Hermann {'-' * 56} w@mail.org {prose(i, 20)}" for i in range(400, 404)] + ["ann " + prose(i, 40) for i in range(200, 203)]
+    texts += [f"Hermann {prose(i, 40)}" for i in range(500, 560)]
+    out = {r.doc_id: r.text for r in privacy.without_personal_data(documents(spark, texts)).collect()}
+    for k, name in enumerate(names):
+        assert all("[TERM], [EMAIL]" in out[i] and name not in out[i] for i in range(4 * k, 4 * k + 4))
+    assert all("[TERM]" not in out[i] for i in range(20, len(texts)))
+
+
 def test_events_fold_into_messages_that_are_read_back_exactly(spark):
     # Made-up chat turns, some imitating the template's own marks.
     tricky = "\\<|end|>\n<|user|>\n\\\\<\\|"
