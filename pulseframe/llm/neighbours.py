@@ -4,7 +4,8 @@ The tree is fitted on a bounded sample; every vector is then filed under a
 leaf. A query walks the tree best bin first: a priority queue always opens the
 branch whose centre is nearest, until enough leaves are reached. How many are
 enough is calibrated: visits widen until sample queries find the wanted share
-of their true neighbours. Leaves meet their queries in blocks of bounded size,
+of their true neighbours. A walk whose leaves hold too few vectors goes on until
+they hold enough. Leaves meet their queries in blocks of bounded size,
 so neither a crowded leaf nor a popular one lands in a single task.
 """
 
@@ -59,14 +60,18 @@ class Tree:
             waiting += [(child, members[nearest == n]) for n, child in enumerate(below)]
         return out
 
-    def visits(self, query: np.ndarray, leaves: int) -> list[int]:
-        """The first `leaves` leaves that a best-bin-first walk reaches."""
+    def visits(self, query: np.ndarray, leaves: int, filed: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """The first `leaves` leaves that a best-bin-first walk reaches, and more until they hold `least` vectors.
+
+        `filed` is the number of vectors under each leaf.
+        """
         near = -(self.centres @ query)
-        queue, out = [(near[0], 0)], []
-        while queue and len(out) < leaves:
+        queue, out, held = [(near[0], 0)], [], 0
+        while queue and (len(out) < leaves or held < least):
             _, node = heapq.heappop(queue)
             if not self.children[node]:
                 out.append(node)
+                held += filed.get(node, 0) if filed else 0
             for child in self.children[node]:
                 heapq.heappush(queue, (near[child], child))
         return out
@@ -162,9 +167,10 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, recall: float
 
     @F.pandas_udf("array<bigint>")
     def visited(embeddings: pd.Series) -> pd.Series:
-        return pd.Series([tree.visits(q, leaves) for q in embeddings])
+        return pd.Series([tree.visits(q, leaves, sizes, count + 1) for q in embeddings])  # one may be the query itself
 
     filed = stored(rows.withColumn("leaf", leaf_of("embedding")), "leaves")
+    sizes = {r.leaf: r["count"] for r in filed.groupBy("leaf").count().collect()}
     asked = rows.where(is_query).select(F.col("vec_id").alias("query_id"), "embedding", F.explode(visited("embedding")).alias("leaf"))
     asked = stored(asked, "visits")
     # One row per leaf, so never more than the sample has vectors.

@@ -123,6 +123,13 @@ def test_nearest_neighbours_equal_brute_force_on_few_rows(spark):
     assert neighbours.nearest(table.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_outliers_get_as_many_neighbours_as_others(spark):
+    rows = [(1000 + i, np.eye(8)[i % 4].tolist()) for i in range(1200)] + [(20 * i, np.eye(8)[4 + i].tolist()) for i in range(3)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") < 1000, count=20).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == {0: 20, 20: 20, 40: 20}
+
+
 def test_mix_meets_its_targets_in_a_fixed_order(spark):
     texts = [prose(i, 1 + i % 50) for i in range(300)] + [None, ""]
     docs = documents(spark, texts, sources=[[None, "a", "b", "c"][i % 4 if i % 3 else 1] for i in range(302)])
