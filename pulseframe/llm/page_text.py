@@ -17,7 +17,13 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-UNSEEN = {"head", "title", "script", "style", "template", "noscript", "object", "iframe", "audio", "video", "canvas", "svg", "datalist"}
+UNSEEN = {"head", "title", "script", "style", "template", "noscript", "object", "iframe", "audio", "video", "canvas", "datalist"}
+# Parts of a drawing that are not drawn where they stand, and start tags that cannot stand in one and so end it.
+UNDRAWN = {"desc", "defs", "metadata", "symbol", "clippath", "mask", "marker", "pattern", "lineargradient", "radialgradient", "filter"}
+NOT_IN_SVG = set(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre "
+    "ruby s small span strong strike sub sup table tt u ul var".split()
+)
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 APART = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "ul", "ol", "menu", "dl", "table", "figure", "hr"}
 BLOCKS = APART | {
@@ -87,6 +93,10 @@ class TreeBuilder(HTMLParser):
                 found = places[-1]
         return found
 
+    def in_svg(self) -> bool:
+        """Whether the innermost open element is part of a drawing, not HTML around or inside it."""
+        return bool(self.places.get("svg")) and self.nearest({"svg"}) > self.nearest({"foreignobject", "desc", "title"})
+
     def leave_head(self) -> None:
         """Close a head that is the innermost open element: what comes next cannot stand in it."""
         if self.open[-1].tag == "head":
@@ -97,18 +107,31 @@ class TreeBuilder(HTMLParser):
             return
         if tag not in IN_HEAD:
             self.leave_head()
-        if tag in BLOCKS:
-            self.end({"p"}, SCOPES)
-        if tag in ENDS:
-            self.end(*ENDS[tag])
-        element = Element(tag, dict(attributes))
-        self.open[-1].parts.append(element)
+        if tag in NOT_IN_SVG and self.in_svg():
+            self.end({"svg"}, set())
+        element, parent = Element(tag, dict(attributes)), self.open[-1]
+        if self.in_svg():
+            given = dict(attributes)
+            element.hidden |= tag in UNDRAWN or given.get("display") == "none" or given.get("visibility") in ("hidden", "collapse")
+            if tag == "text" or tag == "tspan" and ("x" in given or "y" in given):
+                parent.parts.append(Element("div", {}))  # a label has a place of its own, so a line of its own
+                parent = parent.parts[-1]
+        else:
+            if tag in BLOCKS:
+                self.end({"p"}, SCOPES)
+            if tag in ENDS:
+                self.end(*ENDS[tag])
+            parent = self.open[-1]
+        parent.parts.append(element)
         if tag not in EMPTY:
             self.places[tag].append(len(self.open))
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attributes)  # outside of SVG the slash means nothing
+        drawn = tag == "svg" or self.in_svg()
+        self.handle_starttag(tag, attributes)
+        if drawn and self.open[-1].tag == tag:  # outside of SVG the slash means nothing
+            self.end({tag}, set())
 
     def handle_endtag(self, tag: str) -> None:
         self.end({tag}, {"table"} - {tag} if tag in TABLE_PARTS else SCOPES - {tag})
@@ -116,7 +139,8 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if BLANKS.sub("", data):
             self.leave_head()
-        self.open[-1].parts.append(data)
+        if not self.in_svg() or self.nearest({"text"}) > self.nearest({"svg"}):
+            self.open[-1].parts.append(data)
 
 
 Lines = list["str | Lines"]

@@ -240,6 +240,8 @@ def test_archives_give_back_payloads_that_imitate_records(spark, tmp_path):
     ("<div>" * 5000 + "deep", "deep"),
     ("<div>" * 5000 + "<script>no</script><div hidden>no<ul><li>no</ul>no</div><ul><li>a<li>b</ul>", "- a\n- b"),
     ("<b>" * 5000 + "<table><tr><td>a<td>b</table>" + "<div hidden>" + "<i>" * 300 + "<div>no</div>no", "a  b"),
+    ("<p>see <svg><title>no</title><defs/><g>no<rect/><text x=1>Jan</text><text>Feb <tspan>28</tspan></text></g></svg> end", "see\nJan\nFeb 28\nend"),
+    ("a<svg><path d=''/></svg>b<svg/>c<svg><foreignObject><p>in</p></foreignObject><path><div>out</div>", "abc\n\nin\n\nout"),
     ("<head><title>t</title><h1>Hello</h1><p>text", "Hello\n\ntext"),
     ("<head> <title>t</title>\n<noscript><img><p>no</noscript><style>p {}</style> bare <b>text</b>", "bare text"),
 ])
