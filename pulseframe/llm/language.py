@@ -31,9 +31,10 @@ def letters(text: Column) -> Column:
 def train(docs: DataFrame, pieces: int = 1000, piece_chars: int = 100) -> dict[str, bytes]:
     """Dictionary per language from `docs` (text, lang); rows without either are ignored.
 
-    The sample is bounded: from the middle of `pieces` documents per language,
-    picked by a hash of their text, `piece_chars` characters each. Many short
-    pieces keep one copied passage from standing for a language.
+    The sample is bounded: `pieces` different pieces per language, picked by
+    their hash, of `piece_chars` characters from the middle of a document. Many
+    short pieces, each taken once, keep one copied passage from standing for a
+    language.
     """
     middle = F.greatest(F.lit(1), F.floor(F.length("text") / 2).cast("int"))
     cut = docs.select("lang", F.substring(F.col("text"), middle, F.lit(piece_chars)).alias("piece"))
@@ -42,6 +43,7 @@ def train(docs: DataFrame, pieces: int = 1000, piece_chars: int = 100) -> dict[s
     some = Window.partitionBy("lang", "share").orderBy(*order)
     rows = (
         cut.where("lang is not null and piece is not null")
+        .distinct()
         .withColumn("share", F.spark_partition_id() % SHARES)
         .withColumn("nth", F.row_number().over(some))
         .where(F.col("nth") <= pieces)

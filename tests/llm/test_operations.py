@@ -45,6 +45,12 @@ def test_language_is_told_from_held_out_text_and_odd_texts_are_rejected(spark):
     assert language.train(train.limit(0)) == {}
 
 
+def test_language_sample_takes_each_piece_once(spark):
+    texts = ["alpha", "beta", "gamma", "delta"]
+    # Pieces begin at the middle of a text's length.
+    assert language.train(documents(spark, texts * 20, ["x"] * 80), pieces=4) == {"x": b"amma elta eta lpha"}
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark):
     long = prose(1, 400)
     texts = [long, long, long + " end", long.replace("three", "3", 2), prose(2, 50), "", None, " \t", "one", "ONE", "one two"]
