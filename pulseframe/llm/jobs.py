@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pulseframe.session import job_dir
 
-from . import decontaminate, language, mixing, neighbours, page_text, privacy, repeats, simhash, warc
+from . import decontaminate, exact_copies, language, mixing, neighbours, page_text, privacy, repeats, simhash, warc
 from .tables import stored
 
 SHINGLE_WORDS = 4
@@ -107,3 +107,10 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of every page, laid out as a browser shows it."""
     return table(spark, folder, "pages").select("page_id", "url", page_text.visible_text("html").alias("text"))
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents say exactly the same, and which one of them stays."""
+    groups = exact_copies.equal_texts(table(spark, folder, "documents"))
+    digest = F.sha2(exact_copies.normalised(F.col("text")), 256)
+    return groups.select("doc_id", "keep_id", "group_size", "kept", digest.alias("text_sha256"))
