@@ -16,8 +16,8 @@ from pulseframe.operators.bloom import BloomFilter
 from .tables import stored
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-FIRST_PIECE = 64
-GROWTH = 8  # how much longer each piece is than the one before it
+FIRST_PIECE = 256
+GROWTH = 16  # how much longer each piece is than the one before it
 HOT_SHARE = 1000  # groups with at least one row in so many are joined without a shuffle
 
 
@@ -30,15 +30,16 @@ def _piece(start: int, length: int) -> Column:
     return normalised(F.substring("doc.text", start + 1, length))
 
 
-def _join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join `rows` with `groups` (unique keys, n rows each): the few largest groups, at most HOT_SHARE, are
-    broadcast, so their rows stay where they are; the others are small enough to meet by key."""
+def _with_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """`rows` with the columns of `groups` (unique keys, n rows each), null where there is no group.
+
+    The few largest groups, at most HOT_SHARE, are broadcast, so their rows
+    stay where they are; the others are small enough to meet by key.
+    """
     total = groups.agg(F.sum("n")).first()[0] or 0
     hot = F.broadcast(groups.where(F.col("n") * HOT_SHARE >= total))
     cold = groups.where(F.col("n") * HOT_SHARE < total)
-    if how == "left_anti":
-        return rows.join(hot, keys, how).join(cold, keys, how)
-    return rows.join(hot, keys).unionByName(rows.join(cold, keys))
+    return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(cold, keys, "left"))
 
 
 def _groups(docs: DataFrame) -> DataFrame:
@@ -47,20 +48,20 @@ def _groups(docs: DataFrame) -> DataFrame:
     shared = rows.groupBy("piece").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = stored(shared.withColumn("group", F.monotonically_increasing_id()), "shared-beginnings")
     maybe = BloomFilter(shared, "piece").may_hold("piece")
-    alone = [rows.where(~maybe), _join_groups(rows.where(maybe), shared, ["piece"], "left_anti")]
+    left = _with_groups(rows.where(maybe), shared, ["piece"]).select("doc", "group")
+    left = stored(left.withColumn("row", F.monotonically_increasing_id()), "text-groups")
     done = [
         part.select("doc", F.col("doc.doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), F.lit(True).alias("kept"))
-        for part in alone
+        for part in (rows.where(~maybe), left.where("group is null"))
     ]
-    left = _join_groups(rows.where(maybe), shared, ["piece"], "inner").select("doc", "group")
-    left = stored(left.withColumn("row", F.monotonically_increasing_id()), "text-groups")
+    left = left.where("group is not null")
     start, length = FIRST_PIECE, FIRST_PIECE * GROWTH
     while not left.isEmpty():
         left = left.withColumn("piece", _piece(start, length))
         last = F.max(F.struct("doc.doc_id", "row")).alias("last")
         groups = stored(left.groupBy("group", "piece").agg(F.count(F.lit(1)).alias("n"), last), "text-pieces")
         ended = (F.col("n") == 1) | (F.char_length("piece") < length)
-        split = stored(_join_groups(left, groups, ["group", "piece"], "inner").select("doc", "row", "last", "n", ended.alias("ended")), "text-groups")
+        split = stored(_with_groups(left, groups, ["group", "piece"]).select("doc", "row", "last", "n", ended.alias("ended")), "text-groups")
         kept = F.col("row") == F.col("last.row")
         done.append(split.where("ended").select("doc", F.col("last.doc_id").alias("keep_id"), F.col("n").alias("group_size"), kept.alias("kept")))
         left = split.where("not ended").select("doc", "row", F.col("last.row").alias("group"))

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pulseframe.llm import exact_copies, hard_negatives, spelling
 
 
-def test_equal_texts_are_grouped_to_their_last_character(spark):
+def test_equal_texts_are_grouped_to_their_last_character(spark, monkeypatch):
+    monkeypatch.setattr(exact_copies, "FIRST_PIECE", 64)
+    monkeypatch.setattr(exact_copies, "GROWTH", 8)
     # Texts that part exactly where a piece ends, and one row more or less beyond it.
     texts = ["A", "a", "a", None, "", "x" * 64, "x" * 65, "X" * 64, "x" * 576, "x" * 576, "x" * 577, "x" * 64 + "é" * 600, "x" * 64 + "É" * 600,
              *["hot"] * 50, *["y" * 5000 + str(i % 3) for i in range(9)]]
