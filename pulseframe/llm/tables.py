@@ -12,14 +12,14 @@ from pulseframe.session import job_dir
 FILTER_BITS = 26
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write `df` to a new folder of the cluster's shared folder and read it back.
 
     Later steps then start from files every executor can read, so a lost
     executor costs no more than its own tasks, and nothing is computed twice.
     """
     path = job_dir(df.sparkSession, f"llm-{name}", fresh=True)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -121,6 +121,9 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     candidates (a few numbers each) are followed in one task, so files should
     stay at the usual size of about a gigabyte. After damage, the rest of a
     file cannot be reached and is left out.
+
+    The candidates are stored with their numbers: how Spark deals files to
+    tasks, and so the numbering of a second scan, may change with the cluster.
     """
     found = spark.read.option("lineSep", MAGIC).text(path).select(
         "value",
@@ -128,6 +131,7 @@ def read(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("nth"),
     )
+    found = stored(found, "archive-pieces", compression="zstd")
     head = F.substring_index("value", END, 1)
     length = F.regexp_extract(head, r"(?i)\r\nContent-Length:[ \t]*(\d{1,15})", 1).try_cast("bigint")
     whole = F.octet_length(head) + 2 * len(END) + length

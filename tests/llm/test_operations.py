@@ -237,6 +237,19 @@ def test_archives_give_back_payloads_that_imitate_records(spark, tmp_path):
         assert got[page].payload == (None if revisit else payload)
 
 
+def test_archives_are_read_whole_if_files_are_dealt_to_tasks_anew_meanwhile(spark, tmp_path):
+    pages = spark.range(400).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.concat(F.lit("page "), "id").alias("html"))
+    warc.write(pages.repartition(16), str(tmp_path / "w"))
+    setting, usual = "spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.openCostInBytes")
+    try:
+        spark.conf.set(setting, "1")
+        records = warc.read(spark, str(tmp_path / "w"))
+        spark.conf.set(setting, str(1 << 30))
+        assert sorted(r.page_id for r in warc.captures(records).collect()) == list(range(400))
+    finally:
+        spark.conf.set(setting, usual)
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("a &lt; b<br>c", "a < b\nc"),
     ("<title>t</title><p>one<p>two<div hidden>no</div><div>x<span style='display: none'>no</span></div>", "one\n\ntwo\n\nx"),
