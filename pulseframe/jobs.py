@@ -29,7 +29,7 @@ from .session import job_dir
 from .streaming import aggregates, ingest, monitor, replicate
 from .sources import files, jdbc
 from .sources.specs import SOURCE_NAMES, SOURCE_TABLES, SPECS
-from .sources.tables import Tables, scan_table, stream_table
+from .sources.tables import Tables, file_schemas, scan_table, stream_table
 
 DEFAULT_AS_OF = "2026-03-28 23:59:59"
 DEFAULT_LOAD_START_SEQ = 673920000000000000
@@ -311,7 +311,7 @@ def processor_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def load_replica_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Full load: validate each source table against its declaration and copy it as a replica.
 
-    A table whose files lack a declared column or hold it in another type is
+    A table with a file that lacks a declared column or holds it in another type is
     reported failed and not written; the rest still load. Each replica is
     replaced by a new version with every row read. The load start position is
     recorded beside the replicas for the change-apply jobs.
@@ -321,9 +321,10 @@ def load_replica_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
     def load(name: str) -> tuple[str, int, str]:
         declared = {f.name.lower(): f.dataType for f in SPECS[name].schema.fields}
-        found = {f.name.lower(): f.dataType for f in spark.read.parquet(t.path(name)).schema.fields}
-        if not all(c in found and found[c] == dt for c, dt in declared.items()):
-            return name, 0, "failed"
+        for schema in file_schemas(spark, t.path(name)):
+            found = {f.name.lower(): f.dataType for f in schema.fields}
+            if not all(c in found and found[c] == dt for c, dt in declared.items()):
+                return name, 0, "failed"
         return name, files.publish_counted(t.get(name), f"{out}/{name}")[1], "loaded"
 
     # Tables load independently; running them together keeps the cluster busy.
@@ -379,13 +380,14 @@ def post_orders(spark: SparkSession, root: str) -> DataFrame:
     """Appends TXN orders to the folder's orders table and writes the debited accounts.
 
     The orders table is kept between runs; orders that it already holds are not appended again.
+    Accounts are debited by the orders of the given log, whatever the table holds from earlier runs.
     """
     t = Tables(spark, root)
     orders = replication.txn_orders(t.order_changes)
     table = f"{job_dir(spark, 'orders')}/{hashlib.sha256(root.encode()).hexdigest()[:16]}"
     held = files.read_if_any(spark, table, orders.schema)
     orders.join(held.select("seq"), "seq", "left_anti").select(*orders.columns).write.mode("append").parquet(table)
-    posted = replication.post_orders(t.accounts, spark.read.schema(orders.schema).parquet(table).drop("seq"))
+    posted = replication.post_orders(t.accounts, orders.drop("seq"))
     return files.write_table(posted, f"{job_dir(spark, 'post_orders', fresh=True)}/accounts_debited")
 
 
@@ -460,12 +462,10 @@ def replication_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_drift(spark: SparkSession, root: str) -> DataFrame:
-    """Columns added, removed, retyped or moved in each table against its declared schema."""
+    """Columns added, removed, retyped or moved in any file of each table against its declared schema."""
     t = Tables(spark, root)
-    expected = quality.columns_table(spark, {n: s.schema for n, s in SPECS.items()})
-    actual = quality.columns_table(
-        spark, {n: spark.read.parquet(t.path(n)).schema for n in SPECS})
-    return quality.schema_drift(expected, actual)
+    found = {name: file_schemas(spark, t.path(name)) for name in SPECS}
+    return quality.drift_in_files(spark, {name: spec.schema for name, spec in SPECS.items()}, found)
 
 
 def freshness_sla(spark: SparkSession, root: str) -> DataFrame:

@@ -8,8 +8,11 @@ and filter pushdown reach the Parquet scan and nothing is inferred.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from .specs import SPECS, TableSpec
 
@@ -30,6 +33,18 @@ def scan_table(
     return reader.load(path)
 
 
+def file_schemas(spark: SparkSession, path: str) -> list[T.StructType]:
+    """The different schemas among the Parquet files of a table, each once.
+
+    Reading a folder takes the schema of one of its files for all of them, so
+    each file's footer is read here: a small task per file, many at a time.
+    """
+    paths = sorted(spark.read.parquet(path).inputFiles())
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        found = pool.map(lambda file: spark.read.parquet(unquote(file)).schema, paths)
+    return list({schema.json(): schema for schema in found}.values())
+
+
 class Tables:
     """Lazy accessor for the tables of one folder: `Tables(spark, root).payments`."""
 

@@ -148,6 +148,28 @@ def test_full_load_rejects_a_table_with_a_wrong_type(spark, sf001, scratch):
     assert drift == {("merchants", "region_id", "retyped")}
 
 
+def test_one_deviating_file_among_many_fails_its_table(spark, sf001, scratch):
+    for name in SPECS:
+        if name != "merchants":
+            os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(scratch, f"{name}.parquet"))
+    path = os.path.join(scratch, "merchants.parquet")
+    merchants = Tables(spark, sf001).merchants
+    for rows in (merchants, merchants.drop("risk_tier"), merchants.withColumn("region_id", F.lit("x")), merchants):
+        rows.coalesce(1).write.mode("append").parquet(path)
+    got = {r.table_name: (r.status, r.rows_loaded) for r in jobs.load_replica_snapshot(spark, scratch).collect()}
+    assert got["merchants"] == ("failed", 0) and got["devices"][0] == "loaded"
+    drift = {(r.table_name, r.column_name): r.change for r in jobs.schema_drift(spark, scratch).collect()}
+    assert drift == {("merchants", "risk_tier"): "removed", ("merchants", "region_id"): "retyped", ("merchants", "created_ts"): "moved"}
+
+
+def test_orders_debit_by_the_given_log_on_every_run(spark, sf001, scratch):
+    for name in ("accounts", "order_changes"):
+        Tables(spark, sf001).get(name).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    first = jobs.post_orders(spark, scratch).agg(F.sum("debited_orders")).first()[0]
+    Tables(spark, sf001).order_changes.limit(0).write.mode("overwrite").parquet(os.path.join(scratch, "order_changes.parquet"))
+    assert first > 0 and jobs.post_orders(spark, scratch).agg(F.sum("debited_orders")).first()[0] == 0
+
+
 def test_full_load_modes_and_include_pattern(spark, scratch):
     from pulseframe.plans import replication
 
