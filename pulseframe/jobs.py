@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from .operators import cdc, quality
 from .plans import audit, generate, health, kpis, marts, questions, replication, rollups
 from .session import job_dir
-from .streaming import aggregates, ingest, monitor, replicate
+from .streaming import aggregates, daily_kpis, ingest, monitor, replicate
 from .sources import files, jdbc
-from .sources.specs import SOURCE_NAMES, SOURCE_TABLES, SPECS
+from .sources.specs import FACT_CHANGES, SOURCE_NAMES, SOURCE_TABLES, SPECS
 from .sources.tables import Tables, file_schemas, scan_table, stream_table
 
 DEFAULT_AS_OF = "2026-03-28 23:59:59"
@@ -705,6 +705,16 @@ def stream_refresh_kpis(spark: SparkSession, root: str) -> DataFrame:
     return monitor.read_daily_event_kpis(spark, out)
 
 
+def stream_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Daily users, transactions and payments kept current while rows of all facts are inserted, updated and deleted."""
+    t = Tables(spark, root)
+    out, ckpt = _stream_root(spark, "stream_daily_kpis")
+    changes = stream_table(spark, t.path("fact_changes"), FACT_CHANGES)
+    query, state = daily_kpis.start_daily_kpis(spark, (t.txns, t.payments, t.user_events), changes, out, ckpt)
+    query.awaitTermination()
+    return state.result()
+
+
 # ------------------------------------------------------------ relational targets
 #
 # The JDBC URL comes from `pulseframe.jdbc.url`. Unset, an in-memory Derby

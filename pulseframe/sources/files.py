@@ -10,6 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+GROUP = 9  # characters that versions listed together share: a day, or a thousand batches
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Publish `df` as a new version of the table at `path` and return that version read back.
@@ -35,8 +37,8 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
 def publish_version(df: DataFrame, table_dir: str, version: str | None = None) -> str:
     """Write a new version of a table and publish it only once it is complete.
 
-    Data go to `<table_dir>/v=<version>`; afterwards one line naming the
-    version is appended under `<table_dir>/_published`. Readers take the
+    Data go to `<table_dir>/v=<version>`; afterwards an empty file named after
+    the version is made under `<table_dir>/_published`. Readers take the
     newest published version, so they never see a half-written table, and a
     rerun simply publishes another complete version.
     """
@@ -57,13 +59,25 @@ def publish_counted(
     writer.mode("overwrite").parquet(os.path.join(table_dir, f"v={version}"))
     if count:
         rows = observed.get["rows"]
-    spark = df.sparkSession
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("append").text(
-        os.path.join(table_dir, "_published")
-    )
+    fs, marker = _file_system(df.sparkSession, os.path.join(table_dir, "_published", version[:GROUP], version))
+    fs.create(marker, True).close()
     return version, rows
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds `path`, and the path as it takes it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in a folder, sorted; none if there is no such folder."""
+    fs, place = _file_system(spark, path)
+    if not fs.exists(place):
+        return []
+    return sorted(found.getPath().getName() for found in fs.listStatus(place))
+
+
 def read_if_any(spark: SparkSession, path: str, schema) -> DataFrame:
     """Parquet rows under `path`, or none if nothing was ever written there; any other fault is raised."""
     try:
@@ -76,15 +90,13 @@ def read_if_any(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def latest_version(spark: SparkSession, table_dir: str, before: str | None = None) -> str | None:
     """Newest published version id (optionally only those before `before`), or None if nothing was published."""
-    try:
-        published = spark.read.text(os.path.join(table_dir, "_published"))
-    except AnalysisException as fault:
-        if fault.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    if before is not None:
-        published = published.where(F.col("value") < F.lit(before))
-    return published.agg(F.max("value")).first()[0]
+    markers = os.path.join(table_dir, "_published")
+    for group in reversed(names_in(spark, markers)):
+        if before is None or group <= before[:GROUP]:
+            versions = [v for v in names_in(spark, os.path.join(markers, group)) if not v.startswith(".") and (before is None or v < before)]
+            if versions:
+                return versions[-1]
+    return None
 
 
 def read_version(spark: SparkSession, table_dir: str, version: str) -> DataFrame:

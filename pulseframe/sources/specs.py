@@ -215,6 +215,20 @@ SPECS: dict[str, TableSpec] = {
     ]
 }
 
+# Changes to the three facts; each row fills the images of one of them.
+FACT_CHANGES = TableSpec(
+    "fact_changes",
+    T.StructType(
+        [_f("seq", T.LongType()), _f("op", T.StringType()), _f("commit_ts", TS)]
+        + [
+            _f(f"{image}_{side}", SPECS[table].schema)
+            for image, table in (("txn", "txns"), ("payment", "payments"), ("event", "user_events"))
+            for side in ("before", "after")
+        ]
+    ),
+    None,
+)
+
 # The source tables a full load copies, in load order.
 SOURCE_TABLES = (
     "regions",

@@ -6,12 +6,13 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from frames import assert_same_rows
+from frames import assert_same_rows, duck_rows, expected_sql
 from pulseframe.jobs import DEFAULT_LOAD_START_SEQ
 from pulseframe.plans import kpis, replication
 from pulseframe.operators import cdc, quality
 from pulseframe.sources.tables import Tables, stream_table
-from pulseframe.streaming import aggregates, ingest, monitor, replicate
+from pulseframe.sources.specs import FACT_CHANGES
+from pulseframe.streaming import aggregates, daily_kpis, ingest, monitor, replicate
 
 
 def split_table(src: str, dest_dir: str, parts: int) -> list[str]:
@@ -251,3 +252,41 @@ def test_kpi_refresh_takes_an_empty_batch(spark, scratch):
         changes = monitor.as_insert_changes(stream_table(spark, live, "user_events"))
         monitor.start_kpi_refresh(spark, changes, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")).awaitTermination()
     assert [r.login_users for r in monitor.read_daily_event_kpis(spark, os.path.join(scratch, "out")).collect()] == [1]
+
+
+def test_daily_kpis_follow_all_facts_across_a_restart_and_a_replayed_batch(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    live, held = staged(t.path("fact_changes"), scratch, "fact_changes", 5)
+    out = os.path.join(scratch, "out")
+
+    def run():
+        changes = stream_table(spark, live, FACT_CHANGES, max_files_per_trigger=1)
+        query, state = daily_kpis.start_daily_kpis(spark, (t.txns, t.payments, t.user_events), changes, out, os.path.join(scratch, "ckpt"))
+        query.awaitTermination()
+        return state
+
+    release(held[3:], live)  # later changes first
+    run()
+    release(held[:3], live)
+    state = run()
+    cols, rows = duck_rows(sf001, expected_sql("stream_daily_kpis"))
+    assert_same_rows(state.result(), cols, rows)
+    changes = spark.read.schema(FACT_CHANGES.schema).parquet(live)
+    state.apply_batch(changes.limit(0), 5)
+    state.apply_batch(changes, 6)  # everything once more
+    state.apply_batch(changes, 6)
+    assert_same_rows(state.result(), cols, rows)
+
+
+def test_ledger_reads_a_level_number_of_parts(spark, scratch):
+    from pulseframe.sources.ledger import Ledger
+
+    ledger = Ledger(spark, os.path.join(scratch, "ledger"), "n bigint", most_parts=4)
+    for batch in range(14):
+        rows = spark.createDataFrame([(batch, "a"), (batch, "b")][: 2 if batch % 5 == 0 else 1], "n bigint, place string")
+        places = ["a", "b"][: rows.count()]
+        ledger.add(rows, places, f"{batch:03d}")
+        ledger.add(rows, places, f"{batch:03d}")  # a replay replaces its own part
+        assert all(len(ledger.parts(p, "999")) <= 5 for p in "ab")
+    assert sorted(r.n for r in ledger.rows(["a"], "999").collect()) == list(range(14))
+    assert sorted(r.n for r in ledger.rows(["b", "c"], "010").collect()) == [0, 5]
