@@ -632,10 +632,9 @@ def _stream_root(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def stream_replicate(spark: SparkSession, root: str) -> DataFrame:
-    """Both replicas kept current from the change logs as streams, in whole transactions."""
+def _replicate(spark: SparkSession, root: str, job: str) -> replicate.ReplicaStream:
     t = Tables(spark, root)
-    out, ckpt = _stream_root(spark, "stream_replicate")
+    out, ckpt = _stream_root(spark, job)
     query, state = replicate.start_replication(
         spark,
         t.accounts,
@@ -646,7 +645,19 @@ def stream_replicate(spark: SparkSession, root: str) -> DataFrame:
         ckpt,
     )
     query.awaitTermination()
-    return state.result()
+    return state
+
+
+def stream_replicate(spark: SparkSession, root: str) -> DataFrame:
+    """Both replicas kept current from the change logs as streams, in whole transactions."""
+    return _replicate(spark, root, "stream_replicate").result()
+
+
+def stream_replica_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The streamed replicas published together as typed tables; returns the accounts table."""
+    state = _replicate(spark, root, "stream_replica_tables")
+    state.publish_tables()
+    return state.read_tables()["accounts"]
 
 
 def stream_activity_trend(spark: SparkSession, root: str) -> DataFrame:

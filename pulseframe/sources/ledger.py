@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from . import files
 
@@ -25,9 +26,11 @@ class Ledger:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, most_parts: int = 12
+        self, spark: SparkSession, path: str, schema: str | T.StructType, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, most_parts: int = 12
     ):
-        self.spark, self.path, self.schema, self.merge, self.most_parts = spark, path, schema, merge, most_parts
+        self.spark, self.path, self.merge, self.most_parts = spark, path, merge, most_parts
+        columns = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = T.StructType([*columns.fields, T.StructField("place", T.StringType())])
 
     def parts(self, place: str, before: str) -> list[str]:
         """Folders that together hold the rows of a place as they were before a version."""
@@ -40,8 +43,9 @@ class Ledger:
         """All rows of some places, with `place`, as they were before a version."""
         paths = [path for place in places for path in self.parts(place, before)]
         if not paths:
-            return self.spark.createDataFrame([], f"{self.schema}, place string")
-        found = self.spark.read.schema(f"{self.schema}, place string, part string").option("basePath", self.path).parquet(*paths)
+            return self.spark.createDataFrame([], self.schema)
+        stored = T.StructType([*self.schema.fields, T.StructField("part", T.StringType())])
+        found = self.spark.read.schema(stored).option("basePath", self.path).parquet(*paths)
         return found.drop("part")
 
     def add(self, rows: DataFrame, places: list[str], version: str) -> None:

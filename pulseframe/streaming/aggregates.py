@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expr import ACTIVE_EVENT_TYPES, event_kind, minute, pct, ts_literal
 from ..sources import files
+from ..sources.ledger import Ledger
 
 
 def event_time(ntz) -> F.Column:
@@ -55,35 +56,29 @@ def daily_user_keys(events: DataFrame) -> DataFrame:
     )
 
 
-KEY_SCHEMA = "window timestamp_ntz, kind string, value string, key_date date, batch_id string"
-
-
 def run_counts(spark: SparkSession, keys: DataFrame, out: str, checkpoint: str, available_now: bool = True):
     """Count distinct `keys` (window, kind, value) of a stream into a table under `out`; returns the query.
 
     With `available_now` the query processes everything present and stops;
     otherwise it keeps running. Restarting with the same checkpoint resumes.
     """
-    stored, counts = os.path.join(out, "keys"), os.path.join(out, "counts")
+    counted, counts = Ledger(spark, os.path.join(out, "keys"), "window timestamp_ntz, kind string, value string"), os.path.join(out, "counts")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}"
         new = batch.where("window is not null and value is not null").distinct()
-        new = new.withColumn("key_date", F.to_date("window"))
-        earlier = files.read_if_any(spark, stored, KEY_SCHEMA).where(F.col("batch_id") < version)
-        fresh = new.join(earlier, ["key_date", "window", "kind", "value"], "left_anti")
-        part = os.path.join(stored, f"batch_id={version}")
-        fresh.hint("rebalance", "key_date").write.mode("overwrite").partitionBy("key_date").parquet(part)
-        added = (
-            files.read_if_any(spark, stored, KEY_SCHEMA)
-            .where(F.col("batch_id") == version)
-            .groupBy("window", "kind")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
+        new = new.withColumn("place", F.to_date("window").cast("string")).persist()
+        dates = [r.place for r in new.select("place").distinct().collect()]
+        fresh = new.join(counted.rows(dates, version), new.columns, "left_anti").persist()
+        added = fresh.groupBy("window", "kind").agg(F.count(F.lit(1)).alias("n"))
+        if dates:
+            counted.add(fresh, dates, version)
         last = files.latest_version(spark, counts, before=version)
         if last is not None:
             added = files.read_version(spark, counts, last).unionByName(added)
         files.publish_version(added.groupBy("window", "kind").agg(F.sum("n").alias("n")), counts, version)
+        fresh.unpersist()
+        new.unpersist()
 
     writer = keys.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

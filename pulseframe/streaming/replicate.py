@@ -29,20 +29,31 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..sources import files
+from ..sources.ledger import Ledger
+from ..sources.specs import ACCOUNT_IMAGE, ORDER_IMAGE, change_log_schema
 
+# Each replicated table keeps its row images, with their types, in a column of its own.
+IMAGES = {"accounts": ("account_image", ACCOUNT_IMAGE), "orders": ("order_image", ORDER_IMAGE)}
+IMAGE_COLUMNS = [column for column, _ in IMAGES.values()]
 ENVELOPE_COLUMNS = [
     "table_name", "seq", "op", "txn_id", "txn_size", "commit_ts",
-    "before_key", "after_key", "customer_id", "amount", "status", "image_json",
+    "before_key", "after_key", "customer_id", "amount", "status", *IMAGE_COLUMNS,
 ]
 REPLICA_COLUMNS = [
-    "table_name", "row_key", "last_seq", "deleted", "customer_id", "amount", "status", "image_json",
+    "table_name", "row_key", "last_seq", "deleted", "customer_id", "amount", "status", *IMAGE_COLUMNS,
 ]
 
 
+def _images(table_name: str, image: F.Column) -> list[F.Column]:
+    """The image columns of a row of `table_name`: its own holds `image`, the others are null."""
+    return [(image if name == table_name else F.lit(None)).cast(schema).alias(column) for name, (column, schema) in IMAGES.items()]
+
+
 def change_envelope(changes: DataFrame, table_name: str, key: str, amount: str) -> DataFrame:
-    """Project a table's change log onto the shared envelope (images as JSON text)."""
+    """Project a table's change log onto the shared envelope."""
     return changes.select(
         F.lit(table_name).alias("table_name"),
         "seq",
@@ -55,7 +66,7 @@ def change_envelope(changes: DataFrame, table_name: str, key: str, amount: str)
         F.col("after.customer_id").alias("customer_id"),
         F.col(f"after.{amount}").cast("decimal(12,2)").alias("amount"),
         F.col("after.status").alias("status"),
-        F.to_json("after").alias("image_json"),
+        *_images(table_name, F.col("after")),
     )
 
 
@@ -69,7 +80,7 @@ def snapshot_replica(accounts: DataFrame) -> DataFrame:
         "customer_id",
         F.col("balance").cast("decimal(12,2)").alias("amount"),
         "status",
-        F.to_json(F.struct(*accounts.columns)).alias("image_json"),
+        *_images("accounts", F.struct(*(f.name for f in ACCOUNT_IMAGE))),
     )
 
 
@@ -84,7 +95,7 @@ def _keyed(changes: DataFrame) -> DataFrame:
         F.when(op != "D", F.col("customer_id")).alias("customer_id"),
         F.when(op != "D", F.col("amount")).alias("amount"),
         F.when(op != "D", F.col("status")).alias("status"),
-        F.when(op != "D", F.col("image_json")).alias("image_json"),
+        *(F.when(op != "D", F.col(c)).alias(c) for c in IMAGE_COLUMNS),
     )
     moved = changes.where(
         (op == "U") & F.col("before_key").isNotNull() & (F.col("before_key") != F.col("after_key"))
@@ -96,7 +107,7 @@ def _keyed(changes: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("customer_id"),
         F.lit(None).cast("decimal(12,2)").alias("amount"),
         F.lit(None).cast("string").alias("status"),
-        F.lit(None).cast("string").alias("image_json"),
+        *_images("", F.lit(None)),
     )
     return main.unionByName(moved).where(F.col("row_key").isNotNull())
 
@@ -137,8 +148,8 @@ class ReplicaStream:
 
     * `state/base`: full replica versions (written at the first batch's
       compaction, after a rebuild, and every `compact_every` batches);
-    * `state/delta/batch_id=<id>`: only the keys a batch changed, with
-      tombstones for removed rows;
+    * `state/delta/after=<base>/batch_id=<id>`: only the keys a batch changed
+      since that base, with tombstones for removed rows;
     * `state/pending`: change rows not yet applied, per version;
     * `state/meta`: cut, highest applied seq, base version and deltas since it.
 
@@ -155,12 +166,13 @@ class ReplicaStream:
         self.delta_dir = os.path.join(out, "state", "delta")
         self.pending_dir = os.path.join(out, "state", "pending")
         self.meta_dir = os.path.join(out, "state", "meta")
-        self.history_dir = os.path.join(out, "history")
+        self.landed_dir = os.path.join(out, "landed")
+        self.tables_dir = os.path.join(out, "tables")
+        envelope = change_envelope(spark.createDataFrame([], change_log_schema(ACCOUNT_IMAGE)), "accounts", "account_id", "balance")
+        self.history = Ledger(spark, os.path.join(out, "history"), envelope.schema)  # by commit date
 
-    def _history(self) -> DataFrame:
-        return (
-            self.spark.read.parquet(self.history_dir).select(*ENVELOPE_COLUMNS).dropDuplicates(["seq"])
-        )
+    def _deltas(self, base: str | None) -> str:
+        return os.path.join(self.delta_dir, f"after={base or 'snapshot'}")
 
     def _replica(self, base: str | None, deltas_after_base: int, version: str) -> DataFrame:
         """Base replica plus the deltas written after it up to `version`, reduced per key."""
@@ -171,10 +183,7 @@ class ReplicaStream:
         ).select(*REPLICA_COLUMNS)
         if deltas_after_base == 0:
             return rows
-        batch = F.col("batch_id").cast("long")
-        deltas = self.spark.read.parquet(self.delta_dir).where(batch <= F.lit(int(version)))
-        if base is not None:
-            deltas = deltas.where(batch > F.lit(int(base)))
+        deltas = self.spark.read.parquet(self._deltas(base)).where(F.col("batch_id").cast("long") <= F.lit(int(version)))
         rows = rows.unionByName(deltas.select(*REPLICA_COLUMNS))
         winner = F.max_by(F.struct(*REPLICA_COLUMNS[2:]), F.coalesce("last_seq", F.lit(-1).cast("long")))
         return rows.groupBy("table_name", "row_key").agg(winner.alias("w")).select(
@@ -185,20 +194,19 @@ class ReplicaStream:
         spark = self.spark
         version = f"{batch_id:012d}"
         new = batch.select(*ENVELOPE_COLUMNS).dropDuplicates(["seq"])
-        prev = files.latest_version(spark, self.meta_dir, before=version)
-        if prev is not None:
-            # Redelivered rows: copies share their commit time, which keeps the look-up to few row groups.
-            span = new.agg(F.min("commit_ts"), F.max("commit_ts")).first()
-            known = spark.read.parquet(self.history_dir).where(F.col("batch_id").cast("long") < batch_id)
-            if span[0] is not None:
-                known = known.where(F.col("commit_ts").between(*span) | F.col("commit_ts").isNull())
-            new = new.join(known.select("seq"), "seq", "left_anti").select(*ENVELOPE_COLUMNS)
-        landed = files.write_counted(new, os.path.join(self.history_dir, f"batch_id={version}"))
-        if landed == 0:
+        new = new.withColumn("place", F.coalesce(F.to_date("commit_ts").cast("string"), F.lit("undated"))).persist()
+        # Copies of a row share its commit time, so only the same dates can hold them.
+        dates = [r.place for r in new.select("place").distinct().collect()]
+        known = self.history.rows(dates, version)
+        landed = os.path.join(self.landed_dir, f"batch_id={version}")
+        count = files.write_counted(new.join(known.select("seq"), "seq", "left_anti").select(*ENVELOPE_COLUMNS, "place"), landed)
+        new.unpersist()
+        if count == 0:
             return  # nothing new: the published version stays current
-        new = spark.read.parquet(os.path.join(self.history_dir, f"batch_id={version}")).select(
-            *ENVELOPE_COLUMNS
-        )
+        new = spark.read.parquet(landed).select(*ENVELOPE_COLUMNS, "place")
+        self.history.add(new, dates, version)
+        new = new.drop("place")
+        prev = files.latest_version(spark, self.meta_dir, before=version)
 
         if prev is None:
             pending = new.limit(0).withColumn("applied", F.lit(False))
@@ -220,7 +228,8 @@ class ReplicaStream:
         if cut is not None and prev_applied is not None and cut <= prev_applied:
             # A late transaction moved the cut behind changes already published:
             # rebuild from the snapshot and the whole history, as a new base.
-            history = self._history()
+            places = [n.removeprefix("place=") for n in files.names_in(spark, self.history.path) if n.startswith("place=")]
+            history = self.history.rows(places, f"{batch_id + 1:012d}").select(*ENVELOPE_COLUMNS).dropDuplicates(["seq"])
             cut = transaction_cut(history)
             to_apply = _before(history, cut)
             rebuilt = merge_replica(snapshot_replica(self.accounts), to_apply)
@@ -232,7 +241,7 @@ class ReplicaStream:
             to_apply = _before(work.where(~F.col("applied")), cut).select(*ENVELOPE_COLUMNS)
             changed = merge_replica(snapshot_replica(self.accounts).limit(0), to_apply)
             changed.select(*REPLICA_COLUMNS).write.mode("overwrite").parquet(
-                os.path.join(self.delta_dir, f"batch_id={version}")
+                os.path.join(self._deltas(base), f"batch_id={version}")
             )
             deltas += 1
             pending = _pending_after(work, cut)
@@ -254,18 +263,38 @@ class ReplicaStream:
         )
         work.unpersist()
 
-    def result(self) -> DataFrame:
-        """Present rows of both replicas: table_name, row_key, customer_id, amount, status, last_seq."""
-        version = files.latest_version(self.spark, self.meta_dir)
+    def _present(self, version: str | None) -> DataFrame:
         if version is None:  # no batch yet: the replica is the snapshot
             rep = snapshot_replica(self.accounts)
         else:
             meta = files.read_version(self.spark, self.meta_dir, version).first()
             rep = self._replica(meta["base"], meta["deltas"], version)
-        return rep.where(~F.col("deleted")).select(
+        return rep.where(~F.col("deleted"))
+
+    def result(self) -> DataFrame:
+        """Present rows of both replicas: table_name, row_key, customer_id, amount, status, last_seq."""
+        return self._present(files.latest_version(self.spark, self.meta_dir)).select(
             "table_name", "row_key", "customer_id", "amount", "status", "last_seq"
         )
 
+    def publish_tables(self) -> None:
+        """Write the accounts and orders replicas as typed tables of the newest cut, published together.
+
+        Both lie in one version, which readers see only once both are whole.
+        """
+        current = files.latest_version(self.spark, self.meta_dir)
+        version = current or f"{0:012d}"
+        if files.latest_version(self.spark, self.tables_dir) != version:
+            rows = self._present(current).select(*IMAGE_COLUMNS, "table_name")
+            files.publish_counted(rows, self.tables_dir, version, count=False, partition_by=["table_name"])
+
+    def read_tables(self) -> dict[str, DataFrame]:
+        """The published accounts and orders, with the source's columns and types, at the same cut."""
+        version = files.latest_version(self.spark, self.tables_dir)
+        columns = T.StructType([T.StructField(column, schema) for column, schema in IMAGES.values()]).add("table_name", "string")
+        both = self.spark.read.schema(columns).parquet(os.path.join(self.tables_dir, f"v={version}"))
+        return {name: both.where(F.col("table_name") == name).select(f"{column}.*") for name, (column, _) in IMAGES.items()}
+
 
 def start_replication(
     spark: SparkSession,

@@ -10,6 +10,7 @@ from frames import assert_same_rows, duck_rows, expected_sql
 from pulseframe.jobs import DEFAULT_LOAD_START_SEQ
 from pulseframe.plans import kpis, replication
 from pulseframe.operators import cdc, quality
+from pulseframe.sources import files
 from pulseframe.sources.tables import Tables, stream_table
 from pulseframe.sources.specs import FACT_CHANGES
 from pulseframe.streaming import aggregates, daily_kpis, ingest, monitor, replicate
@@ -74,6 +75,32 @@ def test_replication_stream_survives_restart(spark, sf001, scratch, compact_ever
 
     expected = replication.replicate_atomic(t.accounts, t.account_changes, t.order_changes, DEFAULT_LOAD_START_SEQ)
     assert_same_rows(state.result(), expected.columns, [tuple(r) for r in expected.collect()])
+    state.publish_tables()
+    replicas = replication.atomic_replicas(t.accounts, t.account_changes, t.order_changes, DEFAULT_LOAD_START_SEQ)
+    for got, want in zip(state.read_tables().values(), replicas):
+        want = want.drop("last_seq")
+        assert_same_rows(got, want.columns, [tuple(r) for r in want.collect()])
+
+
+def test_replication_reads_a_level_number_of_files_over_fifty_batches(spark, scratch):
+    from decimal import Decimal
+
+    from rows import table, ts
+
+    def change(n):
+        image = {"account_id": n % 3, "customer_id": 1, "account_type": "wallet", "balance": Decimal(n), "currency": "INR", "opened_ts": ts("2026-01-01"), "status": "ACTIVE"}
+        return {"seq": 1000 + n, "op": "I", "txn_id": n, "txn_size": 1, "commit_ts": ts("2026-03-20"), "after": image}
+
+    state = replicate.ReplicaStream(spark, table(spark, "accounts", []), scratch, compact_every=5)
+    log = table(spark, "account_changes", [change(n) for n in range(50)])
+    rows = replicate.change_envelope(log, "accounts", "account_id", "balance").collect()
+    schema, parts, deltas = replicate.change_envelope(log, "accounts", "account_id", "balance").schema, [], []
+    for n, row in enumerate(rows):
+        state.apply_batch(spark.createDataFrame([row], schema), n)
+        parts.append(len(state.history.parts("2026-03-20", "9")))
+        deltas.append(files.read_version(spark, state.meta_dir, f"{n:012d}").first()["deltas"])
+    assert max(parts) <= state.history.most_parts + 1 and max(deltas) <= 5
+    assert {r.row_key: int(r.amount) for r in state.result().collect()} == {0: 48, 1: 49, 2: 47}
 
 
 def test_replication_stream_rebuilds_when_a_late_transaction_moves_the_cut(spark, scratch):
