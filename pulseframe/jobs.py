@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import cdc, quality
+from .operators import cdc, compare, quality
 from .plans import audit, generate, health, kpis, marts, questions, replication, rollups
 from .session import job_dir
 from .streaming import aggregates, daily_kpis, ingest, monitor, replicate
@@ -33,6 +33,7 @@ from .sources.tables import Tables, file_schemas, scan_table, stream_table
 
 DEFAULT_AS_OF = "2026-03-28 23:59:59"
 DEFAULT_LOAD_START_SEQ = 673920000000000000
+DEFAULT_LOAD_START_TS = "2026-03-20 00:00:00"
 
 
 def as_of(spark: SparkSession) -> str:
@@ -371,6 +372,14 @@ def accounts_as_of(spark: SparkSession, root: str) -> DataFrame:
         t.accounts, t.account_changes, t.order_changes, load_start_seq(spark), up_to)
 
 
+def account_history(spark: SparkSession, root: str) -> DataFrame:
+    """Writes every version that each account has had since the load, with when it held."""
+    t = Tables(spark, root)
+    start = spark.conf.get("pulseframe.load_start_ts", DEFAULT_LOAD_START_TS)
+    history = replication.account_history(t.accounts, t.account_changes, load_start_seq(spark), start)
+    return files.write_table(history, job_dir(spark, "account_history"))
+
+
 def compact_changes(spark: SparkSession, root: str) -> DataFrame:
     """Account change log reduced to one net change per key, ready for a keyed merge."""
     return cdc.compact_changes(Tables(spark, root).account_changes, "account_id")
@@ -488,6 +497,34 @@ def reconcile(spark: SparkSession, root: str) -> DataFrame:
     return results
 
 
+def validate_replica_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every transaction and payment that is missing, extra or changed in the copies read at the target."""
+    t = Tables(spark, root)
+    copies = spark.read.parquet(t.path("facts_copy"))
+    results = []
+    for name in ("txns", "payments"):
+        image, key = name[:-1], SPECS[name].key
+        newest = copies.where(F.col(f"{image}.{key}").isNotNull()).groupBy(F.col(f"{image}.{key}").alias("k")).agg(F.max_by(image, "copy_id").alias("row"))
+        differences = compare.row_differences(t.get(name), newest.select("row.*"), key)
+        results.append(differences.select(F.lit(SOURCE_NAMES.get(name, name)).alias("table_name"), *differences.columns))
+    return results[0].unionByName(results[1])
+
+
+def check_references(spark: SparkSession, root: str) -> DataFrame:
+    """Every reference between the source tables, with the rows and keys that point to nothing."""
+    t = Tables(spark, root)
+    tables = {name: t.get(name) for name in SOURCE_TABLES}
+    columns = ["event_id", *(c for c, table, _ in audit.REFERENCES if table == "user_events")]
+    tables["user_events"] = quality.drop_repeats(t.user_events.select(*columns), "event_id")
+    return audit.check_references(tables)
+
+
+def explain_success_change(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's change in payment success, split by payment method, city and merchant category."""
+    t = Tables(spark, root)
+    return audit.explain_success_change(t.payments, t.customers, t.regions, t.txns, t.merchants)
+
+
 def evaluate_alerts(spark: SparkSession, root: str) -> DataFrame:
     """The five alert rules over task reports, change clocks, freshness, target copies and rejected events."""
     t = Tables(spark, root)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.expr import clean_status, micros_between, ts_literal
+from ..functions.expr import clean_status, micros_between, round_ratio, ts_literal
 from .kpis import _as_datetime
 from .marts import payment_devices
 
@@ -141,3 +143,92 @@ def payment_success_by_os(payments: DataFrame, user_events: DataFrame, devices:
         F.sum("f").alias("failed_payments"),
         _share(F.sum("s"), F.sum("a")).alias("success_rate_pct"),
     )
+
+
+def explain_success_change(payments: DataFrame, customers: DataFrame, regions: DataFrame, txns: DataFrame, merchants: DataFrame) -> DataFrame:
+    """What every payment method, city and merchant category added to a day's change in payment success.
+
+    A segment contributes its share of attempts times how far its own success
+    lies from the previous day's overall rate, less the same for the previous
+    day. The parts of a dimension add up to the change of the overall rate.
+    """
+    ok = clean_status("payment_status") == "SUCCESS"
+    counts = [F.count(F.lit(1)).alias("n"), F.count_if(ok).alias("ok")]
+    paid = payments.withColumn("day", F.to_date("event_ts"))
+    add = [F.sum("n").alias("n"), F.sum("ok").alias("ok")]
+
+    def segments(rows: DataFrame, dimension: str, column: str) -> DataFrame:
+        return rows.groupBy("day", F.lit(dimension).alias("dimension"), F.col(column).alias("segment")).agg(*add)
+
+    # Payments are reduced to a row per day and key before each join, so a customer or merchant with many is no heavier.
+    by_customer = paid.groupBy("day", "customer_id").agg(*counts)
+    cities = by_customer.join(customers.select("customer_id", "region_id"), "customer_id", "left").join(regions.select("region_id", "city"), "region_id", "left")
+    by_txn = paid.groupBy("day", "transaction_id").agg(*counts).join(txns.select("transaction_id", "merchant_id"), "transaction_id", "left")
+    categories = by_txn.groupBy("day", "merchant_id").agg(*add).join(merchants.select("merchant_id", "merchant_category"), "merchant_id", "left")
+    parts = segments(paid.groupBy("day", "payment_method").agg(*counts), "payment_method", "payment_method")
+    parts = parts.unionByName(segments(cities, "city", "city")).unionByName(segments(categories, "merchant_category", "merchant_category"))
+
+    def beside_previous(rows: DataFrame, *keys: str) -> DataFrame:
+        """n and ok of each day, and n_before and ok_before of the day before it."""
+        none = F.lit(0).cast("bigint")
+        now = rows.select(F.col("day").alias("metric_date"), *keys, "n", "ok", none.alias("n_before"), none.alias("ok_before"))
+        then = rows.select(F.date_add("day", 1).alias("metric_date"), *keys, none.alias("n"), none.alias("ok"), F.col("n").alias("n_before"), F.col("ok").alias("ok_before"))
+        both = now.unionByName(then).groupBy("metric_date", *keys)
+        return both.agg(*(F.sum(c).alias(c) for c in ("n", "ok", "n_before", "ok_before")))
+
+    totals = beside_previous(paid.groupBy("day").agg(*counts)).where("n > 0 and n_before > 0")
+    totals = totals.toDF("metric_date", "all_n", "all_ok", "all_n_before", "all_ok_before")
+    rows = beside_previous(parts, "dimension", "segment").join(totals, "metric_date")
+    n, before, ok_before, *own = (F.col(c).cast("decimal(38,0)") for c in ("all_n", "all_n_before", "all_ok_before", "n", "ok", "n_before", "ok_before"))
+    # Over the common denominator n * before²; exact, so rounding is too.
+    parts_now = own[1] * before * before - own[0] * ok_before * before
+    parts_before = own[3] * before * n - own[2] * ok_before * n
+    return rows.select(
+        "metric_date",
+        "dimension",
+        "segment",
+        F.col("n").alias("attempts"),
+        F.col("n_before").alias("previous_attempts"),
+        round_ratio((parts_now - parts_before) * 100, n * before * before, 6).alias("contribution_pp"),
+    )
+
+
+# Every reference between the tables: column, table that holds it, table whose key it must be.
+REFERENCES = (
+    ("region_id", "customers", "regions"), ("region_id", "merchants", "regions"),
+    ("customer_id", "devices", "customers"), ("customer_id", "accounts", "customers"), ("customer_id", "txns", "customers"),
+    ("customer_id", "payments", "customers"), ("customer_id", "user_events", "customers"),
+    ("merchant_id", "txns", "merchants"), ("merchant_id", "user_events", "merchants"), ("device_id", "user_events", "devices"),
+    ("transaction_id", "payments", "txns"), ("transaction_id", "user_events", "txns"),
+)
+
+
+def dangling_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every value of a reference with its rows: table_name, column_name, key, rows, found.
+
+    `tables` are those named in REFERENCES, each with its key as first column.
+    Every table is read once for all its references and reduced to a row per
+    value before values meet keys; null values are left out.
+    """
+    values, keys = [], []
+    for table in dict.fromkeys(t for _, t, _ in REFERENCES):
+        held = [(column, target) for column, t, target in REFERENCES if t == table]
+        structs = [F.struct(F.lit(c).alias("column_name"), F.lit(target).alias("target"), F.col(c).alias("key")) for c, target in held]
+        rows = tables[table].select(F.inline(F.array(*structs))).where("key is not null")
+        values.append(rows.groupBy("column_name", "target", "key").agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(table)))
+    for table in dict.fromkeys(t for _, _, t in REFERENCES):
+        keys.append(tables[table].select(F.lit(table).alias("target"), F.col(tables[table].columns[0]).alias("key"), F.lit(True).alias("known")).distinct())
+    rows, known = (functools.reduce(DataFrame.unionByName, parts) for parts in (values, keys))
+    found = F.coalesce("known", F.lit(False)).alias("found")
+    return rows.join(known, ["target", "key"], "left").select("table_name", "column_name", "key", "rows", found)
+
+
+def check_references(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per reference: rows checked, rows and keys that point to nothing, and the smallest such key."""
+    names = tables["regions"].sparkSession.createDataFrame([(t, c) for c, t, _ in REFERENCES], "table_name string, column_name string")
+    lost = ~F.col("found")
+    checked = dangling_keys(tables).groupBy("table_name", "column_name").agg(
+        F.sum("rows").alias("checked_rows"), F.sum(F.when(lost, F.col("rows"))).alias("orphan_rows"), F.count_if(lost).alias("orphan_keys"), F.min(F.when(lost, F.col("key"))).alias("sample_key"),
+    )
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("checked_rows", "orphan_rows", "orphan_keys")]
+    return names.join(checked, ["table_name", "column_name"], "left").select("table_name", "column_name", *counts, "sample_key")

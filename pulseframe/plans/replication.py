@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expr import micros_between, mean_seconds_3, seconds_3, ts_literal
@@ -112,6 +112,35 @@ def accounts_as_of(
     return acc.select(*ACCOUNT_COLUMNS)
 
 
+def account_history(accounts: DataFrame, account_changes: DataFrame, start_seq: int, start_ts) -> DataFrame:
+    """Every version that an account has had since the load, with the log positions and times between which it held.
+
+    A version ends where the next change of its account begins; deletes and
+    updates that change the key only end one. The changes of an account are put
+    in order day by day and the days are then linked by their first changes, so
+    an account with a large share of all changes is not sorted in one task.
+    """
+    loaded = accounts.select(
+        F.col("account_id").alias("key"), F.lit(start_seq).cast("bigint").alias("seq"), ts_literal(_as_datetime(start_ts)).alias("commit_ts"),
+        F.struct(*ACCOUNT_COLUMNS).alias("image"),
+    )
+    later = cdc.keyed_changes(cdc.after_load(account_changes, start_seq), "account_id", "commit_ts").dropDuplicates(["key", "seq"])
+    changes = loaded.unionByName(later.select("key", "seq", "commit_ts", "image")).withColumn("day", F.to_date("commit_ts"))
+    at = F.struct("seq", "commit_ts")
+    in_day = changes.withColumn("next", F.lead(at).over(Window.partitionBy("key", "day").orderBy("seq")))
+    days = changes.groupBy("key", "day").agg(F.min(at).alias("first"))
+    days = days.select("key", "day", F.lead("first").over(Window.partitionBy("key").orderBy("first")).alias("next_day"))
+    ended = F.coalesce("next", "next_day")
+    return in_day.join(days, ["key", "day"]).where("image is not null").select(
+        F.col("key").alias("account_id"),
+        F.col("seq").alias("valid_from_seq"),
+        ended["seq"].alias("valid_to_seq"),
+        F.col("commit_ts").alias("valid_from_ts"),
+        ended["commit_ts"].alias("valid_to_ts"),
+        *(F.col(f"image.{c}").alias(c) for c in ACCOUNT_COLUMNS[1:]),
+    )
+
+
 def txn_orders(order_changes: DataFrame) -> DataFrame:
     """Posted orders: inserts with status exactly 'TXN', each seq once."""
     return (
