@@ -72,7 +72,7 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     first = F.coalesce(F.try_element_at("positions", F.lit(1)), F.lit(2.0))
     return (
         mixed.select("doc_id", "size", "source_size", "target", "taken", first.alias("first"))
-        .repartitionByRange("first")
+        .repartitionByRange("first", F.xxhash64("doc_id"))  # all unused documents share one position
         .sortWithinPartitions("first")
         .drop("first")
     )

@@ -118,6 +118,6 @@ def mix(docs: DataFrame, schedules_for, size: Column, share: float = 1.5, most:
 
 
 def in_training_order(mixed: DataFrame) -> DataFrame:
-    """One row per reading of a document with its `position`, range-sorted by it."""
+    """One row per reading of a document with its `position`, range-sorted by it; a column of that name is replaced."""
     rows = mixed.withColumn("position", F.explode("positions")).drop("positions")
     return rows.repartitionByRange("position").sortWithinPartitions("position")

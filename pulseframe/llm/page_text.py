@@ -12,6 +12,7 @@ import re
 from collections import defaultdict
 from collections.abc import Generator, Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -47,17 +48,26 @@ ENDS = {
 }
 TABLE_PARTS = {"table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"}
 SCOPES = {"table", "td", "th", "caption", "template", "button", "object"}
-HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
+HIDING = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
+VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)\b", re.I)
+OPEN_TAG = re.compile(r"<[A-Za-z/!?]")
 IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 
 class Element:
-    __slots__ = ("tag", "hidden", "span", "start", "parts")
+    """`hidden` parts are left out as a whole; in parts not `shown`, inner ones may be shown again."""
 
-    def __init__(self, tag: str, attributes: dict[str, str | None]):
+    __slots__ = ("tag", "hidden", "shown", "closed", "span", "rows", "start", "parts")
+
+    def __init__(self, tag: str, attributes: dict[str, str | None], shown: bool = True):
         self.tag = tag
-        self.hidden = tag in UNSEEN or "hidden" in attributes or bool(HIDING.search(attributes.get("style") or ""))
+        style = attributes.get("style") or ""
+        self.hidden = tag in UNSEEN or "hidden" in attributes or bool(HIDING.search(style)) or tag == "dialog" and "open" not in attributes
+        own = VISIBILITY.findall(style)
+        self.shown = own[-1].lower() == "visible" if own else shown
+        self.closed = tag == "details" and "open" not in attributes  # only its first summary is seen
+        self.rows = _number(attributes.get("rowspan"), 1, 0, 65534) or 65534
         self.span = _number(attributes.get("colspan"), 1, 1, 1000)
         self.start = _number(attributes.get("start"), 1, -(10**9), 10**9)
         self.parts: list[Element | str] = []
@@ -109,10 +119,11 @@ class TreeBuilder(HTMLParser):
             self.leave_head()
         if tag in NOT_IN_SVG and self.in_svg():
             self.end({"svg"}, set())
-        element, parent = Element(tag, dict(attributes)), self.open[-1]
+        element, parent = Element(tag, dict(attributes), self.open[-1].shown), self.open[-1]
         if self.in_svg():
             given = dict(attributes)
-            element.hidden |= tag in UNDRAWN or given.get("display") == "none" or given.get("visibility") in ("hidden", "collapse")
+            element.hidden |= tag in UNDRAWN or given.get("display") == "none"
+            element.shown = given.get("visibility", "visible" if element.shown else "hidden") == "visible"
             if tag == "text" or tag == "tspan" and ("x" in given or "y" in given):
                 parent.parts.append(Element("div", {}))  # a label has a place of its own, so a line of its own
                 parent = parent.parts[-1]
@@ -122,6 +133,8 @@ class TreeBuilder(HTMLParser):
             if tag in ENDS:
                 self.end(*ENDS[tag])
             parent = self.open[-1]
+            if parent.closed:
+                element.hidden |= tag != "summary" or any(isinstance(p, Element) and p.tag == "summary" for p in parent.parts)
         parent.parts.append(element)
         if tag not in EMPTY:
             self.places[tag].append(len(self.open))
@@ -139,8 +152,9 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if BLANKS.sub("", data):
             self.leave_head()
-        if not self.in_svg() or self.nearest({"text"}) > self.nearest({"svg"}):
-            self.open[-1].parts.append(data)
+        around = self.open[-1]
+        if around.shown and not around.closed and (not self.in_svg() or self.nearest({"text"}) > self.nearest({"svg"})):
+            around.parts.append(data)
 
 
 Lines = list["str | Lines"]
@@ -266,45 +280,57 @@ def list_items(element: Element) -> Layout:
         mark = f"{number}. " if element.tag == "ol" else "- "
         number += 1
         own = flat((yield flow(part))) or [""]
+        if not part.shown and not any(own):
+            continue
         out += [(mark + own[0]).rstrip(), *(" " * len(mark) + line if line else "" for line in own[1:])]
     return out + flat((yield flow(loose)))
 
 
 def table(element: Element) -> Layout:
-    """Rows of cells padded to the width of their columns, two spaces apart; a caption comes first."""
+    """Rows of cells padded to the width of their columns, two spaces apart; a caption comes first.
+
+    A cell that spans rows keeps its columns free in the rows below, to the end of its part of the table.
+    """
     caption, rows = [], []
-    waiting = [element]
+    waiting = [(element, element)]
+    taken: dict[int, int] = {}  # rows for which a column is still taken
+    last = None
     while waiting:
-        part = waiting.pop()
+        part, around = waiting.pop()
         if part.tag == "tr":
-            cells = [c for c in part.parts if isinstance(c, Element) and c.tag in ("td", "th") and not c.hidden]
-            row = []
-            for c in cells:
-                row.append((flat((yield flow(c))), c.span))
+            taken = {c: n - 1 for c, n in taken.items() if n > 1} if around is last else {}
+            last, row, column = around, [], 0
+            for cell in part.parts:
+                if isinstance(cell, Element) and cell.tag in ("td", "th") and not cell.hidden:
+                    while column in taken:
+                        column += 1
+                    row.append((column, flat((yield flow(cell))), cell.span))
+                    if cell.rows > 1:
+                        taken |= dict.fromkeys(range(column, column + cell.span), cell.rows)
+                    column += cell.span
             rows.append(row)
             rest = [c for c in part.parts if isinstance(c, str) or c.tag not in ("td", "th")]
         else:
             inner = [c for c in part.parts if isinstance(c, Element) and c.tag in ("thead", "tbody", "tfoot", "tr")]
-            waiting += [c for c in reversed(inner) if not c.hidden]
+            waiting += [(c, part) for c in reversed(inner) if not c.hidden]
             rest = [c for c in part.parts if isinstance(c, str) or c.tag not in ("thead", "tbody", "tfoot", "tr")]
         loose = Element("div", {})
         loose.parts = rest
         caption += flat((yield flow(loose)))
-    widths: dict[int, int] = {}
+    widths: defaultdict[int, int] = defaultdict(int)
     for row in rows:
-        column = 0
-        for lines, span in row:
+        for column, lines, span in row:
             if span == 1:
-                widths[column] = max([widths.get(column, 0), *map(len, lines)])
-            column += span
+                widths[column] = max([widths[column], *map(len, lines)])
+    last_column = max((column for row in rows for column, _, _ in row), default=0)
+    starts = list(accumulate((widths[c] + 2 for c in range(last_column)), initial=0))
     out = []
     for row in rows:
-        for n in range(max((len(lines) for lines, _ in row), default=0)):
-            text, column = "", 0
-            for lines, span in row:
-                width = sum(widths.get(c, 0) + 2 for c in range(column, column + span))
-                text += (lines[n] if n < len(lines) else "").ljust(width - 2) + "  "
-                column += span
+        for n in range(max((len(lines) for _, lines, _ in row), default=0)):
+            text = ""
+            for column, lines, _ in row:
+                text = text + "  " if text and len(text) + 2 > starts[column] else text.ljust(starts[column])
+                text += lines[n] if n < len(lines) else ""
             out.append(text.rstrip())
     return caption + out
 
@@ -313,9 +339,11 @@ BLOCK_LAYOUTS = {"pre": preformatted, "ul": list_items, "ol": list_items, "menu"
 
 
 def page_to_text(html: str | None) -> str:
-    """Visible text of one page; a null or empty page has none."""
+    """Visible text of one page; a null or empty page has none. A tag that the page never ends is dropped with all after it."""
+    html = html or ""
+    unended = OPEN_TAG.search(html, html.rfind(">") + 1)
     builder = TreeBuilder()
-    builder.feed(html or "")
+    builder.feed(html[: unended.start()] if unended else html)
     builder.close()
     return "\n".join(lines_of(builder.root))
 

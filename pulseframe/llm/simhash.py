@@ -193,10 +193,11 @@ def keep_one_of_each(docs: DataFrame, shingle: int, most_bits: int = MOST_BITS)
     """`docs` with one row of each near-duplicate group: that of the smallest doc_id (then smallest text hash)."""
     groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle, most_bits)
     best = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("best"))
-    kept = best.select(F.col("best.doc_id").alias("kept_id"), F.col("best.text_key").alias("kept_key"))
+    kept_id, kept_key = free_name(docs, "kept_id"), free_name(docs, "kept_key")
+    kept = best.select(F.col("best.doc_id").alias(kept_id), F.col("best.text_key").alias(kept_key))
     key = free_name(docs, "text_key")
     rows = docs.withColumn(key, F.xxhash64("text")).join(
-        kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col(key) == F.col("kept_key")), "left_semi"
+        kept, F.col("doc_id").eqNullSafe(F.col(kept_id)) & (F.col(key) == F.col(kept_key)), "left_semi"
     )
     copy = Window.partitionBy("doc_id", key).orderBy(F.lit(0))
     nth = free_name(docs, "nth")

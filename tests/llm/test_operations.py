@@ -69,6 +69,7 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     docs = documents(spark, texts)
     rows = simhash.near_duplicate_groups(docs, 4).orderBy("doc_id").collect()
     assert [(r["print"] % 2**64, r.component_id) for r in rows] == list(zip(prints, group))
+    docs = docs.withColumn("kept_id", F.lit(0)).withColumn("kept_key", F.lit("x"))
     kept = simhash.keep_one_of_each(docs.unionByName(docs), 4)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
     assert simhash.keep_one_of_each(docs.limit(0), 4).count() == 0
@@ -112,6 +113,15 @@ def test_benchmark_items_are_found_whole_or_nearly_whole(spark):
     assert decontaminate.without_benchmark_items(docs, items.limit(0)).count() == len(texts)
 
 
+def test_short_items_and_text_without_spaces_are_found(spark):
+    chinese = "今天天气很好我们一起去公园散步然后回家吃饭看书睡觉明天再来"
+    items = spark.createDataFrame([(1, chinese), (2, "so it goes"), (3, "!")], "item_id long, text string")
+    docs = documents(spark, [f"他说{chinese}。好", "And so it goes, on", "so it", chinese[:12]])
+    found = decontaminate.contained_items(docs, items)
+    assert {(r.doc_id, i.item_id) for r in found.collect() for i in r[found.columns[-1]]} == {(0, 1), (1, 2)}
+    assert sorted(r.doc_id for r in decontaminate.without_benchmark_items(docs, items).collect()) == [1, 2, 3]
+
+
 def test_nearest_neighbours_equal_brute_force_on_few_rows(spark):
     pick = np.random.default_rng(5)
     vectors = [pick.normal(size=8).tolist() for _ in range(300)] + [[1.0] * 8] * 30
@@ -262,6 +272,11 @@ def test_archives_are_read_whole_if_files_are_dealt_to_tasks_anew_meanwhile(spar
     ("<p>see <svg><title>no</title><defs/><g>no<rect/><text x=1>Jan</text><text>Feb <tspan>28</tspan></text></g></svg> end", "see\nJan\nFeb 28\nend"),
     ("a<svg><path d=''/></svg>b<svg/>c<svg><foreignObject><p>in</p></foreignObject><path><div>out</div>", "abc\n\nin\n\nout"),
     ("<head><title>t</title><h1>Hello</h1><p>text", "Hello\n\ntext"),
+    ("a<div style='visibility: hidden'>no<p style='visibility:visible'>yes</p><ul><li>no</ul>no</div>b", "a\nyes\nb"),
+    ("a<dialog>no</dialog><dialog open>b</dialog><details>no<summary>c</summary><p>no</details><details open><summary>d</summary>e</details>", "a\nb\nc\nd\ne"),
+    ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td>f<td colspan=2>long one</table>", "a  b  c\n   d  e\nf  long one"),
+    ("<table><tbody><tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d</tbody><tbody><tr><td>e</table>", "a  b\n   c\n   d\ne"),
+    ("a < b " + "<a " * 50_000, "a < b"),
     ("<head> <title>t</title>\n<noscript><img><p>no</noscript><style>p {}</style> bare <b>text</b>", "bare text"),
 ])
 def test_page_text_is_laid_out_as_shown(html, text):
