@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import cdc, compare, quality
-from .plans import audit, generate, health, kpis, marts, questions, replication, rollups
+from .plans import audit, generate, health, kpis, marts, questions, replication, rollups, sketches
 from .session import job_dir
 from .streaming import aggregates, daily_kpis, ingest, monitor, replicate
 from .sources import files, jdbc
@@ -906,3 +906,26 @@ def payment_success_by_os(spark: SparkSession, root: str) -> DataFrame:
     """Payment success per day and operating system."""
     t = Tables(spark, root)
     return audit.payment_success_by_os(t.payments, t.user_events, t.devices)
+
+
+def weakest_conversion_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the five cities, platforms and customer segments with the lowest conversion."""
+    t = Tables(spark, root)
+    return marts.weakest_conversion_segments(t.user_events, t.customers, t.regions, t.devices)
+
+
+def replication_latency_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Stores a summary of replication latency per table and day; answers days, weeks and months from them."""
+    t = Tables(spark, root)
+    cols = ["seq", "commit_ts", "apply_ts"]
+    changes = t.account_changes.select(F.lit("accounts").alias("table_name"), *cols).unionByName(
+        t.order_changes.select(F.lit("orders").alias("table_name"), *cols))
+    daily = files.write_table(sketches.daily_latencies(changes), job_dir(spark, "latency_sketches"))
+    return sketches.latency_ranges(daily)
+
+
+def shared_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the customers of every segment and day as sets; answers what segments share from them."""
+    t = Tables(spark, root)
+    daily = files.write_table(sketches.daily_customers(t.user_events, t.devices, t.merchants), job_dir(spark, "customer_sketches"))
+    return sketches.shared_customers(daily)

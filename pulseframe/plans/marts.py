@@ -519,6 +519,36 @@ def weakest_segments(
     )
 
 
+def weakest_conversion_segments(
+    user_events: DataFrame, customers: DataFrame, regions: DataFrame, devices: DataFrame, k: int = 5
+) -> DataFrame:
+    """Per day, the k cities, device platforms and customer segments with the lowest login-to-purchase conversion.
+
+    Events are reduced to what each customer did on each device and day before
+    any join; where a dimension is unknown, its events are left out of it.
+    """
+    kind = clean_event_type("event_type")
+    did = [F.bool_or(kind == "login").alias("login"), F.bool_or(kind == "purchase_completed").alias("bought")]
+    known = user_events.where(kind.isin("login", "purchase_completed"))
+    used = known.groupBy(day("event_ts").alias("metric_date"), "customer_id", "device_id").agg(*did)
+    merged = [F.bool_or("login").alias("login"), F.bool_or("bought").alias("bought")]
+    people = customers.join(regions.select("region_id", "city"), "region_id", "left").select(
+        "customer_id", F.array(F.struct(F.lit("city").alias("dimension"), F.col("city").alias("segment")), F.struct(F.lit("customer_segment").alias("dimension"), F.lower(F.trim("customer_segment")).alias("segment"))).alias("of")
+    )
+    by_person = used.groupBy("metric_date", "customer_id").agg(*merged).join(people, "customer_id").select("metric_date", "customer_id", "login", "bought", F.inline("of"))
+    platform = F.concat_ws("/", "device_type", "os")
+    by_device = used.where("device_id is not null").join(devices.select("device_id", platform.alias("segment")), "device_id")
+    by_device = by_device.groupBy("metric_date", "customer_id", F.lit("platform").alias("dimension"), "segment").agg(*merged)
+    counts = by_person.unionByName(by_device).where("segment is not null").groupBy("metric_date", "dimension", "segment").agg(
+        count_if(F.col("login")).alias("login_users"), count_if(F.col("bought")).alias("converted_users")
+    )
+    rates = counts.where("login_users > 0").withColumn("conversion_rate_pct", pct("converted_users", "login_users"))
+    lowest = Window.partitionBy("metric_date", "dimension").orderBy("conversion_rate_pct", "segment")
+    return rates.withColumn("rank", F.row_number().over(lowest)).where(F.col("rank") <= k).select(
+        "metric_date", "dimension", "rank", "segment", "login_users", "converted_users", "conversion_rate_pct"
+    )
+
+
 # ---------------------------------------------------------------- fact filters
 
 
