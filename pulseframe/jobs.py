@@ -380,6 +380,13 @@ def account_history(spark: SparkSession, root: str) -> DataFrame:
     return files.write_table(history, job_dir(spark, "account_history"))
 
 
+def overdraft_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Every period in which an account was overdrawn, with its lowest balance and the order that caused it."""
+    t = Tables(spark, root)
+    start = spark.conf.get("pulseframe.load_start_ts", DEFAULT_LOAD_START_TS)
+    return replication.overdraft_periods(t.accounts, t.account_changes, t.order_changes, load_start_seq(spark), start)
+
+
 def compact_changes(spark: SparkSession, root: str) -> DataFrame:
     """Account change log reduced to one net change per key, ready for a keyed merge."""
     return cdc.compact_changes(Tables(spark, root).account_changes, "account_id")
@@ -614,6 +621,13 @@ def answer_questions(spark: SparkSession, root: str) -> DataFrame:
     return questions.answer_questions(routed, snapshot)
 
 
+def answer_dated_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Active users, conversion or payment success for the period that each logged question names."""
+    t = Tables(spark, root)
+    routed = questions.route_questions(t.questions, t.query_catalog)
+    return questions.answer_dated_questions(routed, questions.named_periods(t.questions), t.user_events, t.payments)
+
+
 def tag_questions(spark: SparkSession, root: str) -> DataFrame:
     """Measures, dimensions and values each logged question names, by synonym or value."""
     t = Tables(spark, root)
@@ -879,6 +893,16 @@ def late_event_share(spark: SparkSession, root: str) -> DataFrame:
     return audit.late_event_share(Tables(spark, root).user_events)
 
 
+def repeated_delivery_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and day, the share of rows that were delivered more than once."""
+    t = Tables(spark, root)
+    logs = {name: (spark.read.parquet(t.path(name)), "seq", "commit_ts") for name in ("account_changes", "order_changes", "fact_changes")}
+    reports = spark.read.parquet(t.path("task_reports"))
+    return audit.repeated_delivery_share(
+        {"user_events": (t.user_events, "event_id", "event_ts"), **logs, "task_reports": (reports, "report_id", "reported_ts")}
+    )
+
+
 def session_funnel_ordered(spark: SparkSession, root: str) -> DataFrame:
     """Per day, sessions that reach each funnel step in order."""
     return audit.session_funnel_ordered(Tables(spark, root).user_events)

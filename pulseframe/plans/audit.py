@@ -7,7 +7,7 @@ import functools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.expr import clean_status, micros_between, round_ratio, ts_literal
+from ..functions.expr import clean_status, micros_between, pct, round_ratio, ts_literal
 from .kpis import _as_datetime
 from .marts import payment_devices
 
@@ -42,6 +42,24 @@ def late_event_share(user_events: DataFrame) -> DataFrame:
     )
 
 
+def repeated_delivery_share(feeds: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:
+    """Per feed and day: deliveries, distinct rows, how many of them came more than once, and the most often delivered.
+
+    `feeds` maps a feed's name to its rows, their identifier and their time.
+    All deliveries of an identifier count on the day of the earliest one.
+    """
+    rows = [df.select(F.lit(name).alias("feed"), F.col(key).alias("id"), F.to_date(at).alias("day")) for name, (df, key, at) in feeds.items()]
+    each = functools.reduce(DataFrame.unionByName, rows).groupBy("feed", "id").agg(F.count(F.lit(1)).alias("times"), F.min("day").alias("feed_date"))
+    repeated, distinct = F.count_if(F.col("times") > 1), F.count(F.lit(1))
+    return each.groupBy("feed", "feed_date").agg(
+        F.sum("times").alias("deliveries"),
+        distinct.alias("distinct_rows"),
+        repeated.alias("repeated_rows"),
+        pct(repeated, distinct).alias("repeated_share_pct"),
+        F.max("times").alias("most_deliveries"),
+    )
+
+
 def session_funnel_ordered(user_events: DataFrame) -> DataFrame:
     """Per day of a session's first login: sessions that reach each funnel step after the one before."""
     step = F.array_position(F.array(*(F.lit(s) for s in FUNNEL)), F.lower(F.trim("event_type"))).cast("int")

@@ -141,12 +141,66 @@ def account_history(accounts: DataFrame, account_changes: DataFrame, start_seq:
     )
 
 
-def txn_orders(order_changes: DataFrame) -> DataFrame:
-    """Posted orders: inserts with status exactly 'TXN', each seq once."""
+def overdraft_periods(
+    accounts: DataFrame, account_changes: DataFrame, order_changes: DataFrame, start_seq: int, start_ts, positions: int = 360_000_000_000_000
+) -> DataFrame:
+    """Every longest stretch of an account's balance below zero: where it began and ended, its lowest point and the order behind it.
+
+    Balances come from the snapshot and then from each later change; a delete,
+    or an update that moves the account to another key, ends a stretch. The
+    order is the first posted one of the transaction that began it. Changes are
+    put in order in blocks of `positions` log positions (an hour by default),
+    which are then linked by one row each, so an account with a large share of
+    all changes is not sorted in one task.
+    """
+    loaded = accounts.select(
+        F.col("account_id").alias("key"), F.lit(start_seq).cast("bigint").alias("seq"), ts_literal(_as_datetime(start_ts)).alias("commit_ts"),
+        F.lit(None).cast("bigint").alias("txn_id"), "balance",
+    )
+    later = cdc.keyed_changes(cdc.after_load(account_changes, start_seq), "account_id", "commit_ts").dropDuplicates(["key", "seq"])
+    changes = loaded.unionByName(later.select("key", "seq", "commit_ts", "txn_id", F.col("image.balance").alias("balance")))
+    changes = changes.withColumn("below", F.coalesce(F.col("balance") < 0, F.lit(False))).withColumn("block", F.floor(F.col("seq") / positions))
+
+    in_block = Window.partitionBy("key", "block").orderBy("seq")
+    rows = changes.withColumn("was_below", F.lag("below").over(in_block))
+    begins = F.col("below") & ~F.col("was_below")  # null, not counted, for the first change of a block
+    rows = rows.withColumn("begun", F.count_if(begins).over(in_block))
+
+    # What each block must know of those before it: whether the last balance was below zero and how many stretches had begun.
+    of_account = Window.partitionBy("key").orderBy("block")
+    blocks = rows.groupBy("key", "block").agg(
+        F.min_by("below", "seq").alias("first_below"), F.max_by("below", "seq").alias("last_below"), F.max("begun").alias("begun_inside")
+    )
+    blocks = blocks.withColumn("before", F.coalesce(F.lag("last_below").over(of_account), F.lit(False)))
+    blocks = blocks.withColumn("begun_first", (F.col("first_below") & ~F.col("before")).cast("bigint"))
+    total = F.sum(F.col("begun_first") + F.col("begun_inside")).over(of_account) - F.col("begun_inside")
+    blocks = blocks.select("key", "block", "before", total.alias("begun_before"))
+
+    linked = rows.join(blocks, ["key", "block"]).withColumn("was_below", F.coalesce("was_below", "before"))
+    at = F.struct("seq", "commit_ts", "txn_id")
+    stretches = linked.where("below or was_below").groupBy("key", (F.col("begun_before") + F.col("begun")).alias("stretch")).agg(
+        F.min(F.when(F.col("below"), at)).alias("start"),
+        F.min(F.when(~F.col("below"), at)).alias("end"),
+        F.min(F.when(F.col("below"), F.col("balance"))).alias("lowest_balance"),
+    )
+    posted = txn_orders(order_changes, "txn_id").groupBy("txn_id").agg(F.min("id").alias("order_id"))
+    return stretches.withColumn("txn_id", F.col("start.txn_id")).join(posted, "txn_id", "left").select(
+        F.col("key").alias("account_id"),
+        F.col("start.seq").alias("from_seq"),
+        F.col("start.commit_ts").alias("from_ts"),
+        F.col("end.seq").alias("to_seq"),
+        F.col("end.commit_ts").alias("to_ts"),
+        "lowest_balance",
+        "order_id",
+    )
+
+
+def txn_orders(order_changes: DataFrame, *also: str) -> DataFrame:
+    """Posted orders: inserts with status exactly 'TXN', each seq once, with the log columns in `also`."""
     return (
         order_changes.where((F.col("op") == "I") & (F.col("after.status") == "TXN"))
         .dropDuplicates(["seq"])
-        .select("seq", "after.*")
+        .select("seq", *also, "after.*")
     )
 
 
