@@ -25,23 +25,58 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TERM = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*+"
 WORD = r"[\p{L}\p{M}\p{N}]"
 KINDS = ("email", "ip", "card", "phone", "term")
+PART = 256  # items appended one by one to a list before it joins the others
+BLOCK = 1024  # characters; long texts are read in blocks, so that a span deep inside one costs no more than the first
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once a row, also where `use` reads it for every item of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _listed(
+    items: Column, item_type: str, add: Callable[[Column, Column], Column], finish: Callable[[Column], Column]
+) -> Column:
+    """`finish(done)` after `add(done, item)` for every item; `done` has a place `at` (first 0) and a list `out` of `item_type`.
+
+    Appending copies a list, so the list is built in parts of `PART` items and its time does not grow with its square.
+    """
+    def begun(at: Column, kind: str) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(kind).alias("out"))
+
+    def parts(held: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(held), F.lit(1)), F.lit(PART))
+
+        def add_part(done: Column, start: Column) -> Column:
+            def kept(part: Column) -> Column:
+                return F.struct(part["at"].alias("at"), F.array_append(done["out"], part["out"]).alias("out"))
+
+            return F.aggregate(F.slice(held, start, PART), begun(done["at"], f"array<{item_type}>"), add, kept)
+
+        def whole(done: Column) -> Column:
+            return finish(F.struct(done["at"].alias("at"), F.flatten(done["out"]).alias("out")))
+
+        return F.aggregate(starts, begun(F.lit(0), f"array<array<{item_type}>>"), add_part, whole)
+
+    return _with(items, parts)
 
 
 def matches(text: Column, pattern: str, wanted: Callable[[Column], Column] = lambda found: F.lit(True)) -> Column:
     """Array of (found, start, end) of a pattern's matches that are `wanted`, from left to right, in code points."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
-    both = F.zip_with(found, gaps, lambda f, g: F.struct(f.alias("found"), F.length(g).alias("gap")))
-    empty = F.array().cast("array<struct<found: string, start: int, end: int>>")
+
+    def placed(found: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+        return F.zip_with(found, gaps, lambda f, g: F.struct(f.alias("found"), F.length(g).alias("gap")))
 
     def add(done: Column, x: Column) -> Column:
-        start = done["end"] + x["gap"]
+        start = done["at"] + x["gap"]
         end = start + F.length(x["found"])
         item = F.struct(x["found"].alias("found"), start.alias("start"), end.alias("end"))
         out = F.when(wanted(x["found"]), F.array_append(done["out"], item)).otherwise(done["out"])
-        return F.struct(end.alias("end"), out.alias("out"))
+        return F.struct(end.alias("at"), out.alias("out"))
 
-    return F.aggregate(both, F.struct(F.lit(0).alias("end"), empty.alias("out")), add, lambda done: done["out"])
+    return _listed(_with(found, placed), "struct<found: string, start: int, end: int>", add, lambda done: done["out"])
 
 
 def _digits(x: Column) -> Column:
@@ -88,18 +123,31 @@ def entities(text: Column) -> Column:
     return F.array_sort(F.concat(*(F.coalesce(f, none) for f in found)))
 
 
+def _blocks(text: Column) -> Column:
+    """The text cut into blocks of `BLOCK` code points."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+
+def _cut(blocks: Column, start: Column, length: Column) -> Column:
+    """`length` characters of the text behind `_blocks` from `start` (0: the first), without reading it from its beginning."""
+    first = F.floor(start / BLOCK).cast("int")
+    last = F.floor((start + F.greatest(length, F.lit(0))) / BLOCK).cast("int")
+    return F.substring(F.array_join(F.slice(blocks, first + 1, last - first + 1), ""), (start % BLOCK + 1).cast("int"), length)
+
+
 def _filled(text: Column, spans: Column, fill: Callable[[Column, Column], Column]) -> Column:
     """The text with `fill(at, span)` for every span, where `at` is the end of those before it."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    def joined(blocks: Column) -> Column:
+        def add(done: Column, s: Column) -> Column:
+            piece = F.concat(_cut(blocks, done["at"], s["start"] - done["at"]), fill(done["at"], s))
+            return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.array_append(done["out"], piece).alias("out"))
 
-    def add(done: Column, s: Column) -> Column:
-        fresh = F.array(F.substring(text, done["at"] + 1, s["start"] - done["at"]), fill(done["at"], s))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["out"], fresh).alias("out"))
+        def rest(done: Column) -> Column:
+            return F.concat(F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text)))
 
-    def rest(done: Column) -> Column:
-        return F.concat(F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text)))
+        return _listed(spans, "string", add, rest)
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, add, rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, _with(_blocks(text), joined)).otherwise(text)
 
 
 def blanked(text: Column, spans: Column) -> Column:
@@ -119,20 +167,23 @@ def revealing_terms(docs: DataFrame, least_share: float = 0.9, least_contexts: i
     """
     docs = docs.withColumn("plain", blanked(F.col("text"), F.col("entities")))
 
-    def around(text: Column, e: Column, more: int = 0) -> tuple[Column, Column]:
-        first = F.greatest(F.lit(1), e["start"] + 1 - reach)
-        before = F.substring(text, first, F.least(e["start"], F.lit(reach)) + more)
-        return before, F.substring(text, e["end"] + 1 + more, F.lit(reach + more))
+    def around(blocks: Column, e: Column, more: int = 0) -> tuple[Column, Column]:
+        before = _cut(blocks, F.greatest(F.lit(0), e["start"] - reach), F.least(e["start"], F.lit(reach)) + more)
+        return before, _cut(blocks, e["end"] + more, F.lit(reach + more))
 
-    def context(e: Column) -> Column:
+    def context(held: Column, e: Column) -> Column:
         # One character more on either side, or a blank at the text's end, tells whether the outermost word is whole.
-        before, after = around(F.concat(F.lit(" "), F.col("plain"), F.lit(" ")), e, 1)
+        before, after = around(held["plain"], e, 1)
         whole = F.concat_ws(" ", F.regexp_replace(before, f"^{WORD}+", ""), F.regexp_replace(after, f"(?<!{WORD}){WORD}++$", ""))
         terms = F.array_distinct(F.regexp_extract_all(F.lower(whole), F.lit(TERM), F.lit(0)))
-        seen = F.xxhash64(F.lower(F.concat_ws(" ", *around(F.col("text"), e))))
+        seen = F.xxhash64(F.lower(F.concat_ws(" ", *around(held["text"], e))))
         return F.struct(e["found"].alias("entity"), seen.alias("context"), terms.alias("terms"))
 
-    beside = docs.where(F.size("entities") > 0).select("text_key", F.explode(F.transform("entities", context)).alias("c"))
+    both = F.struct(
+        _blocks(F.concat(F.lit(" "), F.col("plain"), F.lit(" "))).alias("plain"), _blocks(F.col("text")).alias("text")
+    )
+    contexts = _with(both, lambda held: F.transform("entities", lambda e: context(held, e)))
+    beside = docs.where(F.size("entities") > 0).select("text_key", F.explode(contexts).alias("c"))
     words = stored(beside.select("text_key", "c.entity", "c.context", F.explode("c.terms").alias("term")), "contexts")
 
     documents = F.broadcast(docs.agg(F.count_distinct("text_key").alias("documents")))

@@ -281,3 +281,13 @@ def test_archives_are_read_whole_if_files_are_dealt_to_tasks_anew_meanwhile(spar
 ])
 def test_page_text_is_laid_out_as_shown(html, text):
     assert page_text.page_to_text(html) == text
+
+
+def test_personal_data_in_a_very_long_text(spark):
+    # Made-up addresses; more of them than a part of a list holds, and far more text than a block.
+    names = [f"user{i}@mail{i}.example.org" for i in range(3000)]
+    text = " 🙂é ".join(f"write to {name} now" for name in names)
+    marked = privacy.personal_spans(documents(spark, [text]))
+    spans = [(s.start, s.end) for s in marked.first()[marked.columns[-1]] if s.kind == 0]
+    assert [text[a:b] for a, b in spans] == names
+    assert privacy.without_personal_data(documents(spark, [text])).first().text == " 🙂é ".join(["write to [EMAIL] now"] * 3000)
