@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import cdc, compare, quality
-from .plans import audit, generate, health, kpis, marts, questions, replication, rollups, sketches
+from .plans import audit, generate, health, kpis, marts, questions, replication, rollups, sketches, warehouse
 from .session import job_dir
 from .streaming import aggregates, daily_kpis, ingest, monitor, replicate
 from .sources import files, jdbc
@@ -868,6 +868,18 @@ def refresh_kpis(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(counts, "kpi_name string, rows_written long")
 
 
+def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Facts brought up to date from their change log, then dimensions, facts and a daily city table published together.
+
+    Returns the daily city table of the version that was published.
+    """
+    t = Tables(spark, root)
+    sources = {name: t.get(name) for name in warehouse.SOURCES}
+    out = job_dir(spark, "warehouse")
+    version = warehouse.refresh(sources, scan_table(spark, t.path("fact_changes"), FACT_CHANGES), out)
+    return warehouse.read(spark, out, "daily_city", version)
+
+
 # ------------------------------------------------------------ further analyses
 
 

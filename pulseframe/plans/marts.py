@@ -113,10 +113,14 @@ def build_fact_payments(
 
 
 def build_fact_user_events(
-    user_events: DataFrame, devices: DataFrame, customers: DataFrame
+    user_events: DataFrame, devices: DataFrame, customers: DataFrame, repeats: bool = True
 ) -> DataFrame:
-    """One row per distinct event with date, region and device attributes; raw JSON left out."""
-    events = user_events.dropDuplicates(["event_id"]).select(
+    """One row per distinct event with date, region and device attributes; raw JSON left out.
+
+    `repeats` tells whether an event_id may stand in several rows.
+    """
+    distinct = user_events.dropDuplicates(["event_id"]) if repeats else user_events
+    events = distinct.select(
         "event_id",
         day("event_ts").alias("event_date"),
         "customer_id",

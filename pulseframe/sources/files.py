@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 GROUP = 9  # characters that versions listed together share: a day, or a thousand batches
 
 
+def new_version() -> str:
+    """A name for a version that sorts after all earlier ones."""
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + uuid.uuid4().hex[:6]
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Publish `df` as a new version of the table at `path` and return that version read back.
 
@@ -21,7 +26,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     returned earlier stay readable. With `partition_by`, rows are first brought
     together by these columns, so the number of files follows the size of the data.
     """
-    version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + uuid.uuid4().hex[:6]
+    version = new_version()
     publish_counted(df, path, version, count=False, partition_by=partition_by)
     out = df.sparkSession.read.schema(df.schema).parquet(os.path.join(path, f"v={version}"))
     return out.select(*df.columns)
@@ -50,7 +55,7 @@ def publish_counted(
     df: DataFrame, table_dir: str, version: str | None = None, count: bool = True, partition_by: list[str] | None = None
 ) -> tuple[str, int | None]:
     """`publish_version` that also returns the rows written, counted during the write itself."""
-    version = version or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + uuid.uuid4().hex[:6]
+    version = version or new_version()
     rows = None
     if count:
         observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
@@ -59,11 +64,16 @@ def publish_counted(
     writer.mode("overwrite").parquet(os.path.join(table_dir, f"v={version}"))
     if count:
         rows = observed.get["rows"]
-    fs, marker = _file_system(df.sparkSession, os.path.join(table_dir, "_published", version[:GROUP], version))
-    fs.create(marker, True).close()
+    mark_published(df.sparkSession, table_dir, version)
     return version, rows
 
 
+def mark_published(spark: SparkSession, table_dir: str, version: str) -> None:
+    """Let readers see the complete version in `<table_dir>/v=<version>`, which may hold several tables."""
+    fs, marker = _file_system(spark, os.path.join(table_dir, "_published", version[:GROUP], version))
+    fs.create(marker, True).close()
+
+
 def _file_system(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as it takes it."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
