@@ -214,9 +214,11 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     """
     key, terms, spans = (free_name(docs, n) for n in ("text_key", "terms", "spans"))
     text = F.coalesce("text", F.lit(""))
-    own = docs.select(F.xxhash64("text").alias("text_key"), text.alias("text"), entities(text).alias("entities"))
+    # Every text is searched once; all later steps read the spans found then.
+    marked = stored(docs.withColumn(key, F.xxhash64("text")).withColumn(spans, entities(text)), "entities")
+    own = marked.select(F.col(key).alias("text_key"), text.alias("text"), F.col(spans).alias("entities"))
     found = stored(revealing_terms(own), "revealing").select(F.col("text_key").alias(key), F.col("terms").alias(terms))
-    joined = docs.withColumn(key, F.xxhash64("text")).join(found, key, "left").withColumn(spans, entities(text))
+    joined = marked.join(found, key, "left")
     uses = matches(blanked(text, F.col(spans)), TERM, lambda found: F.array_contains(F.col(terms), F.lower(found)))
     both = F.array_sort(F.concat(F.col(spans), _spans(uses, KINDS.index("term"))))
     return joined.withColumn(spans, F.when(F.col(terms).isNull(), F.col(spans)).otherwise(both)).drop(key, terms)
