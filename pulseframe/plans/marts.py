@@ -251,7 +251,8 @@ def trailing_metrics(
 
     Each daily row is copied to the days whose window contains it (at most
     max(windows) copies of one row per day), which turns the range frame into
-    an equi-join and keeps the work spread over tasks.
+    an aggregate over days and keeps the work spread over tasks. A day is
+    reported if its own row is among the copies that reach it.
     """
     event_dates = user_events.select(day("event_ts").alias("metric_date")).distinct()
     daily = (
@@ -259,7 +260,6 @@ def trailing_metrics(
         .join(_txns_daily(txns), "metric_date", "full")
         .join(_payments_daily(payments), "metric_date", "full")
     )
-    anchors = daily.select("metric_date")
     spans = F.array(*[F.lit(w) for w in windows])
     spread = (
         daily.select("*", F.explode(spans).alias("window_days"))
@@ -269,9 +269,10 @@ def trailing_metrics(
         .withColumnRenamed("anchor_date", "metric_date")
     )
     return (
-        spread.join(anchors, "metric_date")
+        spread.where(F.col("metric_date").isNotNull())
         .groupBy("metric_date", F.col("window_days").cast("int").alias("window_days"))
         .agg(
+            F.min("k").alias("_nearest"),
             F.coalesce(F.sum("transaction_count"), F.lit(0)).cast("long").alias("transactions"),
             F.coalesce(F.sum("gross_transaction_value"), F.lit(0))
             .cast("decimal(22,2)")
@@ -280,6 +281,7 @@ def trailing_metrics(
             F.sum("payment_attempts").alias("_att"),
             F.sum("successful_payments").alias("_ok"),
         )
+        .where(F.col("_nearest") == 0)
         .select(
             "metric_date",
             "window_days",
