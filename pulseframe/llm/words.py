@@ -48,7 +48,17 @@ def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of every word, in order. Memory beyond the result is bounded by
     `BLOCK_BYTES` or the longest word."""
     data = np.frombuffer(text, np.uint8)
+    return _span_hashes(data, *word_spans(data))
+
+
+def joint_word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in a row, and the number of words up to the end of each text."""
+    data = np.frombuffer(b" ".join(texts), np.uint8)
     starts, ends = word_spans(data)
+    return _span_hashes(data, starts, ends), np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
+
+
+def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     out = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):

@@ -6,11 +6,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from pulseframe.llm import chat, decontaminate, language, mixing, neighbours, page_text, privacy, repeats, simhash, warc
+from pulseframe.llm.words import joint_word_hashes
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, items string, text_key string, size string"
 
@@ -99,6 +101,32 @@ def test_repeated_passages_equal_brute_force(spark, window):
     assert [tuple(r)[1:] for r in got] == want
 
 
+def test_repeats_keep_ids_that_are_null_or_come_twice(spark):
+    shared = prose(7, 12)
+    rows = [(1, shared), (1, f"x {shared} y"), (None, shared), (2, None), (None, "one  word\tmore")]
+    got = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 5).collect()
+    want = [(1, 12, 12, ""), (1, 14, 12, "x y"), (None, 12, 12, ""), (2, 0, 0, ""), (None, 3, 0, "one word more")]
+    assert Counter(map(tuple, got)) == Counter(want)
+
+
+@pytest.mark.parametrize("window", [1, 2, 5, 35])
+def test_short_texts_are_searched_together_with_the_same_findings(window):
+    texts = [prose(n, n % 90).encode() for n in range(300)] + [b"", b" \n", prose(1, 90_000).encode(), b"la " * 50, b"la " * 50]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.binary()), pa.array(range(len(texts)))], names=["text", "text_key"])
+
+    def searched(slices):
+        out = []
+        for some in slices:
+            taken = repeats.Texts(some.column(1).to_numpy(), *joint_word_hashes(some.column(0).to_pylist()))
+            seed, first, count = repeats.stretches(taken, window)
+            out.append((repeats.anchors(taken, window), seed, *taken.places(first), count))
+        return [np.concatenate(column).tolist() for column in zip(*out)]
+
+    together = list(repeats._together(batch))
+    assert len(together) <= 3 and sum(len(some) for some in together) == len(texts)
+    assert searched(together) == searched(batch.slice(n, 1) for n in range(len(texts)))
+
+
 def test_benchmark_items_are_found_whole_or_nearly_whole(spark):
     item, other = prose(11, 30), prose(12, 30)
     words = item.split()
