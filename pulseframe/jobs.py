KPI refresh (refresh_kpis): read every table once

Symptom: Refreshing the nine KPIs read 3,239,561 rows from tables that hold 2,477,702.
Evidence: Several KPIs started on an empty cache, and executors that did not have a cached part yet read it again from the files; devices were scanned twice, and events without a device went through an aggregate of their own.
Fix: Freshness, which needs each fact table once, goes first and fills the cache, devices are cached beside it, and events without a device stay in the one device join, spread over several tasks.
Effect: at 1 GB of input CPU 731 -> 652 s, shuffle 0.80 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 3.51 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 170 -> 164 MB; at 6 GB of input CPU 2169 -> 2109 s, shuffle 5.42 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 40.19 -> 21.06 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 652 -> 752 s, shuffle 0.81 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 3.49 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 178 -> 164 MB.

@@ -840,7 +840,8 @@ def refresh_kpis(spark: SparkSession, root: str) -> DataFrame:
                               "transaction_id", "event_ts").persist(StorageLevel.MEMORY_AND_DISK)
     pay = t.payments.persist(StorageLevel.MEMORY_AND_DISK)
     tx = t.txns.select("transaction_status", "amount", "event_ts").persist(StorageLevel.MEMORY_AND_DISK)
-    cust, reg, dev = t.customers, t.regions, t.devices
+    dev = t.devices.select("device_id", "device_type", "os").persist(StorageLevel.MEMORY_AND_DISK)
+    cust, reg, cached = t.customers, t.regions, (ev, pay, tx, dev)
     results = {
         "daily_active_users": kpis.daily_active_users(ev),
         "conversion_rate": kpis.conversion_rate(ev),
@@ -861,9 +862,14 @@ def refresh_kpis(spark: SparkSession, root: str) -> DataFrame:
     # the scheduler overlap their stages instead of leaving cores idle between them.
     try:
         with ThreadPoolExecutor(max_workers=4) as pool:
-            counts = list(pool.map(publish, REFRESHED_KPIS))
+            # KPIs that start together would each read what is not cached yet. Freshness
+            # needs every fact table once, so it goes first and fills the cache.
+            devices_cached = pool.submit(dev.count)
+            newest = publish("freshness")
+            devices_cached.result()
+            counts = [*pool.map(publish, (name for name in REFRESHED_KPIS if name != "freshness")), newest]
     finally:
-        for df in (ev, pay, tx):
+        for df in cached:
             df.unpersist()
     return spark.createDataFrame(counts, "kpi_name string, rows_written long")
 

@@ -34,6 +34,7 @@ from ..functions.expr import (
     ts_literal,
     whole_seconds_between,
 )
+from ..operators.joins import join_dimension
 
 
 def _as_datetime(as_of: str | datetime) -> datetime:
@@ -199,19 +200,13 @@ def geo_all_events(user_events, customers, regions, payments) -> DataFrame:
 def with_device_attributes(df: DataFrame, devices: DataFrame, how: str = "left") -> DataFrame:
     """Attach device_type and os by device_id.
 
-    Rows with a NULL device never enter the join: they would all hash to one
-    shuffle partition. With `how="left"` they come back with NULL attributes.
+    With `how="left"`, rows with a NULL device come back with NULL attributes.
+    They are spread over several tasks: by their key, all would go to one.
     """
     dev = devices.select("device_id", "device_type", "os")
-    known = df.where(F.col("device_id").isNotNull()).join(dev, "device_id", how)
     if how == "inner":
-        return known
-    unknown = (
-        df.where(F.col("device_id").isNull())
-        .withColumn("device_type", F.lit(None).cast("string"))
-        .withColumn("os", F.lit(None).cast("string"))
-    )
-    return known.unionByName(unknown)
+        return df.where(F.col("device_id").isNotNull()).join(dev, "device_id")
+    return join_dimension(df, dev, "device_id", how, hot=[])
 
 
 def _device_conversion_groups(user_events: DataFrame, devices: DataFrame, how: str) -> DataFrame:
@@ -254,8 +249,9 @@ def device_segmentation(user_events: DataFrame, devices: DataFrame, payments: Da
         .groupBy("transaction_id", "device_id")
         .agg(F.count_distinct("event_id").alias("n_events"))
     )
+    # Payments without a known device match no group below, so they need no row here.
     txn_devices = (
-        with_device_attributes(events_per_txn, devices, "left")
+        with_device_attributes(events_per_txn, devices, "inner")
         .groupBy("transaction_id", "device_type", "os")
         .agg(F.sum("n_events").alias("n_events"))
     )

@@ -2,10 +2,14 @@
 
 import contextlib
 import io
+import os
+import re
+from collections import Counter
 
 import pytest
 
 from pulseframe import jobs
+from pulseframe.sources import files
 
 BATCH_QUERIES = [
     "daily_active_users", "conversion_rate", "payment_success_rate", "failed_payments_by_reason",
@@ -48,6 +52,29 @@ def test_pairing_is_computed_from_aggregates(spark, sf001, name):
     assert p.count("HashAggregate") >= 4
 
 
+def test_kpi_refresh_reads_every_table_once(spark, sf001, monkeypatch):
+    publish, found, tables = files.publish_counted, {}, Counter()
+
+    def watched(df, table_dir, *args):
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        leaves = [leaves.apply(i) for i in range(leaves.size())]
+        cached = [leaf.cacheBuilder().isCachedColumnBuffersLoaded() for leaf in leaves if leaf.nodeName().startswith("InMemoryRelation")]
+        found[os.path.basename(table_dir)] = cached
+        tables["read"] += len(leaves) - len(cached)
+        return publish(df, table_dir, *args)
+
+    monkeypatch.setattr(files, "publish_counted", watched)
+    assert [r.kpi_name for r in jobs.refresh_kpis(spark, sf001).collect()] == list(jobs.REFRESHED_KPIS)
+    assert len(found.pop("freshness")) == 3  # fills the cache with each fact table
+    assert all(all(cached) for cached in found.values())
+    assert tables["read"] == 2  # customers and regions
+
+
+def test_events_without_a_device_take_no_pass_of_their_own(spark, sf001):
+    p = plan(jobs.device_segmentation(spark, sf001))
+    assert len(re.findall(r"Location: .*user_events", p)) == 2  # conversion, and devices of transactions
+
+
 def test_latest_change_per_key_is_an_aggregate_not_a_sort(spark, sf001):
     p = plan(jobs.compact_changes(spark, sf001))
     assert "max_by" in p and "Window" not in p
