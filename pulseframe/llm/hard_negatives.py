Hard negatives (op13_mine_hard_negatives): one tree walk and one scoring per anchor

Symptom: Mining hard negatives took 1124 CPU seconds per GB of vectors, 681 of them in Python workers.
Evidence: The tree was walked anew for every positive of an anchor, child by child, about 5 ms a walk; every leaf then scored an anchor once per positive, five times the same products.
Fix: One walk covers the score windows of all positives of an anchor and tests a node's children at once; an anchor is scored once against a leaf, ranked, and each window takes its first rows from that order.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 349 -> 316 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 2069 -> 1464 s, shuffle 2.27 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 104 -> 65 s, peak JVM execution memory of a task 479 -> 377 MB; with hot keys, at 0.6 GB of input CPU 342 -> 316 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -10,7 +10,7 @@ compared in full, so nothing is missed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -63,26 +63,30 @@ class Tree:
                 waiting.append((self.children[node][n], members[inside]))
         return leaf, ranges
 
-    def reached(self, anchor: np.ndarray, low: float, high: float) -> list[int]:
-        """Leaves that may hold a vector whose inner product with `anchor` lies from `low` to `high`."""
-        out, waiting, size = [], [0], float(anchor @ anchor)
+    def reached(self, anchor: np.ndarray, low: float | np.ndarray, high: float | np.ndarray) -> list[int]:
+        """Leaves that may hold a vector whose inner product with `anchor` lies from `low` to `high`.
+
+        Both may be arrays: one walk then finds the leaves of all these ranges.
+        """
+        out, waiting, size = [], [(0, np.atleast_1d(low), np.atleast_1d(high))], float(anchor @ anchor)
         while waiting:
-            node = waiting.pop()
+            node, low, high = waiting.pop()
             if self.points[node] is None:
                 out.append(node)
                 continue
             far = np.append(distances(anchor[None, :], self.points[node])[0], np.sqrt(size))
-            for n, child in enumerate(self.children[node]):
-                if (node, n) not in self.ranges:
-                    continue  # no vector there
-                least, most = self.ranges[node, n]
-                # |a - x|² = |a|² + |x|² - 2ax, with the size of x taken from its distances to the origin.
-                inner = np.sqrt(max(0.0, size + least[-1] ** 2 - 2 * high)) * (1 - SLACK) - SLACK
-                outer = np.sqrt(max(0.0, size + most[-1] ** 2 - 2 * low)) * (1 + SLACK) + SLACK
-                if size + most[-1] ** 2 - 2 * low < 0:
-                    continue
-                if np.all((far + outer >= least - SLACK) & (np.maximum(far - outer, inner - far) <= most + SLACK)):
-                    waiting.append(child)
+            children = [n for n in range(len(self.children[node])) if (node, n) in self.ranges]  # no vector in the others
+            # By child, wanted range and point.
+            least, most = np.array([self.ranges[node, n] for n in children]).swapaxes(0, 1)[:, :, None]
+            # |a - x|² = |a|² + |x|² - 2ax, with the size of x taken from its distances to the origin.
+            nearest = size + least[..., -1] ** 2 - 2 * high
+            farthest = size + most[..., -1] ** 2 - 2 * low
+            inner = np.sqrt(np.maximum(0, nearest))[..., None] * (1 - SLACK) - SLACK
+            outer = np.sqrt(np.maximum(0, farthest))[..., None] * (1 + SLACK) + SLACK
+            meet = (far + outer >= least - SLACK) & (np.maximum(far - outer, inner - far) <= most + SLACK)
+            for n, held in zip(children, meet.all(axis=2) & (farthest >= 0)):
+                if held.any():
+                    waiting.append((self.children[node][n], low[held], high[held]))
         return out
 
 
@@ -117,6 +121,13 @@ def highest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return row[top], column[top]
 
 
+def first_within(values: np.ndarray, least: np.ndarray, most: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the first `count` of the ascending `values` in each range from `least` to `most`, and how many each has."""
+    first = np.searchsorted(values, least)
+    size = np.clip(np.searchsorted(values, most, "right") - first, 0, count)
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum()), size
+
+
 def hard_negatives(
     vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 5, window: tuple[int, int] = (80, 100), scale: int = 256
 ) -> DataFrame:
@@ -146,8 +157,12 @@ def hard_negatives(
 
     def ranges_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for (node, child), (least, most) in tree.file(np.stack(batch["embedding"]))[1].items() if len(batch) else ():
-                yield pd.DataFrame({"node": node, "child": child, "point": range(len(least)), "least": least, "most": most})
+            ranges = tree.file(np.stack(batch["embedding"]))[1] if len(batch) else {}
+            if ranges:
+                yield pd.concat(
+                    pd.DataFrame({"node": node, "child": child, "point": range(len(least)), "least": least, "most": most})
+                    for (node, child), (least, most) in ranges.items()
+                )
 
     filed = stored(rows.withColumn("leaf", leaf_of("embedding")), "hyperplane-leaves")
     found = rows.select("embedding").mapInPandas(ranges_of, "node int, child int, point int, least double, most double")
@@ -157,16 +172,21 @@ def hard_negatives(
         tree.ranges[node, child] = part[["least", "most"]].to_numpy().T
 
     def same_label(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        return _best(asked, rows, positives, lambda scores, same, _: same)[["anchor_id", "vec_id", "score"]]
+        out = [pd.DataFrame({"anchor_id": [], "vec_id": [], "score": []})]
+        for some, ids, scores in _scored(asked, rows, same_label=True):
+            row, column = highest(scores, positives)
+            out.append(pd.DataFrame({"anchor_id": some["anchor_id"].to_numpy()[row], "vec_id": ids[column], "score": scores[row, column]}))
+        return pd.concat(out[1:] or out)
 
     def in_window(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        asked = asked.explode(["positive_id", "positive_score"], ignore_index=True)
-
-        def allowed(scores: np.ndarray, same: np.ndarray, asked: pd.DataFrame) -> np.ndarray:
-            of = asked["positive_score"].to_numpy(np.float64)[:, None]
-            return ~same & (low * of <= 100 * scores) & (100 * scores <= high * of)
-
-        return _best(asked, rows, negatives, allowed)[["anchor_id", "positive_id", "positive_score", "vec_id", "score"]]
+        names, out = ["anchor_id", "positive_id", "positive_score", "vec_id", "score"], []
+        for some, ids, scores in _scored(asked, rows, same_label=False):
+            order = np.argsort(-scores, axis=1, kind="stable")
+            for n, (anchor, positive, of) in enumerate(zip(some["anchor_id"], some["positive_id"], some["positive_score"])):
+                place, size = first_within(-100 * scores[n, order[n]], -high * of, -low * of, negatives)
+                found = order[n, place]
+                out.append((np.full(len(found), anchor), np.repeat(positive, size), np.repeat(of, size), ids[found], scores[n, found]))
+        return pd.DataFrame({name: np.concatenate(c) for name, c in zip(names, zip(*out))}, columns=names)
 
     def nearest_of_label(asked: DataFrame) -> DataFrame:
         return compared(asked, filed, ["leaf"], ("anchor_id", "vec_id"), same_label, "anchor_id bigint, vec_id bigint, score double")
@@ -177,8 +197,8 @@ def hard_negatives(
 
     @F.pandas_udf("array<bigint>")
     def leaves_between(embeddings: pd.Series, scores: pd.Series) -> pd.Series:
-        windows = ([(low * p / 100, high * p / 100) for p in of if low * p <= high * p] for of in scores)
-        return pd.Series([sorted({leaf for w in of for leaf in tree.reached(a, *w)}) for a, of in zip(embeddings, windows)])
+        scores = (of[low * of <= high * of] for of in scores)
+        return pd.Series([tree.reached(a, low * of / 100, high * of / 100) if len(of) else [] for a, of in zip(embeddings, scores)])
 
     # The anchor's own leaf tells how near its positives are at least; then only what may be nearer is searched.
     anchors = filed.where(is_anchor).select(F.col("vec_id").alias("anchor_id"), "label", "embedding", "leaf")
@@ -206,15 +226,18 @@ def hard_negatives(
     )
 
 
-def _best(asked: pd.DataFrame, rows: pd.DataFrame, count: int, allowed: Callable) -> pd.DataFrame:
-    """For every asked row, the `count` highest-scored other rows that are allowed; ties by id."""
+def _scored(asked: pd.DataFrame, rows: pd.DataFrame, same_label: bool) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+    """Blocks of `asked`, each with the ids of `rows` in order and its scores with them.
+
+    The score is -inf for an asked row itself and for those whose label is not
+    the same (or is, without `same_label`).
+    """
+    if not len(asked) or not len(rows):
+        return
     rows = rows.sort_values("vec_id")
-    out = [asked.iloc[:0].assign(vec_id=[], score=[])]
-    for i in range(0, len(asked) if len(rows) else 0, 256):
-        some = asked.iloc[i : i + 256]
-        scores = np.stack(some["embedding"]) @ np.stack(rows["embedding"]).T
-        same = some["label"].to_numpy()[:, None] == rows["label"].to_numpy()
-        other = some["anchor_id"].to_numpy()[:, None] != rows["vec_id"].to_numpy()
-        row, column = highest(np.where(allowed(scores, same, some) & other, scores, -np.inf), count)
-        out.append(some.iloc[row].assign(vec_id=rows["vec_id"].to_numpy()[column], score=scores[row, column]))
-    return pd.concat(out[1:] or out)
+    ids, labels, vectors = rows["vec_id"].to_numpy(), rows["label"].to_numpy(), np.stack(rows["embedding"])
+    for i in range(0, len(asked), 128):
+        some = asked.iloc[i : i + 128]
+        wanted = (some["label"].to_numpy()[:, None] == labels) == same_label
+        wanted &= some["anchor_id"].to_numpy()[:, None] != ids
+        yield some, ids, np.where(wanted, np.stack(some["embedding"]) @ vectors.T, -np.inf)

@@ -96,3 +96,23 @@ def test_the_tree_skips_leaves_that_cannot_hold_a_score(monkeypatch):
         reached = tree.reached(a, low, high)
         assert set(leaf[(score >= low) & (score <= high)]) <= set(reached)
         assert len(reached) < len(set(leaf)) / 2
+
+
+def test_one_walk_finds_the_leaves_of_several_score_ranges(monkeypatch):
+    monkeypatch.setattr(hard_negatives, "LEAF_SAMPLE", 20)
+    pick = np.random.default_rng(3)
+    x = np.repeat(5 * pick.normal(size=(10, 6)), 50, axis=0) + 0.1 * pick.normal(size=(500, 6))
+    tree = hard_negatives.Tree(x)
+    tree.ranges = tree.file(x)[1]
+    for a in x[::50]:
+        high = np.sort(x @ a)[[-5, -100, -300]]
+        low = high - 0.5
+        each = [tree.reached(a, *window) for window in zip(low, high)]
+        assert sorted(tree.reached(a, low, high)) == sorted(set().union(*each))
+        assert tree.reached(a, low[:0], high[:0]) == []
+
+
+def test_first_values_within_ranges():
+    values = np.array([-9, -7, -7, -7, 0, 4, np.inf])
+    place, size = hard_negatives.first_within(values, np.array([-8, 5, -9, 1]), np.array([0, 100, -9, -1]), 2)
+    assert place.tolist() == [1, 2, 0] and size.tolist() == [2, 0, 1, 0]
