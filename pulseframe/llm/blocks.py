Hard negatives (op13_mine_hard_negatives): shuffle vectors once per comparison

Symptom: Each of the three comparisons of anchors with vectors shuffled all vectors twice, 105 MB written for 0.02 GB of vectors.
Evidence: Vectors were first shuffled by leaf, only to learn how many parts the leaf has, and then again by leaf and part; a crowded leaf also passed through one task on the way.
Fix: The size of every leaf goes to all tasks; there are never more leaves than the bounded sample has vectors, so this does not grow with the table.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 349 -> 316 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 2069 -> 1464 s, shuffle 2.27 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 104 -> 65 s, peak JVM execution memory of a task 479 -> 377 MB; with hot keys, at 0.6 GB of input CPU 342 -> 316 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -21,17 +21,21 @@ def compared(
     compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
     schema: str,
     block: int = 4096,
+    few_keys: bool = False,
 ) -> DataFrame:
     """Call `compare(asked rows, filed rows)` so that every asked row meets every filed row of its keys once.
 
     Keys with more than `block` rows on a side are split by a hash of the
     side's column in `ids`; each part of one side then meets each part of the
     other in a task of its own. A crowded key thus takes more tasks, not a
-    larger one.
+    larger one. With `few_keys`, for keys whose number does not grow with the
+    tables, every task gets the size of each key, and rows move only once.
     """
     parts = filed.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / block).alias("parts"))
     turns = asked.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / block).alias("turns"))
     sizes = parts.join(turns, keys)
+    if few_keys:
+        sizes = F.broadcast(sizes)
     asked = asked.toDF(*asked.columns)  # new columns, so that a table can be compared with itself
     asked = asked.join(sizes, keys).withColumn("turn", F.pmod(F.xxhash64(ids[0]), "turns")).withColumn("part", _each("parts"))
     filed = filed.join(sizes, keys).withColumn("part", F.pmod(F.xxhash64(ids[1]), "parts")).withColumn("turn", _each("turns"))

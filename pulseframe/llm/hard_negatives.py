@@ -10,7 +10,7 @@ compared in full, so nothing is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -188,8 +188,12 @@ def hard_negatives(
                 out.append((np.full(len(found), anchor), np.repeat(positive, size), np.repeat(of, size), ids[found], scores[n, found]))
         return pd.DataFrame({name: np.concatenate(c) for name, c in zip(names, zip(*out))}, columns=names)
 
+    def by_leaf(asked: DataFrame, compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+        # There are never more leaves than the sample has vectors.
+        return compared(asked, filed, ["leaf"], ("anchor_id", "vec_id"), compare, schema, few_keys=True)
+
     def nearest_of_label(asked: DataFrame) -> DataFrame:
-        return compared(asked, filed, ["leaf"], ("anchor_id", "vec_id"), same_label, "anchor_id bigint, vec_id bigint, score double")
+        return by_leaf(asked, same_label, "anchor_id bigint, vec_id bigint, score double")
 
     @F.pandas_udf("array<bigint>")
     def leaves_above(embeddings: pd.Series, least: pd.Series) -> pd.Series:
@@ -214,7 +218,7 @@ def hard_negatives(
 
     asked = anchors.drop("leaf").join(chosen, "anchor_id").withColumn("leaf", F.explode(leaves_between("embedding", "positive_score")))
     result = "anchor_id bigint, positive_id bigint, positive_score double, vec_id bigint, score double"
-    found = compared(stored(asked, "negative-visits"), filed, ["leaf"], ("anchor_id", "vec_id"), in_window, result)
+    found = by_leaf(stored(asked, "negative-visits"), in_window, result)
     order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= negatives).select(
         "anchor_id",

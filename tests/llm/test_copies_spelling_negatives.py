@@ -3,10 +3,12 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from pulseframe.llm import exact_copies, hard_negatives, spelling
+from pulseframe.llm.blocks import compared
 
 
 def test_equal_texts_are_grouped_to_their_last_character(spark, monkeypatch):
@@ -116,3 +118,22 @@ def test_first_values_within_ranges():
     values = np.array([-9, -7, -7, -7, 0, 4, np.inf])
     place, size = hard_negatives.first_within(values, np.array([-8, 5, -9, 1]), np.array([0, 100, -9, -1]), 2)
     assert place.tolist() == [1, 2, 0] and size.tolist() == [2, 0, 1, 0]
+
+
+def test_rows_move_once_when_keys_are_few(spark):
+    asked = spark.createDataFrame([(n, n % 3) for n in range(20)] + [(20, None)], "a long, leaf long")
+    filed = spark.createDataFrame([(n, n % 4) for n in range(30)] + [(30, None)], "b long, leaf long")
+
+    def pairs(asked, filed):
+        return pd.DataFrame([(a, b) for a in asked.get("a", []) for b in filed.get("b", [])], columns=["a", "b"])
+
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        either = [compared(asked, filed, ["leaf"], ("a", "b"), pairs, "a long, b long", block=4, few_keys=few) for few in (False, True)]
+        joins = [df._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin") for df in either]
+        found = [sorted(map(tuple, df.collect())) for df in either]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert joins == [0, 2]
+    assert found[0] == found[1] == sorted((a, b) for a in range(20) for b in range(30) if a % 3 == b % 4)
